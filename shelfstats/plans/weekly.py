@@ -38,11 +38,12 @@ from shelfstats.schema import (
     WEEK_END,
 )
 
-_BY_NET = [F.col("dtc_netsales").desc_nulls_last(), *[F.col(k).asc() for k in CATEGORY]]
+def _by_net() -> list:
+    return [F.col("dtc_netsales").desc_nulls_last(), *[F.col(k).asc() for k in CATEGORY]]
 
 
 def _ordered_by_net(df: DataFrame) -> DataFrame:
-    return df.orderBy(*_BY_NET)
+    return df.orderBy(*_by_net())
 
 
 def category_latest_yoy(clean: DataFrame) -> DataFrame:
@@ -157,12 +158,13 @@ def item_net_sales(rows: DataFrame) -> DataFrame:
     )
 
 
-_BY_ITEM_NET = [F.col("dtc_netsales").desc_nulls_last(), F.col(SKU).asc(), F.col(ITEM).asc()]
+def _by_item_net() -> list:
+    return [F.col("dtc_netsales").desc_nulls_last(), F.col(SKU).asc(), F.col(ITEM).asc()]
 
 
 def top_items(rows: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` best-selling items of ``rows`` with rank, ties by sku then item."""
-    ranked = top_k(item_net_sales(rows), _BY_ITEM_NET, k)
+    ranked = top_k(item_net_sales(rows), _by_item_net(), k)
     return ranked.select(F.col("rank").cast("int"), SKU, ITEM, "dtc_netsales")
 
 
@@ -191,7 +193,7 @@ def latest_category_net(clean: DataFrame) -> DataFrame:
 
 def head_categories(clean: DataFrame, n: int = 5) -> DataFrame:
     """The first ``n`` rows of the latest-week category ranking by net sales."""
-    ranked = top_k(latest_category_net(clean), _BY_NET, n, rank_col="row_no")
+    ranked = top_k(latest_category_net(clean), _by_net(), n, rank_col="row_no")
     return ranked.select(*CATEGORY, "dtc_netsales", F.col("row_no").cast("int"))
 
 

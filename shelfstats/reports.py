@@ -11,6 +11,7 @@ folder and return what they wrote, read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfstats.operators import aggregates as agg
 from shelfstats.operators import cleaning, periods, profiling
@@ -278,3 +279,139 @@ def quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Data-quality counts of the raw weekly facts (not stored)."""
     return quality.quality_counts(tables.weekly_facts(spark, base_dir))
 
+
+
+# Jobs that write tables -------------------------------------------------------------
+
+
+def text_sink(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write every non-null item name as a text line, then read the folder back."""
+    from shelfstats.sources.sinks import read_text_lines, write_text_lines
+    from shelfstats.storage import job_dir
+
+    out = job_dir(spark, "text_sink")
+    items = tables.weekly_facts(spark, base_dir).where(F.col("item").isNotNull()).select(F.col("item").alias("value"))
+    write_text_lines(items, "value", out)
+    return read_text_lines(spark, out)
+
+
+def revenue_notes_copy(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Split note files into lines and write them out as newline-terminated text."""
+    from shelfstats.sources.sinks import write_text_lines
+    from shelfstats.storage import job_dir
+
+    lines = landed_src.text_lines(landed_src.whole_text(tables.landed_files(spark, base_dir)))
+    write_text_lines(lines.orderBy("path", "line_no"), "line", job_dir(spark, "revenue_notes_copy"))
+    return lines
+
+
+def sales_file_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Revenue per product in key order; the grand total is written beside it."""
+    from shelfstats.sources.sinks import read_parquet, write_parquet
+    from shelfstats.storage import job_dir
+
+    out = job_dir(spark, "sales_file_totals")
+    lines = _lines(spark, base_dir)
+    write_parquet(sales.total_revenue(lines), f"{out}/grand_total")
+    write_parquet(sales.revenue_by_product(lines), f"{out}/by_product")
+    return read_parquet(spark, f"{out}/by_product").orderBy("product")
+
+
+def sales_csv_validation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every failing field of every invalid sales line, written to a quarantine table."""
+    from shelfstats.sources.sinks import read_parquet, write_parquet
+    from shelfstats.storage import job_dir
+
+    out = job_dir(spark, "sales_csv_validation")
+    parsed = landed_src.parse_sales_lines(tables.landed_files(spark, base_dir))
+    write_parquet(landed_src.rejected_fields(parsed), f"{out}/quarantine")
+    return read_parquet(spark, f"{out}/quarantine")
+
+
+def weekly_facts_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quality counts of the raw facts, stored together with the cleaned table."""
+    from shelfstats.sources.sinks import read_parquet, write_parquet
+    from shelfstats.storage import job_dir
+
+    out = job_dir(spark, "weekly_facts_quality")
+    raw = tables.weekly_facts(spark, base_dir)
+    write_parquet(cleaning.clean_weekly_facts(raw), f"{out}/clean")
+    write_parquet(quality.quality_counts(raw), f"{out}/quality")
+    return read_parquet(spark, f"{out}/quality")
+
+
+def seller_tier_run(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Seller tier of every snapshot entry, with per-snapshot totals written beside it."""
+    from shelfstats.sources.sinks import read_parquet, write_parquet
+    from shelfstats.storage import job_dir
+
+    out = job_dir(spark, "seller_tier_run")
+    snaps = tables.sales_snapshots(spark, base_dir)
+    write_parquet(snapshots.seller_tiers(snaps), f"{out}/tiers")
+    write_parquet(snapshots.snapshot_totals(snaps), f"{out}/totals")
+    return read_parquet(spark, f"{out}/tiers")
+
+
+def excel_scan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """First-sheet rows of every delivered workbook version, with path and modified_at."""
+    from shelfstats.sources.workbooks import decode_workbooks
+
+    return decode_workbooks(tables.workbook_files(spark, base_dir))
+
+
+def workbook_landing_to_parquet(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Land the current version of every workbook as Parquet partitioned by week."""
+    from shelfstats.plans.workbook_jobs import land_workbook_facts, read_landed_workbook_facts
+    from shelfstats.storage import job_dir
+
+    out = job_dir(spark, "workbook_facts_by_week")
+    land_workbook_facts(tables.workbook_files(spark, base_dir), out)
+    return read_landed_workbook_facts(spark, out)
+
+
+def workbook_facts_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Apply every workbook delivery to a fact store; return the current rows."""
+    from shelfstats.plans.workbook_jobs import apply_workbook_deliveries, current_workbook_facts
+    from shelfstats.storage import job_dir
+
+    store = job_dir(spark, "workbook_fact_store")
+    apply_workbook_deliveries(spark, tables.workbook_files(spark, base_dir), store)
+    return current_workbook_facts(spark, store)
+
+
+def weekly_category_analysis(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Weekly category reports from the current workbooks; returns the WoW report."""
+    from shelfstats.plans.workbook_jobs import weekly_category_analysis as analysis
+    from shelfstats.storage import job_dir
+
+    return analysis(spark, tables.workbook_files(spark, base_dir), job_dir(spark, "weekly_category_analysis"))
+
+
+def streaming_weekly_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per-week totals kept by a stream over the fact table; the current totals."""
+    from shelfstats.storage import job_dir
+    from shelfstats.streaming.weekly_stream import current_weekly_totals, run_weekly_totals
+
+    state = job_dir(spark, "streaming_weekly_totals")
+    run_weekly_totals(spark, base_dir, state, file_filter="item_week_facts.parquet")
+    return current_weekly_totals(spark, state)
+
+
+def streaming_category_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All-weeks category totals kept by a stream over the fact table."""
+    from shelfstats.storage import job_dir
+    from shelfstats.streaming.weekly_stream import current_category_totals, run_category_totals
+
+    state = job_dir(spark, "streaming_category_totals")
+    run_category_totals(spark, base_dir, state, file_filter="item_week_facts.parquet")
+    return current_category_totals(spark, state)
+
+
+def landed_sales_incremental_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream the landing table into a sales-line table (and a quarantine table)."""
+    from shelfstats.storage import job_dir
+    from shelfstats.streaming.landed_stream import ingested_lines, run_landed_ingest
+
+    out = job_dir(spark, "landed_sales_ingest")
+    run_landed_ingest(spark, base_dir, out, file_filter="landed_files.parquet")
+    return ingested_lines(spark, out)

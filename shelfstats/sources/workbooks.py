@@ -230,8 +230,18 @@ def _output_schema(keep: T.StructType) -> T.StructType:
     return T.StructType(list(WEEKLY_FACTS_SCHEMA.fields) + list(keep.fields))
 
 
+def _ship_to_workers() -> None:
+    """Pickle this module's functions by value, so executors need not install the package."""
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 def decode_workbooks(files: DataFrame, content_col: str = "content", keep: tuple[str, ...] = ("path", "modified_at")) -> DataFrame:
     """Rows of the first sheet of every workbook row, plus the ``keep`` columns."""
+    _ship_to_workers()
     keep_schema = T.StructType([files.schema[k] for k in keep])
     out_schema = _output_schema(keep_schema)
     names = [f.name for f in out_schema.fields]
