@@ -57,7 +57,9 @@ def brute_lines():
         recs = _records(body)
         header = recs[0]
         for no, rec in enumerate(recs[1:], start=1):
-            get = lambda name: rec[header.index(name)] if name in header and header.index(name) < len(rec) else None
+            def get(name, rec=rec, header=header):
+                return rec[header.index(name)] if name in header and header.index(name) < len(rec) else None
+
             ok_p, price = _number(get("price"))
             ok_q, qty = _number(get("quantity"))
             count_ok = len(rec) == len(header)
@@ -88,7 +90,9 @@ def test_valid_lines_match_brute_force(landed_df):
 
 def test_rejected_fields_match_brute_force(landed_df):
     _, rejects = brute_lines()
-    key = lambda r: tuple("" if x is None else str(x) for x in r)
+    def key(r):
+        return tuple("" if x is None else str(x) for x in r)
+
     got = sorted((tuple(r) for r in landed.rejected_fields(landed.parse_sales_lines(landed_df)).collect()), key=key)
     assert got == sorted(rejects, key=key)
     assert {f for _, _, f, _ in got} == {"line", "price", "quantity"}
