@@ -94,16 +94,20 @@ def category_wow(clean: DataFrame) -> DataFrame:
     """
     latest, prior = latest_week_value(clean), prior_week_value(clean)
     week = F.col(WEEK_END)
-    in_l, in_p = week == latest, week == prior
-    # Two equalities, not isin: isin over scalar subqueries fails to evaluate in Spark 4.1.
-    rows = keys_present(clean.where(in_l | in_p), CATEGORY)
+    # Tag each row's period once, so each scalar subquery appears in one expression.
+    tagged = keys_present(clean, CATEGORY).select(
+        *CATEGORY, SKU, NET, NET_LY, DEMAND,
+        F.when(week == latest, F.lit(1)).when(week == prior, F.lit(2)).alias("__period"),
+    )
+    rows = tagged.where(F.col("__period").isNotNull())
+    in_l, in_p = F.col("__period") == 1, F.col("__period") == 2
     summary = rows.groupBy(*CATEGORY).agg(
         F.max(in_l).alias("__has_l"),
         sum_or_zero(F.when(in_l, nan_to_null(NET))).alias("dtc_netsales"),
         sum_or_zero(F.when(in_l, nan_to_null(NET_LY))).alias("dtc_netsales_ly"),
         sum_or_zero(F.when(in_l, nan_to_null(DEMAND))).alias("dtc_demand"),
         F.count_distinct(F.when(in_l, F.col(SKU))).alias("sku_count"),
-        F.max(F.coalesce(in_p, F.lit(False))).alias("__has_p"),
+        F.max(in_p).alias("__has_p"),
         sum_when(in_p, nan_to_null(NET)).alias("__pw"),
     )
     out = summary.where("__has_l").select(

@@ -44,7 +44,9 @@ def land_workbook_facts(files: DataFrame, target: str) -> None:
     A rerun replaces the table.
     """
     rows = decode_workbooks(latest_versions(files), keep=("path",))
-    write_parquet(rows, target, partition_by=(WEEK_END,))
+    # Rebalance on the week: each week lands in one or a few files, AQE splits a
+    # week far larger than the others across tasks, and the decode runs once.
+    write_parquet(rows.hint("rebalance", WEEK_END), target, partition_by=(WEEK_END,))
 
 
 def read_landed_workbook_facts(spark: SparkSession, target: str) -> DataFrame:

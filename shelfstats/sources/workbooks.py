@@ -4,8 +4,8 @@ Spark has no Excel source, so each workbook row ``(path, content,
 modified_at)`` is decoded inside ``mapInArrow``: the task that holds a
 workbook unzips it with the standard library, streams the first sheet's XML
 with ``iterparse`` (memory bounded by one row, not the sheet) and emits
-Arrow batches in the weekly fact schema.  Spark partitions and schedules the
-work; a workbook cannot be split, so parallelism is one task per file at
+Arrow batches in the weekly fact schema.  Workbooks are spread round-robin over all cores before
+decoding; a workbook cannot be split, so parallelism is one task per file at
 most.  Keep ``spark.sql.execution.arrow.maxRecordsPerBatch`` /
 ``maxBytesPerBatch`` small on clusters where workbooks are large, since a
 whole input batch of workbooks is held by one Python worker.
@@ -276,7 +276,10 @@ def decode_workbooks(files: DataFrame, content_col: str = "content", keep: tuple
                 if cols[fact_names[0]]:
                     yield flush(cols)
 
-    return files.select(content_col, *keep).mapInArrow(decode, out_schema)
+    # Decoding is CPU-bound and a workbook is never split, so spread the files
+    # over all cores first; an explicit partition count is not coalesced by AQE.
+    spread = files.select(content_col, *keep).repartition(files.sparkSession.sparkContext.defaultParallelism)
+    return spread.mapInArrow(decode, out_schema)
 
 
 def latest_versions(files: DataFrame, key: str = "path", version: str = "modified_at") -> DataFrame:
