@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -58,18 +58,26 @@ def unpivot_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.select(F.inline(F.array(*entries))).where(F.col("value").isNotNull())
 
 
-def exact_quantiles(long: DataFrame, probs: Sequence[float] = QUARTILES) -> DataFrame:
+def exact_quantiles(long: DataFrame, counts: DataFrame | None = None, probs: Sequence[float] = QUARTILES) -> DataFrame:
     """Exact quantiles by linear interpolation for each ``column`` of a long table.
 
     For n sorted values x0..x(n-1) and probability p, with h = (n-1)p:
     x[floor h] + (h - floor h) * (x[ceil h] - x[floor h]).
-    Returns one row per (column, p) with the quantile in ``q``.
+    ``counts`` (one row per column with its ``count``) may be passed when the
+    caller has it already.  Returns one row per (column, p) with the quantile in ``q``.
     """
+    if counts is None:
+        counts = long.groupBy("column").agg(F.count(F.lit(1)).alias("count"))
     numbered = number_rows(long, [F.col("column").asc(), F.col("value").asc()], name="__rn")
-    bounds = numbered.groupBy("column").agg(F.min("__rn").alias("__first"), F.count(F.lit(1)).alias("__n"))
+    # Global numbering sorts by column first, so a column's ranks start after
+    # the counts of all columns before it (a window over one row per column).
+    before = Window.orderBy("column").rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.select(
+        "column", "count", (F.coalesce(F.sum("count").over(before), F.lit(0)) + 1).alias("__first")
+    )
     p_arr = F.array(*[F.lit(float(p)) for p in probs])
     targets = (
-        bounds.select("column", "__first", "__n", F.explode(p_arr).alias("p"))
+        starts.select("column", "__first", F.col("count").alias("__n"), F.explode(p_arr).alias("p"))
         .withColumn("__h", (F.col("__n") - 1).cast("double") * F.col("p"))
         .withColumn("__lo", F.floor("__h"))
         .withColumn("__hi", F.ceil("__h"))
@@ -79,8 +87,8 @@ def exact_quantiles(long: DataFrame, probs: Sequence[float] = QUARTILES) -> Data
     wanted = targets.select(
         "column", "p", F.explode(F.array(F.col("__lo"), F.col("__hi"))).alias("__k"), "__first"
     ).select("column", "p", "__k", (F.col("__first") + F.col("__k")).alias("__rn"))
-    picked = numbered.join(F.broadcast(wanted.select("column", "__rn").distinct()), ["column", "__rn"])
-    vals = wanted.join(picked, ["column", "__rn"]).select("column", "p", "__k", "value")
+    picked = numbered.join(F.broadcast(wanted.select("__rn").distinct()), "__rn").select("__rn", "value")
+    vals = wanted.join(picked, "__rn").select("column", "p", "__k", "value")
     lo = vals.select("column", "p", F.col("__k").alias("__lo"), F.col("value").alias("__vlo"))
     hi = vals.select("column", "p", F.col("__k").alias("__hi"), F.col("value").alias("__vhi"))
     return (
@@ -108,7 +116,7 @@ def numeric_summary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         F.min("value").alias("min"),
         F.max("value").alias("max"),
     )
-    quart = _pivot_quartiles(exact_quantiles(long))
+    quart = _pivot_quartiles(exact_quantiles(long, stats.select("column", "count")))
     return stats.join(quart, "column", "left").select(
         "column", "count", "mean", "std", "min", "q25", "q50", "q75", "max"
     )
