@@ -1,4 +1,4 @@
-"""DuckDB reference SQL for the report queries, as an independent statement of results.
+"""DuckDB SQL stating the expected result of each report query, written independently of the Spark plans.
 
 Each ``plans/sql/<query>.sql`` file states, over the raw tables registered
 as views under their own names, what the query of the same name returns.
@@ -11,7 +11,7 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql() -> dict[str, str]:
+def expected_sql() -> dict[str, str]:
     folder = resources.files("shelfstats.plans").joinpath("sql")
     return {
         entry.name[: -len(".sql")]: entry.read_text(encoding="utf-8")

@@ -1,4 +1,4 @@
-"""Multiset comparison of Spark results with reference results (floats by tolerance)."""
+"""Multiset comparison of Spark results with expected results (floats by tolerance)."""
 
 from __future__ import annotations
 
@@ -65,4 +65,4 @@ def diff(spark_rows, ref_rows, rel: float = 1e-9, show: int = 5) -> str:
     ca, cb = normalise(spark_rows, 6), normalise(ref_rows, 6)
     only_a = list((ca - cb).elements())[:show]
     only_b = list((cb - ca).elements())[:show]
-    return f"rows {len(a)} vs {len(b)}; spark-only: {only_a}\nreference-only: {only_b}"
+    return f"rows {len(a)} vs {len(b)}; spark-only: {only_a}\nexpected-only: {only_b}"

@@ -1,19 +1,19 @@
-"""Every query with reference SQL returns what the SQL states (DuckDB, same tables)."""
+"""Every query with expected-result SQL returns what the SQL states (DuckDB, same tables)."""
 
 import os
 
 import pytest
 
 from shelfstats import reports
-from shelfstats.reference_sql import reference_sql
+from shelfstats.expected_sql import expected_sql
 
 from .compare import diff, duckdb_rows
 
-SQL = reference_sql()
+SQL = expected_sql()
 
 
 @pytest.mark.parametrize("name", sorted(SQL))
-def test_query_matches_reference_sql(spark, data_root, name):
+def test_query_matches_expected_sql(spark, data_root, name):
     tables_dir = os.path.join(data_root, "sf0.01")
     df = getattr(reports, name)(spark, tables_dir)
     cols, expected = duckdb_rows(SQL[name], tables_dir)
