@@ -415,3 +415,17 @@ def landed_sales_incremental_ingest(spark: SparkSession, base_dir: str) -> DataF
     out = job_dir(spark, "landed_sales_ingest")
     run_landed_ingest(spark, base_dir, out, file_filter="landed_files.parquet")
     return ingested_lines(spark, out)
+
+
+def product_sales_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Revenue and units sold per product, highest revenue first, exported as CSV.
+
+    The summary is written as a single CSV file with a header (it has one
+    row per product, so it is small) and returned as a DataFrame.
+    """
+    from shelfstats.sources.sinks import write_csv
+    from shelfstats.storage import job_dir
+
+    summary = sales.product_sales_summary(_lines(spark, base_dir))
+    write_csv(summary, job_dir(spark, "product_sales_summary"), single_file=True)
+    return summary

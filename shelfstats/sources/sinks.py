@@ -28,7 +28,9 @@ def read_parquet(spark: SparkSession, path: str, schema: T.StructType | None = N
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
-    """CSV with a header; quotes doubled, edge spaces kept, empty strings as ``""``.
+    """CSV with a header; quotes doubled, edge spaces kept.
+
+    An empty string is written as ``""`` and NULL as nothing, so both read back apart.
 
     ``single_file`` coalesces to one part file and is meant for small reports only.
     """
@@ -37,7 +39,6 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
         out.write.mode("overwrite")
         .option("header", True)
         .option("escape", '"')
-        .option("emptyValue", "")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)

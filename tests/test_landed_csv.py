@@ -169,3 +169,21 @@ def test_real_landed_files_match_brute_force(spark, data_root):
     assert got == sorted(valid)
     got_rej = landed.rejected_fields(landed.parse_sales_lines(df)).count()
     assert got_rej == len(rejects)
+
+
+def test_csv_sink_round_trip(spark, scratch_dir):
+    from shelfstats.sources.sinks import write_csv
+
+    # Made-up values with edge spaces, quotes, commas and an empty string.
+    rows = [(" a ", 'x"y', "1,2", "")]
+    df = spark.createDataFrame(rows, "p string, q string, r string, s string")
+    out = os.path.join(scratch_dir, "csv")
+    write_csv(df, out, single_file=True)
+    back = (
+        spark.read.option("header", True).option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+        .csv(out)
+    )
+    assert [tuple(r)[:3] for r in back.collect()] == [rows[0][:3]]
+    text = open([os.path.join(out, f) for f in os.listdir(out) if f.endswith(".csv")][0]).read()
+    assert text.splitlines()[1] == ' a ,"x""y","1,2",""'
