@@ -170,18 +170,100 @@ def test_fact_store_upsert(spark, scratch_dir):
     assert _state(spark, store) == [("wb/a.xlsx", "777", 1.0)]
 
 
-def test_decoded_sample_workbooks_are_consistent(spark, data_root):
-    from shelfstats.sources.tables import workbook_files
-
-    files = workbook_files(spark, os.path.join(data_root, "sf0.01"))
-    decoded = decode_workbooks(files)
-    # Brute force: count data rows per file by counting <row> elements of the first sheet.
+def _brute_force_rows(path, content, modified_at):
+    """Decode a sample workbook with plain regular expressions over the first sheet's XML."""
     import io
     import re
+    from html import unescape
+
+    z = zipfile.ZipFile(io.BytesIO(content))
+    sheet = z.read("xl/worksheets/sheet1.xml").decode("utf-8")
+    date_styles = {"1"}
+    rows = []
+    header = None
+    for row_xml in re.findall(r"<row[^>]*>(.*?)</row>", sheet, re.S):
+        cells = {}
+        for col, attrs, inner in re.findall(r'<c r="([A-Z]+)\d+"([^>]*)>(.*?)</c>', row_xml, re.S):
+            kind = re.search(r't="(\w+)"', attrs)
+            style = re.search(r's="(\d+)"', attrs)
+            if kind and kind.group(1) == "inlineStr":
+                cells[col] = ("s", unescape("".join(re.findall(r"<t[^>]*>(.*?)</t>", inner, re.S))))
+            else:
+                v = re.search(r"<v>(.*?)</v>", inner)
+                if v:
+                    cells[col] = ("d" if style and style.group(1) in date_styles else "n", v.group(1))
+        if header is None:
+            header = {col: NAMES[LABELS.index(val)] for col, (_, val) in cells.items()}
+            continue
+        rec = dict.fromkeys(NAMES)
+        for col, name in header.items():
+            if col not in cells:
+                continue
+            kind, val = cells[col]
+            if name in ("week_start", "week_end"):
+                rec[name] = EPOCH + dt.timedelta(days=int(float(val)))
+            elif name in ("dtc_netsales", "dtc_netsales_ly", "dtc_gross_demand"):
+                rec[name] = float(val)
+            elif name == "dtc_gross_demand_units":
+                rec[name] = int(float(val))
+            elif kind == "n":
+                rec[name] = str(int(float(val)))
+            else:
+                rec[name] = val
+        rows.append(tuple(rec[n] for n in NAMES) + (path, modified_at))
+    return rows
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_decoded_sample_workbooks_match_brute_force(spark, data_root, scale):
+    from shelfstats.sources.tables import workbook_files
+
+    files = workbook_files(spark, os.path.join(data_root, scale))
+    expected = []
+    for r in files.collect():
+        expected += _brute_force_rows(r["path"], r["content"], r["modified_at"])
+    got = [tuple(r) for r in decode_workbooks(files).collect()]
+
+    def key(row):
+        return tuple("" if v is None else str(v) for v in row)
+
+    assert sorted(got, key=key) == sorted(expected, key=key)
+
+
+def _latest_brute_force(files):
+    newest = {}
+    for r in files.select("path", "modified_at").collect():
+        newest[r["path"]] = max(newest.get(r["path"], r["modified_at"]), r["modified_at"])
+    rows = []
+    for r in files.collect():
+        if r["modified_at"] == newest[r["path"]]:
+            rows += _brute_force_rows(r["path"], r["content"], r["modified_at"])
+    return rows
+
+
+def test_workbook_jobs_match_brute_force(spark, data_root):
+    import duckdb
+    import pandas as pd
+
+    from shelfstats import reports
+    from shelfstats.expected_sql import expected_sql
+    from shelfstats.sources.tables import workbook_files
+
+    from .compare import diff
+
+    base = os.path.join(data_root, "sf0.1")
+    expected_rows = _latest_brute_force(workbook_files(spark, base))
+
+    landed = [tuple(r) for r in reports.workbook_landing_to_parquet(spark, base).collect()]
+    assert not diff(landed, [row[:-1] for row in expected_rows])
+    upserted = [tuple(r) for r in reports.workbook_facts_upsert(spark, base).collect()]
+    assert not diff(upserted, expected_rows)
 
-    expected = 0
-    for r in files.select("content").collect():
-        z = zipfile.ZipFile(io.BytesIO(r["content"]))
-        expected += len(re.findall(rb"<row[ >]", z.read("xl/worksheets/sheet1.xml"))) - 1
-    assert decoded.count() == expected
-    assert decoded.where("sku IS NOT NULL AND sku RLIKE '[^0-9]'").count() == 0
+    # The category WoW report over the brute-force rows, stated in SQL.
+    facts = pd.DataFrame([row[:-2] for row in expected_rows], columns=NAMES)
+    con = duckdb.connect()
+    con.register("item_week_facts", facts)
+    cur = con.execute(expected_sql()["category_wow"])
+    want = cur.fetchall()
+    got = [tuple(r) for r in reports.weekly_category_analysis(spark, base).collect()]
+    assert not diff(got, want)
