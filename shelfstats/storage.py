@@ -1,21 +1,30 @@
-"""Where jobs write intermediate and output tables.
+"""Where jobs write, and how they replace tables without deleting anything.
 
-Jobs that land tables, cut lineage or keep streaming state write under the
+Jobs that land tables, keep streaming state or write reports write under the
 cluster's shared checkpoint folder (``spark.checkpoint.dir``), never under a
 machine-local temporary folder.  Only when the session names no such folder
-(a local session, as in tests) does the library create a fresh one and
-register it on the session.
+(a local session, as in tests) does the library create a fresh one.
+
+Nothing the library did not create in the same run is ever removed:
+
+* writers overwrite only folders handed out by ``job_dir`` in this process
+  and refuse to write over any other existing path;
+* a table that a rerun must *replace* is written as a new version folder
+  ``v=<time>-<id>``; readers take the newest version Spark has committed
+  (its ``_SUCCESS`` marker exists), so a half-written version is never read
+  and older versions stay until an operator's retention removes them.
 """
 
 from __future__ import annotations
 
-import os
 import tempfile
+import time
 import uuid
 
 from pyspark.sql import SparkSession
 
 _CONF = "spark.checkpoint.dir"
+_OWNED: set[str] = set()
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -34,23 +43,50 @@ def shared_dir(spark: SparkSession) -> str:
 def job_dir(spark: SparkSession, job: str, run_id: str | None = None) -> str:
     """A folder for one job under the shared folder.
 
-    Without ``run_id`` every call gets a new folder, so reruns never read
-    another run's files.  A fixed ``run_id`` gives a stable folder, which
+    Without ``run_id`` every call gets a new folder, which this process owns
+    and may overwrite.  A fixed ``run_id`` gives a stable folder, which
     streaming jobs use to resume from their checkpoint.
     """
-    run = run_id or uuid.uuid4().hex
-    return f"{shared_dir(spark)}/{job}/{run}"
+    path = f"{shared_dir(spark)}/{job}/{run_id or uuid.uuid4().hex}"
+    if run_id is None:
+        _OWNED.add(path)
+    return path
+
+
+def owns(path: str) -> bool:
+    p = path.rstrip("/")
+    return any(p == d or p.startswith(d + "/") for d in _OWNED)
+
+
+def write_mode(path: str) -> str:
+    """``overwrite`` inside folders this run created, otherwise ``errorifexists``."""
+    return "overwrite" if owns(path) else "errorifexists"
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def local_path(path: str) -> str:
-    """Filesystem path for a ``file:`` URI or plain path (local sessions only)."""
-    return path[len("file:"):] if path.startswith("file:") else path
+def committed_children(spark: SparkSession, root: str, prefix: str) -> list[str]:
+    """Names of sub-folders of ``root`` starting with ``prefix`` that Spark committed."""
+    fs, base = _fs(spark, root)
+    if not fs.exists(base):
+        return []
+    names = []
+    for status in fs.listStatus(base):
+        name = status.getPath().getName()
+        if name.startswith(prefix) and fs.exists(status.getPath().suffix("/_SUCCESS")):
+            names.append(name)
+    return sorted(names)
 
 
-def is_local(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
+def new_version(root: str) -> str:
+    """Path of a fresh version folder under ``root``; later versions sort later."""
+    return f"{root.rstrip('/')}/v={time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
 
 
-def ensure_local_dir(path: str) -> None:
-    if is_local(path):
-        os.makedirs(local_path(path), exist_ok=True)
+def latest_version(spark: SparkSession, root: str) -> str | None:
+    names = committed_children(spark, root, "v=")
+    return f"{root.rstrip('/')}/{names[-1]}" if names else None

@@ -1,39 +1,26 @@
 """A keyed result table maintained from streaming micro-batches.
 
 Each micro-batch's updated rows replace the rows with the same keys.  Every
-batch writes a complete new version ``v=<batch id>`` next to the old ones,
-so readers always see a whole version, and a batch replayed after a failure
-rewrites the same version instead of applying twice.  A version counts only
-once Spark has committed it (its ``_SUCCESS`` marker exists).
+batch writes a complete new version ``v=<batch id>-<attempt>`` beside the
+old ones, so readers always see a whole version.  A version counts once
+Spark has committed it (its ``_SUCCESS`` marker exists); a batch replayed
+after a failure is skipped if one of its attempts was committed, and
+otherwise written as a new attempt, so nothing is applied twice and no
+file is ever overwritten.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfstats.storage import committed_children
 
-def _fs_and_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
-
-def committed_versions(spark: SparkSession, path: str) -> list[int]:
-    fs, root = _fs_and_path(spark, path)
-    if not fs.exists(root):
-        return []
-    out = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if name.startswith("v=") and fs.exists(status.getPath().suffix("/_SUCCESS")):
-            out.append(int(name[2:]))
-    return sorted(out)
-
-
-def _version_path(path: str, version: int) -> str:
-    return f"{path}/v={version:012d}"
+def _batch_of(name: str) -> int:
+    return int(name[2:].split("-", 1)[0])
 
 
 class KeyedTable:
@@ -43,22 +30,29 @@ class KeyedTable:
         self.path = path.rstrip("/")
         self.keys = list(keys)
 
+    def _committed(self, spark: SparkSession) -> dict[int, str]:
+        out: dict[int, str] = {}
+        for name in committed_children(spark, self.path, "v="):
+            out.setdefault(_batch_of(name), f"{self.path}/{name}")
+        return out
+
     def latest(self, spark: SparkSession) -> DataFrame | None:
-        versions = committed_versions(spark, self.path)
+        versions = self._committed(spark)
         if not versions:
             return None
-        return spark.read.parquet(_version_path(self.path, versions[-1]))
+        return spark.read.parquet(versions[max(versions)])
 
     def upsert(self, updates: DataFrame, batch_id: int) -> None:
         """``foreachBatch`` callback: replace the rows of updated keys."""
         spark = updates.sparkSession
-        versions = committed_versions(spark, self.path)
+        versions = self._committed(spark)
         if batch_id in versions:
             return  # replayed batch already committed
-        earlier = [v for v in versions if v < batch_id]
+        earlier = [b for b in versions if b < batch_id]
         if earlier:
-            prev = spark.read.parquet(_version_path(self.path, earlier[-1]))
+            prev = spark.read.parquet(versions[max(earlier)])
             merged = prev.join(updates.select(*self.keys), self.keys, "left_anti").unionByName(updates)
         else:
             merged = updates
-        merged.write.mode("overwrite").parquet(_version_path(self.path, batch_id))
+        target = f"{self.path}/v={batch_id:012d}-{uuid.uuid4().hex[:12]}"
+        merged.write.mode("errorifexists").parquet(target)

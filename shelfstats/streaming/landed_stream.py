@@ -5,19 +5,22 @@ trigger picks up the landing table's new Parquet files, oldest first (the
 file source orders new files by modification time), and the checkpoint
 records which were taken, so a restarted job neither loses nor repeats a
 file.  ``modified_at`` is kept on every line for consumers that order by it.
-Valid lines are appended to ``lines/``, and invalid lines, with path, line
-number, failing field and raw value, to ``quarantine/``.  Each trigger
-writes its own ``batch=<id>`` partition with partition overwrite, so a
-trigger replayed after a failure replaces its output instead of doubling it.
+Valid lines go to ``lines/``, and invalid lines, with path, line number,
+failing field and raw value, to ``quarantine/``.  Each trigger writes one
+folder ``b=<batch id>-<attempt>`` in each; readers take one committed
+attempt per batch, and a replayed trigger whose attempt was committed is
+skipped, so no line is counted twice and no file is overwritten.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfstats.sources.landed import parse_sales_lines, rejected_fields
+from shelfstats.storage import committed_children
 
 LANDED_SCHEMA = T.StructType(
     [
@@ -29,29 +32,27 @@ LANDED_SCHEMA = T.StructType(
 LINE_SCHEMA = "path string, line_no bigint, product string, price bigint, quantity bigint"
 
 
-def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    (
-        df.withColumn("batch", F.lit(batch_id).cast("long"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch")
-        .parquet(path)
-    )
+def _batch_folders(spark: SparkSession, root: str) -> dict[int, str]:
+    out: dict[int, str] = {}
+    for name in committed_children(spark, root, "b="):
+        out.setdefault(int(name[2:].split("-", 1)[0]), f"{root}/{name}")
+    return out
 
 
 def ingest_batch(files: DataFrame, batch_id: int, out_dir: str) -> None:
-    """``foreachBatch`` callback: parse one trigger's files and append lines and rejects."""
+    """``foreachBatch`` callback: parse one trigger's files, write lines and rejects."""
+    spark = files.sparkSession
+    done_lines = _batch_folders(spark, f"{out_dir}/lines")
+    done_rejects = _batch_folders(spark, f"{out_dir}/quarantine")
+    if batch_id in done_lines and batch_id in done_rejects:
+        return  # replayed trigger already committed
+    attempt = f"b={batch_id:012d}-{uuid.uuid4().hex[:12]}"
     parsed = parse_sales_lines(files, keep=("modified_at",))
-    parsed.persist()
-    try:
-        _write_batch(
-            parsed.where("valid").select("path", "line_no", "product", "price", "quantity", "modified_at"),
-            f"{out_dir}/lines",
-            batch_id,
-        )
-        _write_batch(rejected_fields(parsed), f"{out_dir}/quarantine", batch_id)
-    finally:
-        parsed.unpersist()
+    if batch_id not in done_rejects:
+        rejected_fields(parsed).write.mode("errorifexists").parquet(f"{out_dir}/quarantine/{attempt}")
+    if batch_id not in done_lines:
+        valid = parsed.where("valid").select("path", "line_no", "product", "price", "quantity", "modified_at")
+        valid.write.mode("errorifexists").parquet(f"{out_dir}/lines/{attempt}")
 
 
 def run_landed_ingest(spark: SparkSession, source: str, out_dir: str, file_filter: str | None = None,
@@ -73,15 +74,21 @@ def run_landed_ingest(spark: SparkSession, source: str, out_dir: str, file_filte
     return writer.start()
 
 
+def _read_batches(spark: SparkSession, root: str, columns: list[str], empty_schema: str) -> DataFrame:
+    folders = _batch_folders(spark, root)
+    if not folders:
+        return spark.createDataFrame([], empty_schema)
+    return spark.read.parquet(*[folders[b] for b in sorted(folders)]).select(*columns)
+
+
 def ingested_lines(spark: SparkSession, out_dir: str) -> DataFrame:
-    try:
-        return spark.read.parquet(f"{out_dir}/lines").select("path", "line_no", "product", "price", "quantity")
-    except Exception:
-        return spark.createDataFrame([], LINE_SCHEMA)
+    """All valid lines ingested so far: path, line_no, product, price, quantity."""
+    return _read_batches(spark, f"{out_dir}/lines", ["path", "line_no", "product", "price", "quantity"], LINE_SCHEMA)
 
 
 def quarantined_lines(spark: SparkSession, out_dir: str) -> DataFrame:
-    try:
-        return spark.read.parquet(f"{out_dir}/quarantine").select("path", "line_no", "field", "value")
-    except Exception:
-        return spark.createDataFrame([], "path string, line_no bigint, field string, value string")
+    """Every failing field of every invalid line ingested so far."""
+    return _read_batches(
+        spark, f"{out_dir}/quarantine", ["path", "line_no", "field", "value"],
+        "path string, line_no bigint, field string, value string",
+    )
