@@ -306,14 +306,20 @@ def revenue_notes_copy(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def sales_file_totals(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Revenue per product in key order; the grand total is written beside it."""
+    """Revenue per product in key order; the grand total is written beside it.
+
+    Files are parsed once: revenue per product, with lines that name no
+    product kept as one NULL group, is landed first, and both the grand total
+    and the per-product table are derived from that small table.
+    """
     from shelfstats.sources.sinks import read_parquet, write_parquet
     from shelfstats.storage import job_dir
 
     out = job_dir(spark, "sales_file_totals")
-    lines = _lines(spark, base_dir)
-    write_parquet(sales.total_revenue(lines), f"{out}/grand_total")
-    write_parquet(sales.revenue_by_product(lines), f"{out}/by_product")
+    write_parquet(sales.revenue_per_product_and_unnamed(_lines(spark, base_dir)), f"{out}/per_product")
+    per_product = read_parquet(spark, f"{out}/per_product")
+    write_parquet(sales.grand_total(per_product), f"{out}/grand_total")
+    write_parquet(per_product.where(F.col("product").isNotNull()).orderBy("product"), f"{out}/by_product")
     return read_parquet(spark, f"{out}/by_product").orderBy("product")
 
 

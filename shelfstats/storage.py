@@ -34,7 +34,10 @@ def shared_dir(spark: SparkSession) -> str:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
         path = tempfile.mkdtemp(prefix="shelfstats-")
-        spark.conf.set(_CONF, path)
+        try:
+            spark.conf.set(_CONF, path)
+        except Exception:
+            pass  # a session that rejects core settings at runtime still gets the folder below
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
