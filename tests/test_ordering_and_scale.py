@@ -112,3 +112,28 @@ def test_scan_reads_only_needed_columns(spark, data_root):
     df.collect()
     plan = _plan(df)
     assert "ReadSchema" in plan and "metrics" not in plan.split("ReadSchema")[1].split("\n")[0]
+
+
+def test_approx_distinct_on_large_cardinalities(spark):
+    from shelfstats.operators.aggregates import approx_count_distinct, group_count_distinct
+
+    # Synthetic categories with 50 to 60,000 distinct SKUs, each SKU repeated.
+    sizes = [50, 99, 1000, 5000, 20000, 60000]
+    parts = [
+        spark.range(n * 3).select(
+            F.lit("D").alias("dept"), F.lit("C").alias("class_name"), F.lit(f"S{i}").alias("subclass_name"),
+            F.format_string("%07d", F.col("id") % n).alias("sku"),
+        )
+        for i, n in enumerate(sizes)
+    ]
+    df = parts[0]
+    for p in parts[1:]:
+        df = df.unionByName(p)
+    keys = ("dept", "class_name", "subclass_name")
+    exact = {r["subclass_name"]: r["n"] for r in group_count_distinct(df, keys, "sku", "n").collect()}
+    est = {r["subclass_name"]: r["n"] for r in approx_count_distinct(df, keys, "sku", "n").collect()}
+    assert exact == {f"S{i}": n for i, n in enumerate(sizes)}
+    for k, v in exact.items():
+        assert abs(est[k] - v) / v <= 0.05, (k, v, est[k])
+        if v < 100:
+            assert est[k] == v
