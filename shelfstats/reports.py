@@ -423,6 +423,17 @@ def landed_sales_incremental_ingest(spark: SparkSession, base_dir: str) -> DataF
     return ingested_lines(spark, out)
 
 
+def csv_sink(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write valid sales lines with revenue as CSV and read the folder back, typed."""
+    from shelfstats.sources.sinks import read_csv, write_csv
+    from shelfstats.storage import job_dir
+
+    lines = landed_src.with_line_revenue(_lines(spark, base_dir))
+    out = job_dir(spark, "csv_sink")
+    write_csv(lines, out)
+    return read_csv(spark, out, lines.schema)
+
+
 def product_sales_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Revenue and units sold per product, highest revenue first, exported as CSV.
 

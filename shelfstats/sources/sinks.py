@@ -50,6 +50,19 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     )
 
 
+def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read CSV written by ``write_csv`` back with the given schema."""
+    return (
+        spark.read.schema(schema)
+        .option("header", True)
+        .option("escape", '"')
+        .option("multiLine", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
+
+
 def write_text_lines(df: DataFrame, column: str, path: str) -> None:
     """One line per row ending in LF; replaces the folder when this run created it."""
     df.select(column).write.mode(write_mode(path)).option("lineSep", "\n").text(path)
