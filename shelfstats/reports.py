@@ -16,9 +16,21 @@ from pyspark.sql import functions as F
 from shelfstats.operators import aggregates as agg
 from shelfstats.operators import cleaning, periods, profiling
 from shelfstats.plans import quality, sales, snapshots, weekly
+from shelfstats.plans import workbook_jobs
 from shelfstats.schema import CATEGORY, NUMERIC_MEASURES, SKU, WEEK_END, WEEK_START
 from shelfstats.sources import landed as landed_src
 from shelfstats.sources import tables
+from shelfstats.sources.sinks import (
+    read_csv,
+    read_parquet,
+    read_text_lines,
+    write_csv,
+    write_parquet,
+    write_text_lines,
+)
+from shelfstats.sources.workbooks import decode_workbooks
+from shelfstats.storage import job_dir
+from shelfstats.streaming import landed_stream, weekly_stream
 
 # Weekly facts -----------------------------------------------------------------
 
@@ -286,9 +298,6 @@ def quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def text_sink(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write every non-null item name as a text line, then read the folder back."""
-    from shelfstats.sources.sinks import read_text_lines, write_text_lines
-    from shelfstats.storage import job_dir
-
     out = job_dir(spark, "text_sink")
     items = tables.weekly_facts(spark, base_dir).where(F.col("item").isNotNull()).select(F.col("item").alias("value"))
     write_text_lines(items, "value", out)
@@ -297,9 +306,6 @@ def text_sink(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def revenue_notes_copy(spark: SparkSession, base_dir: str) -> DataFrame:
     """Split note files into lines and write them out as newline-terminated text."""
-    from shelfstats.sources.sinks import write_text_lines
-    from shelfstats.storage import job_dir
-
     lines = landed_src.text_lines(landed_src.whole_text(tables.landed_files(spark, base_dir)))
     write_text_lines(lines.orderBy("path", "line_no"), "line", job_dir(spark, "revenue_notes_copy"))
     return lines
@@ -312,9 +318,6 @@ def sales_file_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     product kept as one NULL group, is landed first, and both the grand total
     and the per-product table are derived from that small table.
     """
-    from shelfstats.sources.sinks import read_parquet, write_parquet
-    from shelfstats.storage import job_dir
-
     out = job_dir(spark, "sales_file_totals")
     write_parquet(sales.revenue_per_product_and_unnamed(_lines(spark, base_dir)), f"{out}/per_product")
     per_product = read_parquet(spark, f"{out}/per_product")
@@ -325,9 +328,6 @@ def sales_file_totals(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def sales_csv_validation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every failing field of every invalid sales line, written to a quarantine table."""
-    from shelfstats.sources.sinks import read_parquet, write_parquet
-    from shelfstats.storage import job_dir
-
     out = job_dir(spark, "sales_csv_validation")
     parsed = landed_src.parse_sales_lines(tables.landed_files(spark, base_dir))
     write_parquet(landed_src.rejected_fields(parsed), f"{out}/quarantine")
@@ -336,9 +336,6 @@ def sales_csv_validation(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def weekly_facts_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quality counts of the raw facts, stored together with the cleaned table."""
-    from shelfstats.sources.sinks import read_parquet, write_parquet
-    from shelfstats.storage import job_dir
-
     out = job_dir(spark, "weekly_facts_quality")
     raw = tables.weekly_facts(spark, base_dir)
     write_parquet(cleaning.clean_weekly_facts(raw), f"{out}/clean")
@@ -348,9 +345,6 @@ def weekly_facts_quality_report(spark: SparkSession, base_dir: str) -> DataFrame
 
 def seller_tier_run(spark: SparkSession, base_dir: str) -> DataFrame:
     """Seller tier of every snapshot entry, with per-snapshot totals written beside it."""
-    from shelfstats.sources.sinks import read_parquet, write_parquet
-    from shelfstats.storage import job_dir
-
     out = job_dir(spark, "seller_tier_run")
     snaps = tables.sales_snapshots(spark, base_dir)
     write_parquet(snapshots.seller_tiers(snaps), f"{out}/tiers")
@@ -360,74 +354,52 @@ def seller_tier_run(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def excel_scan(spark: SparkSession, base_dir: str) -> DataFrame:
     """First-sheet rows of every delivered workbook version, with path and modified_at."""
-    from shelfstats.sources.workbooks import decode_workbooks
-
     return decode_workbooks(tables.workbook_files(spark, base_dir))
 
 
 def workbook_landing_to_parquet(spark: SparkSession, base_dir: str) -> DataFrame:
     """Land the current version of every workbook as Parquet partitioned by week."""
-    from shelfstats.plans.workbook_jobs import land_workbook_facts, read_landed_workbook_facts
-    from shelfstats.storage import job_dir
-
     out = job_dir(spark, "workbook_facts_by_week")
-    land_workbook_facts(tables.workbook_files(spark, base_dir), out)
-    return read_landed_workbook_facts(spark, out)
+    workbook_jobs.land_workbook_facts(tables.workbook_files(spark, base_dir), out)
+    return workbook_jobs.read_landed_workbook_facts(spark, out)
 
 
 def workbook_facts_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     """Apply every workbook delivery to a fact store; return the current rows."""
-    from shelfstats.plans.workbook_jobs import apply_workbook_deliveries, current_workbook_facts
-    from shelfstats.storage import job_dir
-
     store = job_dir(spark, "workbook_fact_store")
-    apply_workbook_deliveries(spark, tables.workbook_files(spark, base_dir), store)
-    return current_workbook_facts(spark, store)
+    workbook_jobs.apply_workbook_deliveries(spark, tables.workbook_files(spark, base_dir), store)
+    return workbook_jobs.current_workbook_facts(spark, store)
 
 
 def weekly_category_analysis(spark: SparkSession, base_dir: str) -> DataFrame:
     """Weekly category reports from the current workbooks; returns the WoW report."""
-    from shelfstats.plans.workbook_jobs import weekly_category_analysis as analysis
-    from shelfstats.storage import job_dir
-
-    return analysis(spark, tables.workbook_files(spark, base_dir), job_dir(spark, "weekly_category_analysis"))
+    files = tables.workbook_files(spark, base_dir)
+    return workbook_jobs.weekly_category_analysis(spark, files, job_dir(spark, "weekly_category_analysis"))
 
 
 def streaming_weekly_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-week totals kept by a stream over the fact table; the current totals."""
-    from shelfstats.storage import job_dir
-    from shelfstats.streaming.weekly_stream import current_weekly_totals, run_weekly_totals
-
     state = job_dir(spark, "streaming_weekly_totals")
-    run_weekly_totals(spark, base_dir, state, file_filter="item_week_facts.parquet")
-    return current_weekly_totals(spark, state)
+    weekly_stream.run_weekly_totals(spark, base_dir, state, file_filter="item_week_facts.parquet")
+    return weekly_stream.current_weekly_totals(spark, state)
 
 
 def streaming_category_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     """All-weeks category totals kept by a stream over the fact table."""
-    from shelfstats.storage import job_dir
-    from shelfstats.streaming.weekly_stream import current_category_totals, run_category_totals
-
     state = job_dir(spark, "streaming_category_totals")
-    run_category_totals(spark, base_dir, state, file_filter="item_week_facts.parquet")
-    return current_category_totals(spark, state)
+    weekly_stream.run_category_totals(spark, base_dir, state, file_filter="item_week_facts.parquet")
+    return weekly_stream.current_category_totals(spark, state)
 
 
 def landed_sales_incremental_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream the landing table into a sales-line table (and a quarantine table)."""
-    from shelfstats.storage import job_dir
-    from shelfstats.streaming.landed_stream import ingested_lines, run_landed_ingest
-
     out = job_dir(spark, "landed_sales_ingest")
-    run_landed_ingest(spark, base_dir, out, file_filter="landed_files.parquet")
-    return ingested_lines(spark, out)
+    landed_stream.run_landed_ingest(spark, base_dir, out, file_filter="landed_files.parquet")
+    return landed_stream.ingested_lines(spark, out)
 
 
 def csv_sink(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write valid sales lines with revenue as CSV and read the folder back, typed."""
-    from shelfstats.sources.sinks import read_csv, write_csv
-    from shelfstats.storage import job_dir
-
     lines = landed_src.with_line_revenue(_lines(spark, base_dir))
     out = job_dir(spark, "csv_sink")
     write_csv(lines, out)
@@ -440,9 +412,6 @@ def product_sales_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     The summary is written as a single CSV file with a header (it has one
     row per product, so it is small) and returned as a DataFrame.
     """
-    from shelfstats.sources.sinks import write_csv
-    from shelfstats.storage import job_dir
-
     summary = sales.product_sales_summary(_lines(spark, base_dir))
     write_csv(summary, job_dir(spark, "product_sales_summary"), single_file=True)
     return summary
