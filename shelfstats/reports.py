@@ -252,6 +252,17 @@ def revenue_class_by_product(spark: SparkSession, base_dir: str) -> DataFrame:
     return sales.revenue_classes(_lines(spark, base_dir))
 
 
+def store_revenue_by_week(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Revenue, valid lines and files per store and landing week, from landed sales files."""
+    parsed = landed_src.parse_sales_lines(tables.landed_files(spark, base_dir), keep=("modified_at",))
+    return sales.store_revenue_by_week(parsed.where("valid"))
+
+
+def landed_duplicate_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Landed files whose body repeats a file that landed earlier (re-uploads)."""
+    return sales.duplicate_files(tables.landed_files(spark, base_dir))
+
+
 def text_scan(spark: SparkSession, base_dir: str) -> DataFrame:
     return landed_src.whole_text(tables.landed_files(spark, base_dir))
 
