@@ -307,3 +307,28 @@ def conflicting_restatements(clean: DataFrame) -> DataFrame:
         )
         .where(F.col("n_values") >= 2)
     )
+
+
+def category_weekly_rollup(clean: DataFrame) -> DataFrame:
+    """Per week and category: net and last-year net sales, and their year-to-date totals.
+
+    The year is the calendar year of ``week_end``.  Rows are aggregated to
+    one per category and week first, so the running-total window sees at
+    most 53 rows per category and year however the facts are skewed.
+    """
+    dated = keys_present(clean.where(F.col(WEEK_END).isNotNull()), CATEGORY)
+    sums = dated.groupBy(WEEK_END, *CATEGORY).agg(
+        sum_or_zero(nan_to_null(NET)).alias("dtc_netsales"),
+        sum_or_zero(nan_to_null(NET_LY)).alias("dtc_netsales_ly"),
+    )
+    to_date = (
+        Window.partitionBy(*CATEGORY, F.year(WEEK_END))
+        .orderBy(WEEK_END)
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    return (
+        sums.withColumn("ytd_netsales", F.sum("dtc_netsales").over(to_date))
+        .withColumn("ytd_netsales_ly", F.sum("dtc_netsales_ly").over(to_date))
+        .withColumn("ytd_yoy_pct", pct_change("ytd_netsales", "ytd_netsales_ly"))
+        .select(WEEK_END, *CATEGORY, "dtc_netsales", "dtc_netsales_ly", "ytd_netsales", "ytd_netsales_ly", "ytd_yoy_pct")
+    )

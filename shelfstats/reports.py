@@ -156,6 +156,10 @@ def category_wow_history(spark: SparkSession, base_dir: str) -> DataFrame:
     return weekly.category_wow_history(_clean(spark, base_dir))
 
 
+def category_weekly_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
+    return weekly.category_weekly_rollup(_clean(spark, base_dir))
+
+
 def top_items_latest(spark: SparkSession, base_dir: str) -> DataFrame:
     return weekly.top_items_latest(_clean(spark, base_dir))
 
