@@ -7,9 +7,11 @@ reports.  NaN measures count as missing; sums skip missing values and are
 zero when nothing remains.  Percent changes divide by a signed baseline and
 are NULL for a zero or missing baseline.
 
-The latest week ``L`` and prior week ``P`` are scalar subqueries over the
-cleaned rows, so each report is one scan of the fact table plus a
-category-level aggregate; nothing is joined at row level.
+The latest week ``L`` and prior week ``P`` are resolved once per report
+(see ``operators.periods``) and enter the plan as literals, so the fact scan
+skips other weeks at the Parquet level; each report is then one scan of the
+fact table plus a category-level aggregate, and nothing is joined at row
+level.  Every report that uses the weeks accepts ``weeks`` to skip resolving them.
 """
 
 from __future__ import annotations
@@ -21,10 +23,11 @@ from shelfstats.functions.measures import format_whole, nan_to_null, pct_change,
 from shelfstats.operators.aggregates import category_summary, keys_present, sum_when
 from shelfstats.operators.ordering import number_rows, top_k, top_k_per_group
 from shelfstats.operators.periods import (
+    ReportingWeeks,
     latest_period_rows,
-    latest_week_value,
     prior_period_rows,
-    prior_week_value,
+    reporting_weeks,
+    week_literal,
 )
 from shelfstats.schema import (
     CATEGORY,
@@ -46,9 +49,9 @@ def _ordered_by_net(df: DataFrame) -> DataFrame:
     return df.orderBy(*_by_net())
 
 
-def category_latest_yoy(clean: DataFrame) -> DataFrame:
+def category_latest_yoy(clean: DataFrame, weeks: ReportingWeeks | None = None) -> DataFrame:
     """Latest-week category totals (demand in currency) with YoY change, highest sales first."""
-    summary = category_summary(latest_period_rows(clean), DEMAND)
+    summary = category_summary(latest_period_rows(clean, weeks), DEMAND)
     return _ordered_by_net(summary.withColumn("sales_yoy_pct", pct_change("dtc_netsales", "dtc_netsales_ly")))
 
 
@@ -63,9 +66,9 @@ def category_named_totals(clean: DataFrame) -> DataFrame:
     return category_summary(clean, DEMAND_UNITS)
 
 
-def category_prior_sales(clean: DataFrame) -> DataFrame:
+def category_prior_sales(clean: DataFrame, weeks: ReportingWeeks | None = None) -> DataFrame:
     """Category net sales in the prior week present (no rows with a single week)."""
-    rows = keys_present(prior_period_rows(clean), CATEGORY)
+    rows = keys_present(prior_period_rows(clean, weeks), CATEGORY)
     return rows.groupBy(*CATEGORY).agg(sum_or_zero(nan_to_null(NET)).alias("dtc_netsales_pw"))
 
 
@@ -79,27 +82,31 @@ def attach_prior_sales(latest_summary: DataFrame, prior_sales: DataFrame) -> Dat
     return latest_summary.join(prior_sales, list(CATEGORY), "left")
 
 
-def latest_with_prior_sales(clean: DataFrame) -> DataFrame:
+def latest_with_prior_sales(clean: DataFrame, weeks: ReportingWeeks | None = None) -> DataFrame:
     """Latest-week category summary with prior-week net sales attached by a join."""
-    latest = category_summary(latest_period_rows(clean), DEMAND)
-    return attach_prior_sales(latest, category_prior_sales(clean))
+    weeks = weeks or reporting_weeks(clean)
+    latest = category_summary(latest_period_rows(clean, weeks), DEMAND)
+    return attach_prior_sales(latest, category_prior_sales(clean, weeks))
 
 
-def category_wow(clean: DataFrame) -> DataFrame:
+def category_wow(clean: DataFrame, weeks: ReportingWeeks | None = None) -> DataFrame:
     """Latest-week category summary with YoY, prior-week sales and WoW change.
 
     One scan restricted to weeks ``L`` and ``P`` and one aggregate with
     conditional sums: the same answer as joining the two weekly summaries,
     without a second scan of the fact table.
     """
-    latest, prior = latest_week_value(clean), prior_week_value(clean)
+    weeks = weeks or reporting_weeks(clean)
+    latest, prior = week_literal(weeks.latest), week_literal(weeks.prior)
     week = F.col(WEEK_END)
-    # Tag each row's period once, so each scalar subquery appears in one expression.
-    tagged = keys_present(clean, CATEGORY).select(
+    present = [week_literal(w) for w in (weeks.latest, weeks.prior) if w is not None]
+    # An explicit IN on literal weeks reaches the Parquet scan as a pushed filter.
+    in_weeks = week.isin(*present) if present else F.lit(False)
+    tagged = keys_present(clean.where(in_weeks), CATEGORY).select(
         *CATEGORY, SKU, NET, NET_LY, DEMAND,
         F.when(week == latest, F.lit(1)).when(week == prior, F.lit(2)).alias("__period"),
     )
-    rows = tagged.where(F.col("__period").isNotNull())
+    rows = tagged
     in_l, in_p = F.col("__period") == 1, F.col("__period") == 2
     summary = rows.groupBy(*CATEGORY).agg(
         F.max(in_l).alias("__has_l"),
@@ -172,17 +179,17 @@ def top_items(rows: DataFrame, k: int = 10) -> DataFrame:
     return ranked.select(F.col("rank").cast("int"), SKU, ITEM, "dtc_netsales")
 
 
-def top_items_latest(clean: DataFrame, k: int = 10) -> DataFrame:
-    return top_items(latest_period_rows(clean), k)
+def top_items_latest(clean: DataFrame, k: int = 10, weeks: ReportingWeeks | None = None) -> DataFrame:
+    return top_items(latest_period_rows(clean, weeks), k)
 
 
 def top_items_overall(clean: DataFrame, k: int = 10) -> DataFrame:
     return top_items(clean, k)
 
 
-def top_items_by_category_latest(clean: DataFrame, k: int = 10) -> DataFrame:
+def top_items_by_category_latest(clean: DataFrame, k: int = 10, weeks: ReportingWeeks | None = None) -> DataFrame:
     """Per category, the ``k`` best-selling items of the latest week."""
-    rows = keys_present(latest_period_rows(clean), CATEGORY)
+    rows = keys_present(latest_period_rows(clean, weeks), CATEGORY)
     sums = rows.groupBy(*CATEGORY, SKU, ITEM).agg(sum_or_zero(nan_to_null(NET)).alias("net"))
     order = [F.col("net").desc_nulls_last(), F.col(SKU).asc(), F.col(ITEM).asc()]
     return top_k_per_group(sums, CATEGORY, order, k).select(
@@ -190,8 +197,8 @@ def top_items_by_category_latest(clean: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
-def latest_category_net(clean: DataFrame) -> DataFrame:
-    rows = keys_present(latest_period_rows(clean), CATEGORY)
+def latest_category_net(clean: DataFrame, weeks: ReportingWeeks | None = None) -> DataFrame:
+    rows = keys_present(latest_period_rows(clean, weeks), CATEGORY)
     return rows.groupBy(*CATEGORY).agg(sum_or_zero(nan_to_null(NET)).alias("dtc_netsales"))
 
 
@@ -213,9 +220,9 @@ def dept_net_in_key_order(clean: DataFrame) -> DataFrame:
     return numbered.select(F.col("row_no").cast("int"), DEPT, "dtc_netsales")
 
 
-def dept_latest_yoy(clean: DataFrame) -> DataFrame:
+def dept_latest_yoy(clean: DataFrame, weeks: ReportingWeeks | None = None) -> DataFrame:
     """Latest-week department totals with YoY change and distinct SKUs."""
-    rows = keys_present(latest_period_rows(clean), (DEPT,))
+    rows = keys_present(latest_period_rows(clean, weeks), (DEPT,))
     sums = rows.groupBy(DEPT).agg(
         sum_or_zero(nan_to_null(NET)).alias("dtc_netsales"),
         sum_or_zero(nan_to_null(NET_LY)).alias("dtc_netsales_ly"),

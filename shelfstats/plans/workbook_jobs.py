@@ -29,6 +29,7 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from shelfstats.operators.cleaning import clean_weekly_facts
+from shelfstats.operators.periods import reporting_weeks
 from shelfstats.plans import weekly
 from shelfstats.schema import WEEK_END, WEEKLY_FACTS_SCHEMA
 from shelfstats.sources.sinks import read_latest, read_parquet, write_parquet, write_version
@@ -115,14 +116,17 @@ def current_workbook_facts(spark: SparkSession, store: str) -> DataFrame:
     return facts.join(current, ["path", _LOAD], "left_semi").select(*_FACT_NAMES, "path", "modified_at")
 
 
-REPORTS = {
-    "category_latest_yoy": weekly.category_latest_yoy,
-    "category_overall_yoy": weekly.category_overall_yoy,
-    "category_prior_sales": weekly.category_prior_sales,
-    "category_wow": weekly.category_wow,
-    "top_items_latest": weekly.top_items_latest,
-    "top_items_overall": weekly.top_items_overall,
-}
+def weekly_reports(clean: DataFrame) -> dict[str, DataFrame]:
+    """The weekly category and item reports, sharing one resolution of the reporting weeks."""
+    weeks = reporting_weeks(clean)
+    return {
+        "category_latest_yoy": weekly.category_latest_yoy(clean, weeks),
+        "category_overall_yoy": weekly.category_overall_yoy(clean),
+        "category_prior_sales": weekly.category_prior_sales(clean, weeks),
+        "category_wow": weekly.category_wow(clean, weeks),
+        "top_items_latest": weekly.top_items_latest(clean, weeks=weeks),
+        "top_items_overall": weekly.top_items_overall(clean),
+    }
 
 
 def weekly_category_analysis(spark: SparkSession, files: DataFrame, out_dir: str) -> DataFrame:
@@ -136,6 +140,6 @@ def weekly_category_analysis(spark: SparkSession, files: DataFrame, out_dir: str
     decoded = decode_workbooks(latest_versions(files), keep=("path",))
     write_parquet(clean_weekly_facts(decoded.drop("path")), f"{run}/clean")
     clean = read_parquet(spark, f"{run}/clean")
-    for name, report in REPORTS.items():
-        write_parquet(report(clean), f"{run}/{name}")
+    for name, report in weekly_reports(clean).items():
+        write_parquet(report, f"{run}/{name}")
     return read_parquet(spark, f"{run}/category_wow")
