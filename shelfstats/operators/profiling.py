@@ -58,16 +58,17 @@ def unpivot_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.select(F.inline(F.array(*entries))).where(F.col("value").isNotNull())
 
 
-def exact_quantiles(long: DataFrame, counts: DataFrame | None = None, probs: Sequence[float] = QUARTILES) -> DataFrame:
-    """Exact quantiles by linear interpolation for each ``column`` of a long table.
+def exact_quantiles(long: DataFrame, counts: DataFrame, probs: Sequence[float] = QUARTILES,
+                    names: Sequence[str] = ("q25", "q50", "q75")) -> DataFrame:
+    """Exact quantiles by linear interpolation, one row per ``column`` of a long table.
 
     For n sorted values x0..x(n-1) and probability p, with h = (n-1)p:
-    x[floor h] + (h - floor h) * (x[ceil h] - x[floor h]).
-    ``counts`` (one row per column with its ``count``) may be passed when the
-    caller has it already.  Returns one row per (column, p) with the quantile in ``q``.
+    x[floor h] + (h - floor h) * (x[ceil h] - x[floor h]).  ``counts`` holds
+    one row per column with its ``count``.  The values are numbered once
+    across the cluster; only the two ranks each quantile needs are picked out
+    (a set bounded by the query, broadcast to the numbered rows), and one
+    small aggregate assembles the quantiles.
     """
-    if counts is None:
-        counts = long.groupBy("column").agg(F.count(F.lit(1)).alias("count"))
     numbered = number_rows(long, [F.col("column").asc(), F.col("value").asc()], name="__rn")
     # Global numbering sorts by column first, so a column's ranks start after
     # the counts of all columns before it (a window over one row per column).
@@ -75,35 +76,33 @@ def exact_quantiles(long: DataFrame, counts: DataFrame | None = None, probs: Seq
     starts = counts.select(
         "column", "count", (F.coalesce(F.sum("count").over(before), F.lit(0)) + 1).alias("__first")
     )
-    p_arr = F.array(*[F.lit(float(p)) for p in probs])
-    targets = (
-        starts.select("column", "__first", F.col("count").alias("__n"), F.explode(p_arr).alias("p"))
-        .withColumn("__h", (F.col("__n") - 1).cast("double") * F.col("p"))
-        .withColumn("__lo", F.floor("__h"))
-        .withColumn("__hi", F.ceil("__h"))
-        .withColumn("__frac", F.col("__h") - F.col("__lo"))
-    )
-    # Ranks to fetch: two per (column, p), so the set is bounded by the query, not the data.
-    wanted = targets.select(
-        "column", "p", F.explode(F.array(F.col("__lo"), F.col("__hi"))).alias("__k"), "__first"
-    ).select("column", "p", "__k", (F.col("__first") + F.col("__k")).alias("__rn"))
-    picked = numbered.join(F.broadcast(wanted.select("__rn").distinct()), "__rn").select("__rn", "value")
-    vals = wanted.join(picked, "__rn").select("column", "p", "__k", "value")
-    lo = vals.select("column", "p", F.col("__k").alias("__lo"), F.col("value").alias("__vlo"))
-    hi = vals.select("column", "p", F.col("__k").alias("__hi"), F.col("value").alias("__vhi"))
-    return (
-        targets.join(lo, ["column", "p", "__lo"])
-        .join(hi, ["column", "p", "__hi"])
-        .select("column", "p", (F.col("__vlo") + F.col("__frac") * (F.col("__vhi") - F.col("__vlo"))).alias("q"))
-        .distinct()
-    )
-
 
-def _pivot_quartiles(q: DataFrame, value_col: str = "q") -> DataFrame:
-    return q.groupBy("column").agg(
-        *[F.max(F.when(F.col("p") == F.lit(p), F.col(value_col))).alias(name)
-          for p, name in zip(QUARTILES, ("q25", "q50", "q75"))]
+    def h(p: float) -> Column:
+        return (F.col("count") - 1).cast("double") * F.lit(float(p))
+
+    wanted = starts.select(
+        "column",
+        F.explode(
+            F.array(*[
+                F.struct(F.lit(i).alias("i"), F.lit(side).alias("side"), (F.col("__first") + fn(h(p))).alias("__rn"))
+                for i, p in enumerate(probs)
+                for side, fn in (("lo", F.floor), ("hi", F.ceil))
+            ])
+        ).alias("w"),
+    ).select("column", "w.i", "w.side", "w.__rn")
+    picked = numbered.join(F.broadcast(wanted.select("__rn").distinct()), "__rn").select("__rn", "value")
+    vals = wanted.join(picked, "__rn")
+    ends = vals.groupBy("column").agg(
+        *[F.max(F.when((F.col("i") == i) & (F.col("side") == side), F.col("value"))).alias(f"__{side}{i}")
+          for i in range(len(probs)) for side in ("lo", "hi")]
     )
+    out = ends.join(counts.select("column", "count"), "column")
+    cols = []
+    for i, (p, name) in enumerate(zip(probs, names)):
+        frac = h(p) - F.floor(h(p))
+        lo, hi = F.col(f"__lo{i}"), F.col(f"__hi{i}")
+        cols.append((lo + frac * (hi - lo)).alias(name))
+    return out.select("column", *cols)
 
 
 def numeric_summary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -116,7 +115,7 @@ def numeric_summary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         F.min("value").alias("min"),
         F.max("value").alias("max"),
     )
-    quart = _pivot_quartiles(exact_quantiles(long, stats.select("column", "count")))
+    quart = exact_quantiles(long, stats.select("column", "count"))
     return stats.join(quart, "column", "left").select(
         "column", "count", "mean", "std", "min", "q25", "q50", "q75", "max"
     )

@@ -29,8 +29,10 @@ def test_number_rows_matches_sorted_order(spark):
 
 def test_exact_quantiles_linear_interpolation(spark):
     df = spark.createDataFrame([(1.0,), (2.0,), (4.0,), (10.0,), (None,), (float("nan"),)], "x double")
-    q = {r["p"]: r["q"] for r in exact_quantiles(unpivot_values(df, ["x"])).collect()}
-    assert q == {0.25: 1.75, 0.5: 3.0, 0.75: 5.5}
+    long = unpivot_values(df, ["x"])
+    counts = long.groupBy("column").agg(F.count(F.lit(1)).alias("count"))
+    row = exact_quantiles(long, counts).first()
+    assert (row["q25"], row["q50"], row["q75"]) == (1.75, 3.0, 5.5)
 
 
 def test_results_do_not_depend_on_partitioning(spark, data_root):
