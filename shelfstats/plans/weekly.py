@@ -283,21 +283,20 @@ def row_yoy(clean: DataFrame) -> DataFrame:
 def sku_rename_audit(clean: DataFrame) -> DataFrame:
     """SKUs that appear under two or more item names, with the names and active weeks.
 
-    Names are de-duplicated per SKU first (a partial aggregate), so only the
-    distinct names of a SKU, never its rows, are gathered into the list.
+    Rows are first reduced to distinct ``(sku, item)`` pairs by a partial
+    aggregate, so a SKU's list holds its distinct names, never its rows.
     """
-    pairs = clean.groupBy(SKU, ITEM).agg(
-        F.min(WEEK_END).alias("__first"), F.max(WEEK_END).alias("__last")
-    )
-    per_sku = pairs.groupBy(SKU).agg(
-        F.count(F.lit(1)).alias("n_items"),
-        F.min("__first").alias("first_week"),
-        F.max("__last").alias("last_week"),
-    ).where(F.col("n_items") >= 2)
-    names = pairs.join(per_sku.select(SKU), SKU, "left_semi").groupBy(SKU).agg(
-        F.sort_array(F.collect_list(ITEM)).alias("items")
+    pairs = clean.groupBy(SKU, ITEM).agg(F.min(WEEK_END).alias("__first"), F.max(WEEK_END).alias("__last"))
+    return (
+        pairs.groupBy(SKU)
+        .agg(
+            F.count(F.lit(1)).alias("n_items"),
+            F.sort_array(F.collect_list(ITEM)).alias("items"),
+            F.min("__first").alias("first_week"),
+            F.max("__last").alias("last_week"),
+        )
+        .where(F.col("n_items") >= 2)
     )
-    return per_sku.join(names, SKU).select(SKU, "n_items", "items", "first_week", "last_week")
 
 
 def conflicting_restatements(clean: DataFrame) -> DataFrame:
