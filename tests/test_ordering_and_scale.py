@@ -139,3 +139,27 @@ def test_approx_distinct_on_large_cardinalities(spark):
         assert abs(est[k] - v) / v <= 0.05, (k, v, est[k])
         if v < 100:
             assert est[k] == v
+
+
+def test_latest_week_reaches_the_scan_as_a_literal(spark, data_root):
+    base = os.path.join(data_root, "sf0.01")
+    for name in ("category_latest_yoy", "category_wow", "top_items_latest", "prior_period_rows"):
+        df = getattr(reports, name)(spark, base)
+        df.write.format("noop").mode("overwrite").save()
+        plan = _plan(df)
+        assert "Subquery" not in plan, name
+        assert "EqualTo(week_end," in plan or "In(week_end," in plan, name
+
+
+def test_explicit_weeks_run_no_job(spark):
+    import datetime as dt
+
+    from shelfstats.operators.periods import ReportingWeeks
+    from shelfstats.plans.weekly import category_wow
+    from shelfstats.schema import WEEKLY_FACTS_SCHEMA
+
+    sc = spark.sparkContext
+    sc.setJobGroup("explicit-weeks", "explicit-weeks")
+    facts = spark.createDataFrame([], WEEKLY_FACTS_SCHEMA)
+    category_wow(facts, ReportingWeeks(dt.date(2024, 1, 6), dt.date(2023, 12, 30)))
+    assert sc.statusTracker().getJobIdsForGroup("explicit-weeks") == []
