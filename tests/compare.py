@@ -53,7 +53,7 @@ def _close(x, y, rel: float) -> bool:
 
 
 def _sort_key(row):
-    return tuple((v is None, str(_norm(v, 4))) for v in row)
+    return tuple((v is None, str(_norm(v, 9))) for v in row)
 
 
 def diff(spark_rows, ref_rows, rel: float = 1e-9, show: int = 5) -> str:
@@ -63,6 +63,8 @@ def diff(spark_rows, ref_rows, rel: float = 1e-9, show: int = 5) -> str:
     if len(a) == len(b) and all(_close(x, y, rel) for x, y in zip(a, b)):
         return ""
     ca, cb = normalise(spark_rows, 6), normalise(ref_rows, 6)
+    if ca == cb:
+        return ""
     only_a = list((ca - cb).elements())[:show]
     only_b = list((cb - ca).elements())[:show]
     return f"rows {len(a)} vs {len(b)}; spark-only: {only_a}\nexpected-only: {only_b}"
