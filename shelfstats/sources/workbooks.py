@@ -4,7 +4,7 @@ Spark has no Excel source, so each workbook row ``(path, content,
 modified_at)`` is decoded inside ``mapInArrow``: the task that holds a
 workbook unzips it with the standard library, streams the first sheet's XML
 with ``iterparse`` (memory bounded by one row, not the sheet) and emits
-Arrow batches in the weekly fact schema.  Workbooks are spread round-robin over all cores before
+Arrow batches in the weekly fact schema.  Workbooks are spread over all cores (by path) before
 decoding; a workbook cannot be split, so parallelism is one task per file at
 most.  Keep ``spark.sql.execution.arrow.maxRecordsPerBatch`` /
 ``maxBytesPerBatch`` small on clusters where workbooks are large, since a
@@ -277,8 +277,11 @@ def decode_workbooks(files: DataFrame, content_col: str = "content", keep: tuple
                     yield flush(cols)
 
     # Decoding is CPU-bound and a workbook is never split, so spread the files
-    # over all cores first; an explicit partition count is not coalesced by AQE.
-    spread = files.select(content_col, *keep).repartition(files.sparkSession.sparkContext.defaultParallelism)
+    # over all cores first.  Hashing the path keeps retries deterministic without
+    # sorting file contents, and an explicit partition count is not coalesced by AQE.
+    n = files.sparkSession.sparkContext.defaultParallelism
+    selected = files.select(content_col, *keep)
+    spread = selected.repartition(n, "path") if "path" in keep else selected.repartition(n)
     return spread.mapInArrow(decode, out_schema)
 
 
