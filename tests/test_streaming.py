@@ -95,3 +95,24 @@ def test_stream_queries_on_sample_tables(spark, data_root):
     got = [tuple(r) for r in reports.streaming_weekly_totals(spark, base).collect()]
     expected = [tuple(r) for r in reports.weekly_totals(spark, base).drop("sales_yoy_pct").collect()]
     assert not diff(got, expected)
+
+
+def test_landed_ingest_takes_files_oldest_first(spark, scratch_dir):
+    import glob
+
+    from shelfstats.streaming.landed_stream import _batch_folders
+
+    # Made-up drops written out of order; file times say which landed first.
+    src, out = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "ingest")
+    schema = "path string, body string, modified_at timestamp_ntz"
+    drops = {"late": 3, "early": 1, "middle": 2}
+    for name, order in drops.items():
+        rows = [(f"s/{name}.csv", f"product,price,quantity\n{name},1,{order}\n", dt.datetime(2024, 1, order))]
+        folder = os.path.join(src, f"drop={name}")
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(folder)
+        for f in glob.glob(os.path.join(folder, "*.parquet")):
+            os.utime(f, (1_700_000_000 + order * 100, 1_700_000_000 + order * 100))
+    run_landed_ingest(spark, os.path.join(src, "*"), out, max_files_per_trigger=1)
+    folders = _batch_folders(spark, os.path.join(out, "lines"))
+    firsts = [spark.read.parquet(folders[b]).first()["product"] for b in sorted(folders)]
+    assert firsts == ["early", "middle", "late"]
