@@ -151,18 +151,28 @@ def _number_text(v: str) -> str:
     return format(d.normalize(), "f")
 
 
-def _convert(kind: str, value, is_number: bool, is_date: bool, target: T.DataType, column: str):
-    """Convert one cell to the target column type; unreadable values become NULL."""
+def _serial_date(value: str) -> _dt.date:
+    return _EPOCH + _dt.timedelta(days=int(float(value) // 1))
+
+
+def _convert(kind: str, value, is_number: bool, is_date: bool, target: T.DataType):
+    """Convert one cell to the target column type; unreadable values become NULL.
+
+    A number in a date column is a day serial; a date-formatted number in a
+    text column reads as its ISO date.
+    """
     if value is None:
         return None
     if isinstance(target, T.StringType):
         if kind == "b":
             return "TRUE" if value == "1" else "FALSE"
+        if is_number and is_date:
+            return _serial_date(value).isoformat()
         return _number_text(value) if is_number else value
     if isinstance(target, T.DateType):
         if is_number:
             try:
-                return _EPOCH + _dt.timedelta(days=int(float(value) // 1))
+                return _serial_date(value)
             except (ValueError, OverflowError):
                 return None
         try:
@@ -222,7 +232,7 @@ def iter_sheet_records(content: bytes) -> Iterator[dict]:
             for idx, name in header.items():
                 if idx in cells:
                     kind, val, is_num, is_date = cells[idx]
-                    rec[name] = _convert(kind, val, is_num, is_date, types[name], name)
+                    rec[name] = _convert(kind, val, is_num, is_date, types[name])
             yield rec
 
 

@@ -3,8 +3,6 @@
 import datetime as dt
 import os
 
-import pytest
-from pyspark.sql import functions as F
 
 from shelfstats.operators.cleaning import clean_weekly_facts
 from shelfstats.plans import weekly
