@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 
 from pyspark.sql import functions as F
 
@@ -162,3 +163,22 @@ def test_explicit_weeks_run_no_job(spark):
     facts = spark.createDataFrame([], WEEKLY_FACTS_SCHEMA)
     category_wow(facts, ReportingWeeks(dt.date(2024, 1, 6), dt.date(2023, 12, 30)))
     assert sc.statusTracker().getJobIdsForGroup("explicit-weeks") == []
+
+
+def test_week_partitioned_facts_prune_partitions(spark, data_root, scratch_dir):
+    from shelfstats.operators.cleaning import clean_weekly_facts
+    from shelfstats.plans import weekly
+    from shelfstats.plans.layout import land_facts_by_week, read_facts_by_week
+
+    raw = spark.read.parquet(os.path.join(data_root, "sf0.01", "item_week_facts.parquet"))
+    target = os.path.join(scratch_dir, "facts_by_week")
+    land_facts_by_week(raw, target)
+    landed = read_facts_by_week(spark, target)
+    assert landed.count() == raw.count()
+    report = weekly.category_wow(clean_weekly_facts(landed))
+    report.write.format("noop").mode("overwrite").save()
+    plan = _plan(report)
+    filters = re.findall(r"PartitionFilters: \[([^\]]*)\]", plan)
+    assert any("week_end" in f and " IN (" in f for f in filters), filters
+    expected = [tuple(r) for r in weekly.category_wow(clean_weekly_facts(raw)).collect()]
+    assert not diff([tuple(r) for r in report.collect()], expected)
