@@ -2,7 +2,7 @@
 
 Usage::
 
-    spark-submit --py-files shelfstats.zip -m shelfstats REPORT TABLES_DIR OUTPUT_DIR
+    spark-submit --py-files shelfstats.zip shelfstats/__main__.py REPORT TABLES_DIR OUTPUT_DIR
     python -m shelfstats REPORT TABLES_DIR OUTPUT_DIR
 
 ``REPORT`` is the name of a function in ``shelfstats.reports`` (for example
