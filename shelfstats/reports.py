@@ -425,8 +425,9 @@ def product_sales_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Revenue and units sold per product, highest revenue first, exported as CSV.
 
     The summary is written as a single CSV file with a header (it has one
-    row per product, so it is small) and returned as a DataFrame.
+    row per product, so it is small) and returned as read back from that file.
     """
     summary = sales.product_sales_summary(_lines(spark, base_dir))
-    write_csv(summary, job_dir(spark, "product_sales_summary"), single_file=True)
-    return summary
+    out = job_dir(spark, "product_sales_summary")
+    write_csv(summary, out, single_file=True)
+    return read_csv(spark, out, summary.schema)
