@@ -102,11 +102,10 @@ def category_wow(clean: DataFrame, weeks: ReportingWeeks | None = None) -> DataF
     present = [week_literal(w) for w in (weeks.latest, weeks.prior) if w is not None]
     # An explicit IN on literal weeks reaches the Parquet scan as a pushed filter.
     in_weeks = week.isin(*present) if present else F.lit(False)
-    tagged = keys_present(clean.where(in_weeks), CATEGORY).select(
+    rows = keys_present(clean.where(in_weeks), CATEGORY).select(
         *CATEGORY, SKU, NET, NET_LY, DEMAND,
         F.when(week == latest, F.lit(1)).when(week == prior, F.lit(2)).alias("__period"),
     )
-    rows = tagged
     in_l, in_p = F.col("__period") == 1, F.col("__period") == 2
     summary = rows.groupBy(*CATEGORY).agg(
         F.max(in_l).alias("__has_l"),
