@@ -187,3 +187,15 @@ def test_csv_sink_round_trip(spark, scratch_dir):
     assert [tuple(r)[:3] for r in back.collect()] == [rows[0][:3]]
     text = open([os.path.join(out, f) for f in os.listdir(out) if f.endswith(".csv")][0]).read()
     assert text.splitlines()[1] == ' a ,"x""y","1,2",""'
+
+
+def test_long_file_and_long_quoted_field(spark):
+    # A made-up file far longer than any sample: many lines and one huge quoted field.
+    n = 50_000
+    long_name = "ab,c\n" * 4_000
+    body = "product,price,quantity\n" + "".join(f"item{i},{i % 97},{i % 13}\n" for i in range(n))
+    body += '"' + long_name + '",5,5'
+    df = spark.createDataFrame([("s/big.csv", body, dt.datetime(2024, 1, 1))], "path string, body string, modified_at timestamp_ntz")
+    lines = landed.sales_lines(df)
+    assert lines.count() == n + 1
+    assert lines.where(f"line_no = {n + 1}").first()["product"] == long_name
