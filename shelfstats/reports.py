@@ -45,14 +45,17 @@ def clean_weekly_facts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def drop_missing_keys(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw fact rows that name their department, SKU and item; all columns kept."""
     return cleaning.drop_missing_keys(tables.weekly_facts(spark, base_dir))
 
 
 def drop_optional_columns(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw fact rows without the ``metrics`` column (dropped only if present)."""
     return cleaning.drop_optional_columns(tables.weekly_facts(spark, base_dir))
 
 
 def select_columns(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Week start and week end of every raw fact row."""
     return cleaning.select_columns(tables.weekly_facts(spark, base_dir), (WEEK_START, WEEK_END))
 
 
@@ -71,22 +74,27 @@ def rename_columns(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def latest_period(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row: the latest week present among cleaned rows."""
     return periods.latest_period(_clean(spark, base_dir))
 
 
 def prior_period(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row: the previous week present before the latest week."""
     return periods.prior_period(_clean(spark, base_dir))
 
 
 def latest_period_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cleaned rows of the latest week."""
     return periods.latest_period_rows(_clean(spark, base_dir))
 
 
 def rows_before_period(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cleaned rows of every week before the latest week."""
     return periods.rows_before_period(_clean(spark, base_dir))
 
 
 def prior_period_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cleaned rows of the previous week present before the latest week."""
     return periods.prior_period_rows(_clean(spark, base_dir))
 
 
@@ -96,18 +104,22 @@ def distinct_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def table_shape(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row: number of cleaned rows and of their columns."""
     return profiling.table_shape(_clean(spark, base_dir))
 
 
 def column_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per raw column: position, name, type and count of present values."""
     return profiling.column_profile(tables.weekly_facts(spark, base_dir))
 
 
 def numeric_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per numeric measure: count, mean, standard deviation, min, exact quartiles and max."""
     return profiling.numeric_summary(tables.weekly_facts(spark, base_dir), NUMERIC_MEASURES)
 
 
 def approx_numeric_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per numeric measure: count, min, approximate quartiles and max, for very large tables."""
     return profiling.approx_numeric_summary(tables.weekly_facts(spark, base_dir), NUMERIC_MEASURES)
 
 
@@ -117,98 +129,122 @@ def group_sum(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def group_named_agg(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per category over all weeks: net, last-year net, demand units and distinct SKUs."""
     return weekly.category_named_totals(_clean(spark, base_dir))
 
 
 def group_count_distinct(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per category: exact number of distinct SKUs."""
     return agg.group_count_distinct(_clean(spark, base_dir), CATEGORY, SKU, "sku_count")
 
 
 def approx_sku_count_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per category: estimated number of distinct SKUs from a mergeable sketch."""
     return agg.approx_count_distinct(_clean(spark, base_dir), CATEGORY, SKU, "sku_count_est")
 
 
 def sort_desc(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cleaned rows numbered by net sales descending, missing last."""
     return weekly.sorted_fact_rows(_clean(spark, base_dir))
 
 
 def category_latest_yoy(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Latest-week category totals with year-over-year change, highest sales first."""
     return weekly.category_latest_yoy(_clean(spark, base_dir))
 
 
 def category_overall_yoy(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All-weeks category totals (demand in units) with year-over-year change."""
     return weekly.category_overall_yoy(_clean(spark, base_dir))
 
 
 def category_prior_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Category net sales in the previous week present."""
     return weekly.category_prior_sales(_clean(spark, base_dir))
 
 
 def left_join_periods(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Latest-week category summary with prior-week net sales attached by a join."""
     return weekly.latest_with_prior_sales(_clean(spark, base_dir))
 
 
 def category_wow(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Latest-week category summary with year-over-year and week-over-week change."""
     return weekly.category_wow(_clean(spark, base_dir))
 
 
 def category_wow_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For every week: category net sales with year-over-year and week-over-week change."""
     return weekly.category_wow_history(_clean(spark, base_dir))
 
 
 def category_weekly_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Category sales per week with calendar year-to-date totals."""
     return weekly.category_weekly_rollup(_clean(spark, base_dir))
 
 
 def top_items_latest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten best-selling items of the latest week."""
     return weekly.top_items_latest(_clean(spark, base_dir))
 
 
 def top_items_overall(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten best-selling items over all weeks."""
     return weekly.top_items_overall(_clean(spark, base_dir))
 
 
 def top_items_by_category_latest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per category, the ten best-selling items of the latest week."""
     return weekly.top_items_by_category_latest(_clean(spark, base_dir))
 
 
 def head_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The first five categories of the latest-week ranking by net sales."""
     return weekly.head_categories(_clean(spark, base_dir), 5)
 
 
 def sort_by_keys(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Net sales per department, numbered in ascending department order."""
     return weekly.dept_net_in_key_order(_clean(spark, base_dir))
 
 
 def format_measures(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Latest-week category net sales with whole-number display text."""
     return weekly.formatted_latest_category_net(_clean(spark, base_dir))
 
 
 def column_arithmetic(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Row-level difference, ratio, scaling and demand gap of the measures."""
     return weekly.row_measure_arithmetic(tables.weekly_facts(spark, base_dir))
 
 
 def zero_to_null(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Last-year net sales with zero and NaN replaced by NULL."""
     return weekly.last_year_without_zeros(tables.weekly_facts(spark, base_dir))
 
 
 def pct_change(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Year-over-year percent change of net sales on every cleaned row."""
     return weekly.row_yoy(_clean(spark, base_dir))
 
 
 def weekly_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per week: cleaned rows, net and last-year net sales, year-over-year change."""
     return weekly.weekly_totals(_clean(spark, base_dir))
 
 
 def dept_latest_yoy(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Latest-week department totals with year-over-year change."""
     return weekly.dept_latest_yoy(_clean(spark, base_dir))
 
 
 def sku_rename_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """SKUs sold under two or more item names, with the names and active weeks."""
     return weekly.sku_rename_audit(_clean(spark, base_dir))
 
 
 def conflicting_restatements(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Item-weeks reported with two or more different net sales values."""
     return weekly.conflicting_restatements(_clean(spark, base_dir))
 
 
@@ -225,34 +261,42 @@ def csv_scan(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def csv_scan_named(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Data records of every landed CSV file as text, product and price by header name."""
     return landed_src.named_records(tables.landed_files(spark, base_dir))
 
 
 def csv_scan_positional(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every record of every landed CSV file, header included, as text by position."""
     return landed_src.positional_records(tables.landed_files(spark, base_dir))
 
 
 def line_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Valid sales lines with price times quantity."""
     return landed_src.with_line_revenue(_lines(spark, base_dir))
 
 
 def global_sum(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row: total revenue over all valid sales lines."""
     return sales.total_revenue(_lines(spark, base_dir))
 
 
 def group_multi_sum(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per product: summed line revenue and quantity."""
     return sales.product_revenue_and_units(_lines(spark, base_dir))
 
 
 def revenue_by_product(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Revenue per product in ascending product order."""
     return sales.revenue_by_product(_lines(spark, base_dir))
 
 
 def top_k(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten products with the greatest revenue."""
     return sales.top_products(_lines(spark, base_dir), 10)
 
 
 def revenue_class_by_product(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each product's revenue classed High, Medium or Low."""
     return sales.revenue_classes(_lines(spark, base_dir))
 
 
@@ -268,6 +312,7 @@ def landed_duplicate_files(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def text_scan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every landed note file whole, one row per file."""
     return landed_src.whole_text(tables.landed_files(spark, base_dir))
 
 
@@ -275,30 +320,37 @@ def text_scan(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def mapping_to_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per product entry of every snapshot, with its position."""
     return snapshots.snapshot_entries(tables.sales_snapshots(spark, base_dir))
 
 
 def seller_tiers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Seller tier of every product entry of every snapshot."""
     return snapshots.seller_tiers(tables.sales_snapshots(spark, base_dir))
 
 
 def sales_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per snapshot: total and average units sold."""
     return snapshots.snapshot_totals(tables.sales_snapshots(spark, base_dir))
 
 
 def global_mean(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row: total and average units over all snapshot entries."""
     return snapshots.overall_totals(tables.sales_snapshots(spark, base_dir))
 
 
 def threshold_band(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every snapshot entry labelled by each threshold rule set."""
     return snapshots.threshold_labels(tables.sales_snapshots(spark, base_dir))
 
 
 def label_text(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Display text "Product: tier" for every snapshot entry."""
     return snapshots.tier_labels(tables.sales_snapshots(spark, base_dir))
 
 
 def store_tier_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per store and seller tier: number of entries and units sold."""
     return snapshots.store_tier_counts(tables.sales_snapshots(spark, base_dir))
 
 
