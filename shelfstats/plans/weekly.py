@@ -131,14 +131,16 @@ def category_wow(clean: DataFrame, weeks: ReportingWeeks | None = None) -> DataF
 def category_wow_history(clean: DataFrame) -> DataFrame:
     """For every week present: category net sales with YoY and WoW change.
 
-    ``prev(W)`` is the previous week present among cleaned rows.  The week
-    calendar (one row per week) gets its previous week from a window over
-    that small table; category sums for ``prev(W)`` attach by an equi-join
-    on ``(category, week)`` between two category-week aggregates.
+    ``prev(W)`` is the previous week present among cleaned rows.  The distinct
+    weeks are numbered with the distributed ``number_rows`` and each week is
+    matched to its predecessor by an equi-join on ``rn = prev.rn + 1``, so no
+    single task sees the whole calendar.  Category sums for ``prev(W)`` attach
+    by an equi-join on ``(category, week)`` between two category-week aggregates.
     """
     dated = clean.where(F.col(WEEK_END).isNotNull())
-    weeks = dated.select(WEEK_END).distinct()
-    calendar = weeks.withColumn("__prev", F.lag(WEEK_END).over(Window.orderBy(WEEK_END)))
+    weeks = number_rows(dated.select(WEEK_END).distinct(), [F.col(WEEK_END).asc()], name="__rn")
+    previous = weeks.select((F.col("__rn") + 1).alias("__rn"), F.col(WEEK_END).alias("__prev"))
+    calendar = weeks.join(previous, "__rn", "left").select(WEEK_END, "__prev")
     sums = keys_present(dated, CATEGORY).groupBy(WEEK_END, *CATEGORY).agg(
         sum_or_zero(nan_to_null(NET)).alias("dtc_netsales"),
         sum_or_zero(nan_to_null(NET_LY)).alias("dtc_netsales_ly"),
