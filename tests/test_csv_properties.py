@@ -32,7 +32,8 @@ def _render(records, crlf, bom, final):
     return ("﻿" if bom else "") + text
 
 
-@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=15, deadline=None, derandomize=True,
+          suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(st.lists(FILE, min_size=1, max_size=8))
 def test_records_match_python_csv(spark, files):
     rows, expected = [], []
