@@ -2,7 +2,9 @@
 
 Each micro-batch's updated rows replace the rows with the same keys.  Every
 batch writes a complete new version ``v=<batch id>-<attempt>`` beside the
-old ones, so readers always see a whole version.  A version counts once
+old ones, so readers always see a whole version, and the updated rows alone
+go to a change feed ``changes/b=<batch id>-<attempt>`` for consumers that
+want only what a batch changed.  A version counts once
 Spark has committed it (its ``_SUCCESS`` marker exists); a batch replayed
 after a failure is skipped if one of its attempts was committed, and
 otherwise written as a new attempt, so nothing is applied twice and no
@@ -15,6 +17,7 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfstats.storage import committed_children
 
@@ -42,17 +45,31 @@ class KeyedTable:
             return None
         return spark.read.parquet(versions[max(versions)])
 
+    def changes(self, spark: SparkSession) -> DataFrame | None:
+        """Rows updated by each committed batch, with its ``batch_id``."""
+        feed: dict[int, str] = {}
+        for name in committed_children(spark, f"{self.path}/changes", "b="):
+            feed.setdefault(_batch_of(name), f"{self.path}/changes/{name}")
+        if not feed:
+            return None
+        parts = [spark.read.parquet(path).withColumn("batch_id", F.lit(b)) for b, path in sorted(feed.items())]
+        out = parts[0]
+        for part in parts[1:]:
+            out = out.unionByName(part)
+        return out
+
     def upsert(self, updates: DataFrame, batch_id: int) -> None:
         """``foreachBatch`` callback: replace the rows of updated keys."""
         spark = updates.sparkSession
         versions = self._committed(spark)
         if batch_id in versions:
             return  # replayed batch already committed
+        attempt = f"{batch_id:012d}-{uuid.uuid4().hex[:12]}"
+        updates.write.mode("errorifexists").parquet(f"{self.path}/changes/b={attempt}")
         earlier = [b for b in versions if b < batch_id]
         if earlier:
             prev = spark.read.parquet(versions[max(earlier)])
             merged = prev.join(updates.select(*self.keys), self.keys, "left_anti").unionByName(updates)
         else:
             merged = updates
-        target = f"{self.path}/v={batch_id:012d}-{uuid.uuid4().hex[:12]}"
-        merged.write.mode("errorifexists").parquet(target)
+        merged.write.mode("errorifexists").parquet(f"{self.path}/v={attempt}")

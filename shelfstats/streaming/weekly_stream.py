@@ -95,6 +95,20 @@ def current_weekly_totals(spark: SparkSession, state_dir: str) -> DataFrame:
     )
 
 
+def weekly_total_changes(spark: SparkSession, state_dir: str) -> DataFrame | None:
+    """The weeks each micro-batch updated, with their new totals and ``batch_id``."""
+    feed = KeyedTable(f"{state_dir}/table", [WEEK_END]).changes(spark)
+    if feed is None:
+        return None
+    return feed.select(
+        "batch_id",
+        WEEK_END,
+        "n_rows",
+        F.coalesce("__net", F.lit(0.0)).alias("dtc_netsales"),
+        F.coalesce("__ly", F.lit(0.0)).alias("dtc_netsales_ly"),
+    )
+
+
 def current_category_totals(spark: SparkSession, state_dir: str) -> DataFrame:
     latest = KeyedTable(f"{state_dir}/table", [*CATEGORY, SKU]).latest(spark)
     if latest is None:

@@ -13,6 +13,7 @@ from shelfstats.streaming.weekly_stream import (
     current_weekly_totals,
     run_category_totals,
     run_weekly_totals,
+    weekly_total_changes,
 )
 from shelfstats.sources.landed import sales_lines
 from shelfstats.operators.aggregates import category_summary
@@ -48,6 +49,10 @@ def test_weekly_totals_resume_without_double_counting(spark, scratch_dir):
         assert not diff(got, expected)
     run_weekly_totals(spark, src, state)  # nothing new: unchanged
     assert not diff([tuple(r) for r in current_weekly_totals(spark, state).collect()], expected)
+    # The last batch held only late restatements of the first week: only that week changed.
+    feed = weekly_total_changes(spark, state)
+    last = max(r["batch_id"] for r in feed.select("batch_id").collect())
+    assert [r["week_end"] for r in feed.where(f"batch_id = {last}").collect()] == [D(2024, 1, 6)]
 
 
 def test_category_totals_resume(spark, scratch_dir):
