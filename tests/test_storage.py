@@ -40,3 +40,22 @@ def test_keyed_table_replay_is_skipped(spark, scratch_dir):
     table.upsert(spark.createDataFrame([(2, 21), (3, 30)], "k int, v int"), 1)
     table.upsert(spark.createDataFrame([(2, 99)], "k int, v int"), 1)  # replay of batch 1
     assert sorted(tuple(r) for r in table.latest(spark).collect()) == [(1, 10), (2, 21), (3, 30)]
+
+
+def test_labels_with_spaces_and_dollar_signs_round_trip(spark):
+    from shelfstats.operators.cleaning import drop_optional_columns, rename_columns, select_columns
+    from shelfstats.sources.sinks import read_parquet
+
+    labels = ["Dept", "Week End", "DTC Netsales $s", "DTC Netsales $s LY", "Metrics"]
+    df = spark.createDataFrame([("Baby", None, 1.5, 2.5, "DTC")], ", ".join(f"`{c}` {t}" for c, t in zip(
+        labels, ["string", "date", "double", "double", "string"])))
+    out = job_dir(spark, "labels")
+    write_parquet(df, out)
+    back = read_parquet(spark, out)
+    assert back.columns == labels
+    assert select_columns(back, ["DTC Netsales $s", "Week End"]).columns == ["DTC Netsales $s", "Week End"]
+    renamed = rename_columns(back, {"DTC Netsales $s": "net", "Missing": "x"})
+    assert renamed.columns == ["Dept", "Week End", "net", "DTC Netsales $s LY", "Metrics"]
+    # Only the exact name is dropped; a different case is another column.
+    assert drop_optional_columns(back, ["metrics"]).columns == labels
+    assert drop_optional_columns(back, ["Metrics"]).columns == labels[:-1]
