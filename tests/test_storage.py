@@ -59,3 +59,17 @@ def test_labels_with_spaces_and_dollar_signs_round_trip(spark):
     # Only the exact name is dropped; a different case is another column.
     assert drop_optional_columns(back, ["metrics"]).columns == labels
     assert drop_optional_columns(back, ["Metrics"]).columns == labels[:-1]
+
+
+def test_text_lines_are_lf_terminated(spark):
+    import glob
+
+    from shelfstats.sources.sinks import read_text_lines, write_text_lines
+
+    lines = ["This is my output file", "Python is useful"]
+    out = job_dir(spark, "text_lines")
+    write_text_lines(spark.createDataFrame([(x,) for x in lines], "line string").coalesce(1), "line", out)
+    (part,) = [p for p in glob.glob(os.path.join(out.replace("file:", ""), "part-*")) if not p.endswith(".crc")]
+    with open(part, "rb") as fh:
+        assert fh.read() == b"This is my output file\nPython is useful\n"
+    assert [r[0] for r in read_text_lines(spark, out).collect()] == lines
