@@ -182,3 +182,15 @@ def test_week_partitioned_facts_prune_partitions(spark, data_root, scratch_dir):
     assert any("week_end" in f and " IN (" in f for f in filters), filters
     expected = [tuple(r) for r in weekly.category_wow(clean_weekly_facts(raw)).collect()]
     assert not diff([tuple(r) for r in report.collect()], expected)
+
+
+def test_numeric_summary_small_example(spark):
+    from shelfstats.operators.profiling import numeric_summary
+
+    df = spark.createDataFrame([(50,), (150,), (30,)], "price bigint")
+    row = numeric_summary(df, ["price"]).first()
+    assert row["count"] == 3 and row["min"] == 30.0 and row["max"] == 150.0
+    assert abs(row["mean"] - 76.6667) < 1e-4 and abs(row["std"] - 64.2910) < 1e-4
+    assert (row["q25"], row["q50"], row["q75"]) == (40.0, 50.0, 100.0)
+    single = numeric_summary(spark.createDataFrame([(7,)], "price bigint"), ["price"]).first()
+    assert single["std"] is None and single["q25"] == single["q75"] == 7.0
