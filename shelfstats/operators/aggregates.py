@@ -33,12 +33,6 @@ def global_sum(df: DataFrame, measure: str | Column, name: str = "total", zero:
     return df.agg(sum_or_zero(m, zero).alias(name))
 
 
-def global_total_and_mean(df: DataFrame, measure: str | Column) -> DataFrame:
-    """One row: total (zero when empty) and mean (NULL when empty) of ``measure``."""
-    m = qcol(measure) if isinstance(measure, str) else measure
-    return df.agg(sum_or_zero(m, 0).alias("total_sales"), F.avg(m).cast("double").alias("average_sales"))
-
-
 def group_sum(df: DataFrame, keys: Sequence[str], measure: str, name: str | None = None,
               zero: float | int = 0.0) -> DataFrame:
     """Sum of one measure per group; groups with a NULL key are dropped."""

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfstats.functions.measures import format_whole, nan_to_null, pct_change, sum_or_zero, zero_to_null
-from shelfstats.operators.aggregates import category_summary, keys_present, sum_when
+from shelfstats.operators.aggregates import category_summary, group_multi_sum, keys_present, sum_when
 from shelfstats.operators.ordering import number_rows, top_k, top_k_per_group
 from shelfstats.operators.periods import (
     ReportingWeeks,
@@ -165,9 +165,7 @@ def category_wow_history(clean: DataFrame) -> DataFrame:
 
 def item_net_sales(rows: DataFrame) -> DataFrame:
     """Net sales per exact ``(sku, item)`` pair; a renamed SKU gives two rows."""
-    return keys_present(rows, (SKU, ITEM)).groupBy(SKU, ITEM).agg(
-        sum_or_zero(nan_to_null(NET)).alias("dtc_netsales")
-    )
+    return group_multi_sum(rows, (SKU, ITEM), {"dtc_netsales": nan_to_null(NET)})
 
 
 def _by_item_net() -> list:
