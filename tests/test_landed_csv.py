@@ -199,3 +199,37 @@ def test_long_file_and_long_quoted_field(spark):
     lines = landed.sales_lines(df)
     assert lines.count() == n + 1
     assert lines.where(f"line_no = {n + 1}").first()["product"] == long_name
+
+
+def test_store_week_boundaries(spark):
+    from shelfstats.plans.sales import store_revenue_by_week
+
+    # Made-up files landing on a Saturday, the Sunday after and the Friday before.
+    rows = [
+        ("landing/store=000042/sales/a.csv", "product,price,quantity\nA,2,3\n", dt.datetime(2024, 1, 6, 23, 59)),
+        ("landing/store=000042/sales/b.csv", "product,price,quantity\nB,1,1\n", dt.datetime(2024, 1, 7, 0, 1)),
+        ("landing/store=000042/sales/c.csv", "product,price,quantity\nC,5,1\nD,x,1\n", dt.datetime(2024, 1, 5, 8, 0)),
+    ]
+    df = spark.createDataFrame(rows, "path string, body string, modified_at timestamp_ntz")
+    parsed = landed.parse_sales_lines(df, keep=("modified_at",)).where("valid")
+    got = sorted(tuple(r) for r in store_revenue_by_week(parsed).collect())
+    assert got == [(42, dt.date(2024, 1, 6), 2, 2, 11), (42, dt.date(2024, 1, 13), 1, 1, 1)]
+
+
+def test_duplicate_files_pick_the_earliest_original(spark):
+    from shelfstats.plans.sales import duplicate_files
+
+    # Made-up landings: many header-only files share one body; one re-upload of a sales file.
+    header = "product,price,quantity\n"
+    rows = [(f"landing/store={i:06d}/sales/h.csv", header, dt.datetime(2024, 1, 1 + i % 5, i % 24)) for i in range(40)]
+    rows += [
+        ("landing/store=000900/sales/s.csv", header + "A,1,1\n", dt.datetime(2024, 2, 1)),
+        ("landing/store=000900/sales/s_copy.csv", header + "A,1,1\n", dt.datetime(2024, 2, 2)),
+    ]
+    df = spark.createDataFrame(rows, "path string, body string, modified_at timestamp_ntz")
+    got = {r["path"]: r["original_path"] for r in duplicate_files(df).collect()}
+    header_rows = [r for r in rows if r[1] == header]
+    first = min(header_rows, key=lambda r: (r[2], r[0]))[0]
+    assert len(got) == len(header_rows) - 1 + 1
+    assert all(got[p] == first for p, b, _ in header_rows if p != first)
+    assert got["landing/store=000900/sales/s_copy.csv"] == "landing/store=000900/sales/s.csv"
