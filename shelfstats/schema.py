@@ -57,5 +57,3 @@ WEEKLY_FACTS_SCHEMA = T.StructType(
         T.StructField(METRICS, T.StringType()),
     ]
 )
-
-SALES_LINE_COLUMNS = ("path", "line_no", "product", "price", "quantity")

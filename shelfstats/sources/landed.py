@@ -32,13 +32,12 @@ from pyspark.sql import functions as F
 RECORD_PATTERN = r'(?:[^"\r\n]++|"[^"]*+(?:""[^"]*+)*+"?)++'
 # One field of a record: a quoted section or text up to the next comma.
 FIELD_PATTERN = r'(?<=^|,)(?:"[^"]*+(?:""[^"]*+)*+"?|[^,]*+)'
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\ufeff"
 
 # Text that stands for a missing number in the landed files.
 MISSING_TOKENS = ("NA", "N/A", "n/a", "null", "NULL", "NaN", "nan", "-nan", "-NaN", "#N/A", "#NA", "None", "<NA>")
 INTEGER_PATTERN = r"^-?[0-9]+$"
 
-SALES_FIELDS = ("product", "price", "quantity")
 
 
 def _unquote(field: Column) -> Column:

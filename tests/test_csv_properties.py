@@ -29,7 +29,7 @@ def _render(records, crlf, bom, final):
     text = buf.getvalue()
     if not final:
         text = text[: -2 if crlf else -1]
-    return ("﻿" if bom else "") + text
+    return ("\ufeff" if bom else "") + text
 
 
 @settings(max_examples=15, deadline=None, derandomize=True,

@@ -19,7 +19,7 @@ from shelfstats.plans import sales
 MISSING = set(landed.MISSING_TOKENS) | {""}
 
 BODIES = {
-    "landing/store=000001/sales/a.csv": "﻿product,price,quantity\r\nChair,50,4\r\nTable,150,2\r\n\r\nLamp,30,5",
+    "landing/store=000001/sales/a.csv": "\ufeffproduct,price,quantity\r\nChair,50,4\r\nTable,150,2\r\n\r\nLamp,30,5",
     "landing/store=000001/sales/b.csv": 'product,price,quantity\n"Walnut Table, 6-seat",1609,4\n"14"" Frame",12,NA\n'
     '"Gift Box\n(assorted)",5,3\n" Sprout Bin ",848,7\n,10,1\n',
     "landing/store=000002/sales/c.csv": "quantity,product,price\n3,Crib,1200\nn/a,Toy,150\n2,Toy ,<NA>\n",
@@ -33,7 +33,7 @@ BODIES = {
 
 
 def _records(body):
-    if body.startswith("﻿"):
+    if body.startswith("\ufeff"):
         body = body[1:]
     return [r for r in csv.reader(io.StringIO(body, newline="")) if r]
 
