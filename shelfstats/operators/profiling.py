@@ -3,8 +3,9 @@
 Each profile is a single aggregate over the table (or over a narrow
 ``(column, value)`` unpivot of it); nothing is collected to the driver.
 Exact quartiles avoid ``percentile``, whose buffer holds every distinct
-value of a column in one task: values are range-sorted across the cluster,
-numbered, and only the few ranks the interpolation needs are picked out.
+value of a column in one task: values are counted per distinct value,
+range-sorted across the cluster, given rank ranges by running counts, and
+only the few ranks the interpolation needs are picked out.
 """
 
 from __future__ import annotations
@@ -16,7 +17,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfstats.functions.measures import nan_to_null, qcol
-from shelfstats.operators.ordering import number_rows
 
 QUARTILES = (0.25, 0.5, 0.75)
 
@@ -64,34 +64,54 @@ def exact_quantiles(long: DataFrame, counts: DataFrame, probs: Sequence[float] =
 
     For n sorted values x0..x(n-1) and probability p, with h = (n-1)p:
     x[floor h] + (h - floor h) * (x[ceil h] - x[floor h]).  ``counts`` holds
-    one row per column with its ``count``.  The values are numbered once
-    across the cluster; only the two ranks each quantile needs are picked out
-    (a set bounded by the query, broadcast to the numbered rows), and one
-    small aggregate assembles the quantiles.
+    one row per column with its ``count``.
+
+    Values are first counted per ``(column, value)`` -- a partial aggregate,
+    so a value repeated billions of times becomes one row and no task sees a
+    hot key.  The distinct values are range-partitioned, each value's rank
+    range comes from a running count inside its partition plus the counts of
+    earlier partitions, and only the values covering the two ranks each
+    quantile needs are picked out (an equi-join on the column against a set
+    bounded by the query).  One small aggregate assembles the quantiles.
     """
-    numbered = number_rows(long, [F.col("column").asc(), F.col("value").asc()], name="__rn")
-    # Global numbering sorts by column first, so a column's ranks start after
-    # the counts of all columns before it (a window over one row per column).
-    before = Window.orderBy("column").rowsBetween(Window.unboundedPreceding, -1)
-    starts = counts.select(
-        "column", "count", (F.coalesce(F.sum("count").over(before), F.lit(0)) + 1).alias("__first")
+    spark = long.sparkSession
+    n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    distinct = long.groupBy("column", "value").agg(F.count(F.lit(1)).alias("__cnt"))
+    ranged = distinct.repartitionByRange(n_parts, "column", "value").withColumn("__part", F.spark_partition_id())
+    running = Window.partitionBy("__part", "column").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+    cumulative = ranged.withColumn("__cum", F.sum("__cnt").over(running))
+    # Rows of earlier partitions of the same column: one row per (partition, column).
+    earlier = Window.partitionBy("column").orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        ranged.groupBy("__part", "column")
+        .agg(F.sum("__cnt").alias("__tot"))
+        .select("__part", "column", F.coalesce(F.sum("__tot").over(earlier), F.lit(0)).alias("__off"))
+    )
+    spans = cumulative.join(F.broadcast(offsets), ["__part", "column"]).select(
+        "column",
+        "value",
+        (F.col("__off") + F.col("__cum") - F.col("__cnt")).alias("__from"),
+        (F.col("__off") + F.col("__cum") - 1).alias("__to"),
     )
 
     def h(p: float) -> Column:
         return (F.col("count") - 1).cast("double") * F.lit(float(p))
 
-    wanted = starts.select(
+    wanted = counts.select(
         "column",
         F.explode(
             F.array(*[
-                F.struct(F.lit(i).alias("i"), F.lit(side).alias("side"), (F.col("__first") + fn(h(p))).alias("__rn"))
+                F.struct(F.lit(i).alias("i"), F.lit(side).alias("side"), fn(h(p)).cast("long").alias("__k"))
                 for i, p in enumerate(probs)
                 for side, fn in (("lo", F.floor), ("hi", F.ceil))
             ])
         ).alias("w"),
-    ).select("column", "w.i", "w.side", "w.__rn")
-    picked = numbered.join(F.broadcast(wanted.select("__rn").distinct()), "__rn").select("__rn", "value")
-    vals = wanted.join(picked, "__rn")
+    ).select("column", "w.i", "w.side", "w.__k")
+    # At most two ranks per probability and column: a bounded broadcast side.
+    vals = spans.join(
+        F.broadcast(wanted).alias("w"),
+        (spans["column"] == F.col("w.column")) & F.col("w.__k").between(spans["__from"], spans["__to"]),
+    ).select(spans["column"], "i", "side", "value")
     ends = vals.groupBy("column").agg(
         *[F.max(F.when((F.col("i") == i) & (F.col("side") == side), F.col("value"))).alias(f"__{side}{i}")
           for i in range(len(probs)) for side in ("lo", "hi")]
