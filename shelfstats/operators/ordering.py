@@ -34,6 +34,11 @@ def number_rows(
     """Add a 1-based row number in ``order`` to every row, fully distributed.
 
     Rows equal in every sort key get consecutive numbers in arbitrary order.
+    A range partitioner cannot split rows with identical keys, so callers
+    whose keys repeat heavily should count per distinct key first and number
+    the counts, as the exact quantiles do; the callers here number distinct
+    weeks, departments, or fact rows whose full sort key repeats only for
+    exact duplicate rows.
     """
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
