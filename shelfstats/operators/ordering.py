@@ -37,8 +37,8 @@ def number_rows(
     A range partitioner cannot split rows with identical keys, so callers
     whose keys repeat heavily should count per distinct key first and number
     the counts, as the exact quantiles do; the callers here number distinct
-    weeks, departments, or fact rows whose full sort key repeats only for
-    exact duplicate rows.
+    weeks, distinct departments, or fact rows whose full sort key (net
+    sales, SKU, item, week) repeats only in small groups.
     """
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
