@@ -1,7 +1,7 @@
 """Words of texts as 64-bit hashes, computed over whole Arrow columns with numpy.
 
 A word is a run of characters other than space, tab, line feed, vertical tab,
-form feed and carriage return; A-Z count as a-z. Hashes depend on a word's
+form feed and carriage return; A-Z count as a-z unless asked otherwise. Hashes depend on a word's
 bytes alone, so they agree between tasks, machines and runs.
 """
 
@@ -35,6 +35,7 @@ def _byte_values() -> np.ndarray:
 
 
 _BYTES = _byte_values()
+_CASED = np.where(_BYTES != 0, mix(np.arange(1, 257, dtype=np.uint64)), np.uint64(0))
 _IS_WORD = _BYTES != 0
 _powers: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
@@ -73,7 +74,7 @@ def text_slices(column: pa.Array, slice_bytes: int = _SLICE_BYTES) -> Iterator[t
         first = end
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def word_hashes(data: np.ndarray, offsets: np.ndarray, cased: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hashes of all words in order, each text's offsets into them, and each word's first byte."""
     inside = _IS_WORD[data]
     first = inside.copy()
@@ -85,7 +86,7 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     if not len(starts):
         return np.zeros(0, np.uint64), bounds, starts
     up, down = _power_tables(len(data))
-    values = _BYTES[data]
+    values = (_CASED if cased else _BYTES)[data]
     values *= up[: len(data)]
     return mix(np.add.reduceat(values, starts) * down[starts]), bounds, starts
 
