@@ -256,3 +256,13 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         F.col("size").cast("long").alias("n_shingles"),
         F.when(smallest != _NO_ID, smallest).alias("component_id"),
     )
+
+
+def one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", n: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` in all its columns with only the smallest document of each group of ``similar_groups``.
+
+    Rows that share an id, or have none, are one document and stay or go together.
+    """
+    groups = similar_groups(docs, id_col, text_col, n, percent)
+    gone = groups.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_gone")).distinct()
+    return docs.join(gone, docs[f"`{id_col}`"].cast("long") == gone["_gone"], "left_anti")

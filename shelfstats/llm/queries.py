@@ -2,11 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..storage import job_dir
+from .decontamination import benchmark_matches
+from .lattice_model import lattice_scores
+from .line_dedup import line_dedup
+from .main_text import extract_main_text
 from .ngram_join import similar_groups
 from .packing import pack_documents
+from .quality import fit_quality, judge_quality
+from .secret_scan import KINDS, learn_formats, scan_secrets
+from .subwords import Vocabulary
+from .token_counts import count_tokens
 from .token_files import ids_checksums, read_token_files, write_token_files
 from .tokens import tokenizer_path
 
@@ -30,3 +39,50 @@ def token_id_files(spark: SparkSession, folder: str) -> DataFrame:
     path = job_dir(spark, "token-ids")
     write_token_files(_table(spark, folder, "documents"), path, tokenizer_path("byte_bpe_50k.json"))
     return ids_checksums(read_token_files(spark, path))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page."""
+    return extract_main_text(_table(spark, folder, "pages")).select("page.page_id", "page.url", "text", "n_chars")
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Places of credentials in every document, with counts per pattern and a digest of the patterns' own."""
+    docs = _table(spark, folder, "documents")
+    found = scan_secrets(docs, learn_formats(docs))
+
+    def joined(spans: Column) -> Column:
+        return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))
+
+    counts = [F.size(F.filter("spans", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}") for kind in KINDS[:3]]
+    base = joined(F.filter("spans", lambda s: s["kind"] != KINDS[3]))
+    return found.select("document.doc_id", *counts, F.sha2(base, 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))
+
+
+def common_line_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines that each document loses because others share them, and a digest of what stays."""
+    kept = F.sha2(F.coalesce("document.text", F.lit("")), 256)
+    return line_dedup(_table(spark, folder, "documents")).select("document.doc_id", "n_lines", "n_dropped", kept.alias("kept_sha256"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that contain benchmark items."""
+    return benchmark_matches(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Statistics and quality verdict of every document."""
+    docs = _table(spark, folder, "documents")
+    judged = judge_quality(docs, fit_quality(docs, _table(spark, folder, "labels")))
+    return judged.select("document.doc_id", *[c for c in judged.columns if c != "document"])
+
+
+def subword_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of subword pieces of every document."""
+    vocabulary = Vocabulary.load(tokenizer_path("piece_bpe_32k.model"))
+    return count_tokens(_table(spark, folder, "documents"), vocabulary).select("document.doc_id", "n_tokens")
+
+
+def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability of every document under word counts and under the subword model."""
+    return lattice_scores(_table(spark, folder, "documents"), Vocabulary.load(tokenizer_path("piece_bpe_32k.model")))
