@@ -32,6 +32,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("report", nargs="?", help="report name, see --list")
     parser.add_argument("tables_dir", nargs="?", help="folder holding the <table>.parquet inputs")
     parser.add_argument("output_dir", nargs="?", help="folder under which the result is written")
+    parser.add_argument("--target", help="folder that a streaming, upsert or landing job resumes from or replaces")
     parser.add_argument("--list", action="store_true", help="list the reports and exit")
     args = parser.parse_args(argv)
     if args.list or not args.report:
@@ -45,7 +46,8 @@ def main(argv: list[str] | None = None) -> int:
     from shelfstats.sources.sinks import write_version
 
     spark = SparkSession.builder.appName(f"shelfstats-{args.report}").getOrCreate()
-    result = getattr(reports, args.report)(spark, args.tables_dir)
+    options = {"target": args.target} if args.target else {}
+    result = getattr(reports, args.report)(spark, args.tables_dir, **options)
     print(write_version(result, f"{args.output_dir.rstrip('/')}/{args.report}"))
     return 0
 

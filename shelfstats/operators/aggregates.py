@@ -78,7 +78,8 @@ def approx_count_distinct(rows: DataFrame, keys: Sequence[str], value: str, name
     Small sets are held exactly in the sketch's coupon list, so rounding the
     estimate gives the exact count for them.
     """
-    sketch = F.hll_sketch_agg(qcol(value), lg_config_k)
+    # The sketch skips empty strings, which count as present: a fixed first character keeps them.
+    sketch = F.hll_sketch_agg(F.concat(F.lit("="), qcol(value).cast("string")), lg_config_k)
     return keys_present(rows, keys).groupBy(*keys).agg(
         F.round(F.hll_sketch_estimate(sketch)).cast("double").alias(name)
     )

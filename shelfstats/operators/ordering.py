@@ -3,7 +3,9 @@
 Row numbers over a whole table are computed without a single-partition
 window: rows are range-partitioned on the sort keys, sorted inside each
 partition, and each row's number is its position in its partition plus the
-number of rows in all earlier partitions.  Only the per-partition counts
+number of rows in all earlier partitions.  The ranged rows are written once,
+because ranges come from sampling and a second run may split them elsewhere.
+Only the per-partition counts
 (one row per partition) cross the network to be broadcast back, so the job
 scales with the cluster and tolerates skewed keys that the range sampler
 splits across partitions.
@@ -20,6 +22,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfstats.storage import stored
+
 _PART = "__part"
 _POS = "__pos"
 _OFFSET = "__offset"
@@ -48,6 +52,7 @@ def number_rows(
         .withColumn(_PART, F.spark_partition_id())
         .withColumn(_POS, F.monotonically_increasing_id() - F.shiftleft(F.col(_PART).cast("long"), 33))
     )
+    ranged = stored(ranged, "numbered_rows")
     before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
     # One row per partition: bounded by the partition count, so safe to broadcast.
     offsets = (

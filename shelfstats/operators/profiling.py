@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfstats.functions.measures import nan_to_null, qcol
+from shelfstats.storage import stored
 
 QUARTILES = (0.25, 0.5, 0.75)
 
@@ -78,6 +79,7 @@ def exact_quantiles(long: DataFrame, counts: DataFrame, probs: Sequence[float] =
     n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     distinct = long.groupBy("column", "value").agg(F.count(F.lit(1)).alias("__cnt"))
     ranged = distinct.repartitionByRange(n_parts, "column", "value").withColumn("__part", F.spark_partition_id())
+    ranged = stored(ranged, "ranged_values")  # a second run might split the ranges elsewhere
     running = Window.partitionBy("__part", "column").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
     cumulative = ranged.withColumn("__cum", F.sum("__cnt").over(running))
     # Rows of earlier partitions of the same column: one row per (partition, column).
@@ -125,6 +127,11 @@ def exact_quantiles(long: DataFrame, counts: DataFrame, probs: Sequence[float] =
     return out.select("column", *cols)
 
 
+def _named_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row per column name, so that columns without any value are reported too."""
+    return df.sparkSession.createDataFrame([(c,) for c in columns], "column string")
+
+
 def numeric_summary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count, mean, sample standard deviation, min, exact quartiles and max per column."""
     long = unpivot_values(df, columns)
@@ -136,7 +143,8 @@ def numeric_summary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         F.max("value").alias("max"),
     )
     quart = exact_quantiles(long, stats.select("column", "count"))
-    return stats.join(quart, "column", "left").select(
+    named = _named_columns(df, columns).join(stats, "column", "left").fillna(0, ["count"])
+    return named.join(quart, "column", "left").select(
         "column", "count", "mean", "std", "min", "q25", "q50", "q75", "max"
     )
 
@@ -149,14 +157,16 @@ def approx_numeric_summary(df: DataFrame, columns: Sequence[str], accuracy: int
     """
     long = unpivot_values(df, columns)
     probs = F.array(*[F.lit(p) for p in QUARTILES])
+    stats = long.groupBy("column").agg(
+        F.count(F.lit(1)).alias("count"),
+        F.min("value").alias("min"),
+        F.percentile_approx("value", probs, accuracy).alias("__q"),
+        F.max("value").alias("max"),
+    )
     return (
-        long.groupBy("column")
-        .agg(
-            F.count(F.lit(1)).alias("count"),
-            F.min("value").alias("min"),
-            F.percentile_approx("value", probs, accuracy).alias("__q"),
-            F.max("value").alias("max"),
-        )
+        _named_columns(df, columns)
+        .join(stats, "column", "left")
+        .fillna(0, ["count"])
         .select(
             "column", "count", "min",
             F.col("__q")[0].alias("q25"), F.col("__q")[1].alias("q50"), F.col("__q")[2].alias("q75"),

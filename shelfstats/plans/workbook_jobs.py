@@ -31,7 +31,7 @@ from pyspark.sql.utils import AnalysisException
 from shelfstats.operators.cleaning import clean_weekly_facts
 from shelfstats.operators.periods import reporting_weeks
 from shelfstats.plans import weekly
-from shelfstats.schema import WEEK_END, WEEKLY_FACTS_SCHEMA
+from shelfstats.schema import CATEGORY, WEEK_END, WEEKLY_FACTS_SCHEMA
 from shelfstats.sources.sinks import read_latest, read_parquet, write_parquet, write_version
 from shelfstats.sources.workbooks import decode_workbooks, latest_versions
 from shelfstats.storage import new_version
@@ -142,4 +142,4 @@ def weekly_category_analysis(spark: SparkSession, files: DataFrame, out_dir: str
     clean = read_parquet(spark, f"{run}/clean")
     for name, report in weekly_reports(clean).items():
         write_parquet(report, f"{run}/{name}")
-    return read_parquet(spark, f"{run}/category_wow")
+    return read_parquet(spark, f"{run}/category_wow").orderBy(F.desc_nulls_last("dtc_netsales"), *CATEGORY)

@@ -29,12 +29,23 @@ from shelfstats.sources.sinks import (
     write_text_lines,
 )
 from shelfstats.sources.workbooks import decode_workbooks
-from shelfstats.storage import job_dir
+from shelfstats.storage import is_folder, job_dir, source_run
 from shelfstats.streaming import landed_stream, weekly_stream
 
 # Weekly facts -----------------------------------------------------------------
 
 
+def _job_target(spark: SparkSession, job: str, base_dir: str, target: str | None) -> str:
+    """Folder that a job resumes from or replaces: ``target``, or one of its own per tables folder."""
+    return target.rstrip("/") if target else job_dir(spark, job, source_run(base_dir))
+
+
+def _stream_source(spark: SparkSession, base_dir: str, table: str) -> tuple[str, str | None]:
+    """Folder and file filter that stream a table, be it a folder of part files or a single file."""
+    path = f"{base_dir.rstrip('/')}/{table}.parquet"
+    return (path, None) if is_folder(spark, path) else (base_dir, f"{table}.parquet")
+
+
 def _clean(spark: SparkSession, base_dir: str) -> DataFrame:
     return cleaning.clean_weekly_facts(tables.weekly_facts(spark, base_dir))
 
@@ -424,44 +435,47 @@ def excel_scan(spark: SparkSession, base_dir: str) -> DataFrame:
     return decode_workbooks(tables.workbook_files(spark, base_dir))
 
 
-def workbook_landing_to_parquet(spark: SparkSession, base_dir: str) -> DataFrame:
+def workbook_landing_to_parquet(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
     """Land the current version of every workbook as Parquet partitioned by week."""
-    out = job_dir(spark, "workbook_facts_by_week")
+    out = _job_target(spark, "workbook_facts_by_week", base_dir, target)
     workbook_jobs.land_workbook_facts(tables.workbook_files(spark, base_dir), out)
     return workbook_jobs.read_landed_workbook_facts(spark, out)
 
 
-def workbook_facts_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
+def workbook_facts_upsert(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
     """Apply every workbook delivery to a fact store; return the current rows."""
-    store = job_dir(spark, "workbook_fact_store")
+    store = _job_target(spark, "workbook_fact_store", base_dir, target)
     workbook_jobs.apply_workbook_deliveries(spark, tables.workbook_files(spark, base_dir), store)
     return workbook_jobs.current_workbook_facts(spark, store)
 
 
-def weekly_category_analysis(spark: SparkSession, base_dir: str) -> DataFrame:
+def weekly_category_analysis(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
     """Weekly category reports from the current workbooks; returns the WoW report."""
     files = tables.workbook_files(spark, base_dir)
-    return workbook_jobs.weekly_category_analysis(spark, files, job_dir(spark, "weekly_category_analysis"))
+    return workbook_jobs.weekly_category_analysis(spark, files, _job_target(spark, "weekly_category_analysis", base_dir, target))
 
 
-def streaming_weekly_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+def streaming_weekly_totals(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
     """Per-week totals kept by a stream over the fact table; the current totals."""
-    state = job_dir(spark, "streaming_weekly_totals")
-    weekly_stream.run_weekly_totals(spark, base_dir, state, file_filter="item_week_facts.parquet")
+    state = _job_target(spark, "streaming_weekly_totals", base_dir, target)
+    source, files = _stream_source(spark, base_dir, "item_week_facts")
+    weekly_stream.run_weekly_totals(spark, source, state, files)
     return weekly_stream.current_weekly_totals(spark, state)
 
 
-def streaming_category_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+def streaming_category_totals(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
     """All-weeks category totals kept by a stream over the fact table."""
-    state = job_dir(spark, "streaming_category_totals")
-    weekly_stream.run_category_totals(spark, base_dir, state, file_filter="item_week_facts.parquet")
+    state = _job_target(spark, "streaming_category_totals", base_dir, target)
+    source, files = _stream_source(spark, base_dir, "item_week_facts")
+    weekly_stream.run_category_totals(spark, source, state, files)
     return weekly_stream.current_category_totals(spark, state)
 
 
-def landed_sales_incremental_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+def landed_sales_incremental_ingest(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
     """Stream the landing table into a sales-line table (and a quarantine table)."""
-    out = job_dir(spark, "landed_sales_ingest")
-    landed_stream.run_landed_ingest(spark, base_dir, out, file_filter="landed_files.parquet")
+    out = _job_target(spark, "landed_sales_ingest", base_dir, target)
+    source, files = _stream_source(spark, base_dir, "landed_files")
+    landed_stream.run_landed_ingest(spark, source, out, files)
     return landed_stream.ingested_lines(spark, out)
 
 

@@ -26,10 +26,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# One CSV record: runs of unquoted text and whole quoted sections (a missing
-# closing quote runs to the end of the file).  Possessive quantifiers keep
-# the Java regex engine iterative on long files.
-RECORD_PATTERN = r'(?:[^"\r\n]++|"[^"]*+(?:""[^"]*+)*+"?)++'
+# One CSV record: fields between commas, up to LF or CRLF.  A quote opens a
+# quoted section only at the start of a field (a missing closing quote runs to
+# the end of the file).  Possessive quantifiers keep the Java regex engine
+# iterative on long files.
+_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"?+)?+[^,\n]*+'
+RECORD_PATTERN = rf"(?=[^\r\n]|\r[^\n]){_FIELD}(?:,{_FIELD})*+"
 # One field of a record: a quoted section or text up to the next comma.
 FIELD_PATTERN = r'(?<=^|,)(?:"[^"]*+(?:""[^"]*+)*+"?|[^,]*+)'
 BYTE_ORDER_MARK = "\ufeff"
@@ -68,6 +70,7 @@ def csv_records(landed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     recs = csv_files(landed).select(
         "path", *keep, F.regexp_extract_all(body, F.lit(RECORD_PATTERN), 0).alias("__recs")
     )
+    recs = recs.withColumn("__recs", F.transform("__recs", lambda r: F.regexp_replace(r, r"\r\z", "")))
     recs = recs.withColumn("__header", split_fields(F.get(F.col("__recs"), 0)))
     return recs.select(
         "path", *keep, F.col("__header").alias("header"),
@@ -128,8 +131,8 @@ def sales_lines(landed: DataFrame) -> DataFrame:
 
 
 def with_line_revenue(lines: DataFrame, name: str = "total") -> DataFrame:
-    """Append price times quantity as a 64-bit integer (NULL when either is missing)."""
-    return lines.withColumn(name, F.col("price") * F.col("quantity"))
+    """Append price times quantity as a 64-bit integer; NULL when either is missing or it does not fit."""
+    return lines.withColumn(name, F.try_multiply("price", "quantity"))
 
 
 def rejected_fields(parsed: DataFrame) -> DataFrame:

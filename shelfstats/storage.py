@@ -2,8 +2,8 @@
 
 Jobs that land tables, keep streaming state or write reports write under the
 cluster's shared checkpoint folder (``spark.checkpoint.dir``), never under a
-machine-local temporary folder.  Only when the session names no such folder
-(a local session, as in tests) does the library create a fresh one.
+machine-local temporary folder.  A local session that names no such folder
+gets a fresh one; a session on a cluster has to name one.
 
 Nothing the library did not create in the same run is ever removed:
 
@@ -17,22 +17,26 @@ Nothing the library did not create in the same run is ever removed:
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import time
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _CONF = "spark.checkpoint.dir"
 _OWNED: set[str] = set()
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder, created locally only if unset."""
+    """The session's shared checkpoint folder; a local session without one gets a new folder."""
     path = spark.conf.get(_CONF, None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
+        master = spark.sparkContext.master
+        if master.startswith("local-cluster") or not master.startswith("local"):
+            raise ValueError(f"Set {_CONF} to a folder that all machines share: executors cannot read each other's local files.")
         path = tempfile.mkdtemp(prefix="shelfstats-")
         try:
             spark.conf.set(_CONF, path)
@@ -56,6 +60,18 @@ def job_dir(spark: SparkSession, job: str, run_id: str | None = None) -> str:
     return path
 
 
+def source_run(base_dir: str) -> str:
+    """A run name for jobs over the tables of ``base_dir``: the same folder gives the same name."""
+    return hashlib.md5(base_dir.rstrip("/").encode(), usedforsecurity=False).hexdigest()
+
+
+def stored(frame: DataFrame, name: str) -> DataFrame:
+    """``frame`` written once and read back, so every use sees the same rows in the same partitions."""
+    path = job_dir(frame.sparkSession, name)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def owns(path: str) -> bool:
     p = path.rstrip("/")
     return any(p == d or p.startswith(d + "/") for d in _OWNED)
@@ -72,6 +88,11 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
 def committed_children(spark: SparkSession, root: str, prefix: str) -> list[str]:
     """Names of sub-folders of ``root`` starting with ``prefix`` that Spark committed."""
     fs, base = _fs(spark, root)
