@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .tables import written
+from .tables import discard, written
 from .words import SPACES
 
 _BLANKS = SPACES.decode()
@@ -107,6 +107,7 @@ def _dropped(held: DataFrame, min_docs: int) -> DataFrame:
     order = ["h1", "h2", F.desc("id"), "row"]
     found = held.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(stream, _HELD + ", open boolean")
     found = written(found, "common-lines")
+    discard(held)
     # At most the first and the last line of each task are open: a table as long as the number of tasks.
     open_ = found.where("open")
     common = open_.groupBy("h1", "h2").agg(F.countDistinct("id").alias("docs"), F.max("id").alias("top")).where(F.col("docs") >= min_docs)

@@ -9,7 +9,8 @@ given share of their union. The join is exact:
 2. A document's prefix holds so many of its first shingles that two linked
    documents must share one. Texts with the same shingles count once.
 3. Documents with a common prefix shingle and similar sizes are compared with
-   the one among them in which that shingle comes first, their pivot. This
+   the one among them in which that shingle comes first, their pivot, unless the
+   shingle's places or counts of the other shingles rule out every link. This
    gives the set of shingles in which a document differs from its pivot.
 4. Documents that share a pivot compare these small differences, which give
    the exact overlap of any two of them. So a thousand edited copies of one text
@@ -29,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .components import connected_components
-from .tables import plain_documents, written
+from .tables import discard, plain_documents, written
 from .words import mix, shingle_sets
 
 _SLOTS = 1 << 18
@@ -66,15 +67,14 @@ def _max_difference(size: float, other: float, percent: int) -> float:
 
 def _prefixes(docs: DataFrame, n: int, percent: int) -> DataFrame:
     frequency = shingle_frequencies(docs, n)
-    schema = "id long, size int, h1 long, h2 long, prefix array<long>, bins array<int>"
+    schema = "id long, size int, key long, prefix array<long>, bins array<int>"
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, h1, h2, kept, bins = [], [], [], [], []
+            sizes, sums, kept, bins = [], [], [], []
             for s in shingle_sets(batch.column(1), n):
                 sizes.append(len(s))
-                h1.append(np.add.reduce(mix(s)))
-                h2.append(np.bitwise_xor.reduce(mix(s + np.uint64(1))) if len(s) else np.uint64(0))
+                sums.append(np.add.reduce(mix(s)))
                 bins.append(np.bincount((s >> np.uint64(60)).astype(np.int64), minlength=_BINS).astype(np.int32))
                 length = len(s) + (-percent * len(s) // 100) + 1 if len(s) else 0
                 # The order's key stands for the shingle: two shingles with one key only add a comparison.
@@ -88,48 +88,51 @@ def _prefixes(docs: DataFrame, n: int, percent: int) -> DataFrame:
                 [
                     batch.column(0),
                     pa.array(sizes, pa.int32()),
-                    pa.array(np.array(h1, np.uint64).astype(np.int64)),
-                    pa.array(np.array(h2, np.uint64).astype(np.int64)),
+                    pa.array(np.array(sums, np.uint64).astype(np.int64)),
                     pa.ListArray.from_arrays(offsets, np.concatenate([*kept, np.zeros(0, np.int64)])),
                     pa.ListArray.from_arrays(ends, np.concatenate([*bins, np.zeros(0, np.int32)])),
                 ],
-                ["id", "size", "h1", "h2", "prefix", "bins"],
+                ["id", "size", "key", "prefix", "bins"],
             )
 
     return docs.mapInArrow(prefixes, schema)
 
 
 def _pairs_with_pivots(texts: DataFrame, percent: int) -> DataFrame:
-    """Distinct pairs (``id``, ``pivot``) of documents that may link, directly or to others of the same pivot."""
-    entries = texts.select("id", "size", F.posexplode("prefix").alias("place", "gram"))
-    shared = entries.groupBy("gram").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a < b").select("gram")
-    # Length filter: linked sizes differ by less than one class, so each document joins its own class and the next.
-    step = math.log(100 / percent)
-    size_class = F.floor(F.log("size") / F.lit(step) + F.lit(1e-9)).cast("int")
-    entries = entries.join(shared, "gram").withColumn("sized", F.explode(F.array(size_class, size_class + 1)))
-    entries = written(entries.dropDuplicates(["gram", "sized", "id"]), "shared-grams")
-    first = F.min(F.struct("place", "id", "size"))
-    groups = entries.groupBy("gram", "sized").agg(first.alias("p"), F.count("*").alias("members")).where("members > 1")
-    pairs = entries.join(groups, ["gram", "sized"]).where(F.col("id") != F.col("p.id"))
+    """Distinct pairs (``key``, ``pivot``) of texts that may link, directly or to others of the same pivot."""
+    entries = texts.select("key", "size", F.posexplode("prefix").alias("place", "gram"))
+    shared = entries.groupBy("gram").agg(F.min("key").alias("a"), F.max("key").alias("b")).where("a < b").select("gram")
+    entries = written(entries.join(shared, "gram"), "shared-grams")
+    # Length filter: linked sizes differ by less than one class, so each text joins its own class and the next.
+    size_class = F.floor(F.log("size") / F.lit(math.log(100 / percent)) + F.lit(1e-9)).cast("int")
+    sized = entries.withColumn("sized", F.explode(F.array(size_class, size_class + 1)))
+    first = F.min(F.struct("place", "key", "size")).alias("p")
+    groups = sized.groupBy("gram", "sized").agg(first, F.count("*").alias("members")).where("members > 1")
+    pairs = sized.join(groups, ["gram", "sized"]).where(F.col("key") != F.col("p.key"))
     # Positional filter: shingles before the first common one lie in one set only.
     most = F.lit((100 - percent) / (100 + percent)) * F.col("size") * F.lit(1 + 100 / percent) + F.lit(1e-6)
     pairs = pairs.where(F.col("place") + F.col("p.place") <= most)
-    pairs = pairs.groupBy("id", F.col("p.id").alias("pivot")).agg(F.max("members").alias("members"))
-    # Suffix filter, where the pair stands alone: counts per range of shingles bound the difference from below.
-    bins = texts.select("id", "bins", "size").dropDuplicates(["id"])
-    pairs = pairs.join(bins, "id").join(bins.select(F.col("id").alias("pivot"), F.col("bins").alias("b"), F.col("size").alias("s")), "pivot")
+    pairs = pairs.groupBy("key", F.col("p.key").alias("pivot")).agg(F.max("members").alias("members"))
+    # Suffix filter, where the pair stands alone: counts per range of shingles, and so sizes, bound the difference from below.
+    bins = texts.select("key", "bins", "size").dropDuplicates(["key"])
+    pairs = pairs.join(bins, "key").join(bins.select(F.col("key").alias("pivot"), F.col("bins").alias("b"), F.col("size").alias("s")), "pivot")
     apart = F.aggregate(F.zip_with("bins", "b", lambda x, y: F.abs(x - y)), F.lit(0), lambda x, y: x + y)
-    return pairs.where((F.col("members") > 2) | (apart * (100 + percent) <= (F.col("size") + F.col("s")) * (100 - percent))).select("id", "pivot")
+    pairs = pairs.where((F.col("members") > 2) | (apart * (100 + percent) <= (F.col("size") + F.col("s")) * (100 - percent)))
+    pairs = written(pairs.select("key", "pivot"), "pairs")
+    discard(entries)
+    return pairs
 
 
-def _whole_sets(docs: DataFrame, pairs: DataFrame, n: int) -> DataFrame:
-    """Shingles (``id``, ``shingles``: sorted 64-bit values) of the documents in ``pairs``.
+def _whole_sets(docs: DataFrame, texts: DataFrame, pairs: DataFrame, n: int) -> DataFrame:
+    """Shingles (``key``, ``shingles``: sorted 64-bit values) of the texts in ``pairs``, and a few others.
 
-    A bitmap of fixed size lets the scan skip most other texts.
+    One document stands for all with the same shingles. A bitmap of fixed size lets the
+    scan skip most other documents.
     """
     slots = 1 << 20
-    wanted = pairs.select(F.explode(F.array("id", "pivot")).alias("id")).distinct()
     slot = F.pmod(F.xxhash64("id"), F.lit(slots)).cast("int")
+    wanted = pairs.select(F.explode(F.array("key", "pivot")).alias("key")).distinct()
+    wanted = texts.groupBy("key").agg(F.min("id").alias("id")).join(wanted, "key")
     marks = np.zeros(slots, bool)
     marks[wanted.select(slot.alias("slot")).distinct().toArrow()["slot"].to_numpy()] = True
     marks = np.packbits(marks)
@@ -138,11 +141,11 @@ def _whole_sets(docs: DataFrame, pairs: DataFrame, n: int) -> DataFrame:
         bits = np.unpackbits(marks).astype(bool)
         for batch in batches:
             batch = batch.filter(pa.array(bits[batch.column(2).to_numpy()]))
-            shingles = [s.tobytes() for s in shingle_sets(batch.column(1), n)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(shingles, pa.binary())], ["id", "shingles"])
+            shingles = list(shingle_sets(batch.column(1), n))
+            keys = np.array([np.add.reduce(mix(s)) for s in shingles], np.uint64).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array([s.tobytes() for s in shingles], pa.binary())], ["key", "shingles"])
 
-    found = docs.withColumn("slot", slot).mapInArrow(sets, "id long, shingles binary")
-    return written(found.join(wanted, "id", "left_semi"), "shingles")
+    return written(docs.withColumn("slot", slot).mapInArrow(sets, "key long, shingles binary"), "shingles")
 
 
 def _differences(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -164,11 +167,11 @@ def _differences(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 linked.append(100 * common >= percent * (len(both) - common))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(sizes, pa.int32()), pa.array(apart, pa.binary()), pa.array(linked, pa.bool_())],
-                ["id", "pivot", "size", "apart", "linked"],
+                ["key", "pivot", "size", "apart", "linked"],
             )
 
-    both = pairs.join(sets, "id").join(sets.select(F.col("id").alias("pivot"), F.col("shingles").alias("of_pivot")), "pivot")
-    found = both.select("id", "pivot", "shingles", "of_pivot").mapInArrow(compare, "id long, pivot long, size int, apart binary, linked boolean")
+    both = pairs.join(sets, "key").join(sets.select(F.col("key").alias("pivot"), F.col("shingles").alias("of_pivot")), "pivot")
+    found = both.select("key", "pivot", "shingles", "of_pivot").mapInArrow(compare, "key long, pivot long, size int, apart binary, linked boolean")
     return written(found, "differences")
 
 
@@ -217,13 +220,13 @@ def _links_around_pivots(found: DataFrame, percent: int) -> DataFrame:
     """
     groups = found.groupBy("pivot").agg(F.count("*").alias("members"), F.count_if(~F.col("linked")).alias("open"))
     groups = groups.where("members > 1 and open > 0").select("pivot", F.ceil(F.col("members") / _CELL).cast("int").alias("blocks"))
-    block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
+    block = F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int")
     cells = found.join(groups, "pivot").withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    cells = cells.select("pivot", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "id", "size", "apart", "linked")
+    cells = cells.select("pivot", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "key", "size", "apart", "linked")
 
     def link(cell: pd.DataFrame) -> pd.DataFrame:
-        ids = cell["id"].to_numpy()
-        return pd.DataFrame(ids[_links_in_cell(cell, percent)].reshape(-1, 2), columns=["a", "b"])
+        keys = cell["key"].to_numpy()
+        return pd.DataFrame(keys[_links_in_cell(cell, percent)].reshape(-1, 2), columns=["a", "b"])
 
     return cells.groupBy("pivot", "i", "j").applyInPandas(link, "a long, b long")
 
@@ -234,23 +237,30 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     Returns one row per row of ``docs``: ``doc_id``, ``n_shingles`` (distinct
     shingles) and ``component_id`` (smallest document reachable by links, the
     document itself included). A text of fewer than ``n`` words is one shingle.
-    Missing, empty and blank texts have none and link with nothing. Rows that share
-    an id count as one document, and so do rows without an id, whose number is
-    missing in the result and which come before all others. Other columns are ignored.
+    Missing, empty and blank texts have none and link with nothing. Repeated rows link
+    like copies. A missing id stays missing and comes before all others, so it also names
+    its group. Other columns are ignored. Texts are told apart by a 64-bit hash of their
+    shingles.
     """
     docs = plain_documents(docs, id_col, text_col).withColumn("id", F.coalesce("id", F.lit(_NO_ID)))
     rows = written(_prefixes(docs, n, percent), "prefixes")
-    same = rows.where("size > 0").groupBy("h1", "h2").agg(F.min("id").alias("first"))
-    texts = rows.join(same, ["h1", "h2"]).where("id = first")
-    pairs = written(_pairs_with_pivots(texts, percent), "pairs")
-    found = _differences(pairs, _whole_sets(docs, pairs, n), percent)
-    links = found.where("linked").select(F.col("id").alias("a"), F.col("pivot").alias("b")).unionByName(_links_around_pivots(found, percent))
-    # An id on rows with different texts ties these texts together.
-    repeated = rows.where("size > 0").join(same, ["h1", "h2"]).groupBy("id").agg(F.min("first").alias("a"), F.max("first").alias("b")).where("a < b")
-    links = links.unionByName(repeated.select("id", "a").toDF("a", "b")).unionByName(repeated.select("id", "b").toDF("a", "b"))
-    groups = connected_components(links).withColumnRenamed("node", "first")
-    result = rows.select("id", "size", "h1", "h2").join(same, ["h1", "h2"], "left").join(groups, "first", "left")
-    smallest = F.coalesce("component", "first", "id")
+    texts = rows.where("size > 0")
+    pairs = _pairs_with_pivots(texts, percent)
+    rows, wide = written(rows.select("id", "size", "key"), "text-keys"), rows
+    discard(wide)
+    texts = rows.where("size > 0")
+    sets = _whole_sets(docs, texts, pairs, n)
+    found = _differences(pairs, sets, percent)
+    discard(sets)
+    links = found.where("linked").select(F.col("key").alias("a"), F.col("pivot").alias("b")).unionByName(_links_around_pivots(found, percent))
+    links = written(links, "links")
+    discard(found)
+    groups = connected_components(links).withColumnRenamed("node", "key")
+    members = texts.groupBy("key").agg(F.min("id").alias("first")).join(groups, "key", "left").withColumn("component", F.coalesce("component", "key"))
+    members = written(members, "members")
+    smallest = members.join(members.groupBy("component").agg(F.min("first").alias("smallest")), "component").select("key", "smallest")
+    result = rows.select("id", "size", F.when(F.col("size") > 0, F.col("key")).alias("key")).join(smallest, "key", "left")
+    smallest = F.coalesce("smallest", "id")
     return result.select(
         F.when(F.col("id") != _NO_ID, F.col("id")).alias("doc_id"),
         F.col("size").cast("long").alias("n_shingles"),
@@ -261,7 +271,7 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 def one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", n: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` in all its columns with only the smallest document of each group of ``similar_groups``.
 
-    Rows that share an id, or have none, are one document and stay or go together.
+    Rows that repeat the id of the smallest document stay with it.
     """
     groups = similar_groups(docs, id_col, text_col, n, percent)
     gone = groups.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_gone")).distinct()
