@@ -126,26 +126,34 @@ def _pairs_with_pivots(texts: DataFrame, percent: int) -> DataFrame:
 def _whole_sets(docs: DataFrame, texts: DataFrame, pairs: DataFrame, n: int) -> DataFrame:
     """Shingles (``key``, ``shingles``: sorted 64-bit values) of the texts in ``pairs``, and a few others.
 
+    ``paired`` and ``is_pivot`` tell on which side of a pair a text may stand.
+
     One document stands for all with the same shingles. A bitmap of fixed size lets the
     scan skip most other documents.
     """
     slots = 1 << 20
     slot = F.pmod(F.xxhash64("id"), F.lit(slots)).cast("int")
-    wanted = pairs.select(F.explode(F.array("key", "pivot")).alias("key")).distinct()
-    wanted = texts.groupBy("key").agg(F.min("id").alias("id")).join(wanted, "key")
-    marks = np.zeros(slots, bool)
-    marks[wanted.select(slot.alias("slot")).distinct().toArrow()["slot"].to_numpy()] = True
-    marks = np.packbits(marks)
+    first = texts.groupBy("key").agg(F.min("id").alias("id"))
+
+    def bitmap(side: str) -> np.ndarray:
+        marks = np.zeros(slots, bool)
+        wanted = first.join(pairs.select(F.col(side).alias("key")).distinct(), "key").select(slot.alias("slot")).distinct()
+        marks[wanted.toArrow()["slot"].to_numpy()] = True
+        return np.packbits(marks)
+
+    paired, pivots = bitmap("key"), bitmap("pivot")
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = np.unpackbits(marks).astype(bool)
+        sides = np.stack([np.unpackbits(paired), np.unpackbits(pivots)]).astype(bool)
         for batch in batches:
-            batch = batch.filter(pa.array(bits[batch.column(2).to_numpy()]))
+            batch = batch.filter(pa.array(sides[:, batch.column(2).to_numpy()].any(axis=0)))
+            is_paired, is_pivot = sides[:, batch.column(2).to_numpy()]
             shingles = list(shingle_sets(batch.column(1), n))
             keys = np.array([np.add.reduce(mix(s)) for s in shingles], np.uint64).astype(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array([s.tobytes() for s in shingles], pa.binary())], ["key", "shingles"])
+            columns = [keys, is_paired, is_pivot, pa.array([s.tobytes() for s in shingles], pa.binary())]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "paired", "is_pivot", "shingles"])
 
-    return written(docs.withColumn("slot", slot).mapInArrow(sets, "key long, shingles binary"), "shingles")
+    return written(docs.withColumn("slot", slot).mapInArrow(sets, "key long, paired boolean, is_pivot boolean, shingles binary"), "shingles")
 
 
 def _differences(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -170,7 +178,8 @@ def _differences(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 ["key", "pivot", "size", "apart", "linked"],
             )
 
-    both = pairs.join(sets, "key").join(sets.select(F.col("key").alias("pivot"), F.col("shingles").alias("of_pivot")), "pivot")
+    # Only the texts that a side can use take part in its shuffle, as far as a small table of them tells.
+    both = pairs.join(sets.where("paired"), "key").join(sets.where("is_pivot").select(F.col("key").alias("pivot"), F.col("shingles").alias("of_pivot")), "pivot")
     found = both.select("key", "pivot", "shingles", "of_pivot").mapInArrow(compare, "key long, pivot long, size int, apart binary, linked boolean")
     return written(found, "differences")
 
