@@ -21,6 +21,7 @@ given share of their union. The join is exact:
 from __future__ import annotations
 
 import math
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -123,8 +124,10 @@ def _pairs_with_pivots(texts: DataFrame, percent: int) -> DataFrame:
     return pairs
 
 
-def _whole_sets(docs: DataFrame, texts: DataFrame, pairs: DataFrame, n: int) -> DataFrame:
-    """Shingles (``key``, ``shingles``: sorted 64-bit values) of the texts in ``pairs``, and a few others.
+def _whole_texts(docs: DataFrame, texts: DataFrame, pairs: DataFrame, n: int) -> DataFrame:
+    """Compressed texts (``key``, ``packed``) of the documents in ``pairs``, and a few others.
+
+    A compressed text takes about a third of the room of its shingles.
 
     ``paired`` and ``is_pivot`` tell on which side of a pair a text may stand.
 
@@ -143,51 +146,70 @@ def _whole_sets(docs: DataFrame, texts: DataFrame, pairs: DataFrame, n: int) ->
 
     paired, pivots = bitmap("key"), bitmap("pivot")
 
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sides = np.stack([np.unpackbits(paired), np.unpackbits(pivots)]).astype(bool)
         for batch in batches:
             batch = batch.filter(pa.array(sides[:, batch.column(2).to_numpy()].any(axis=0)))
             is_paired, is_pivot = sides[:, batch.column(2).to_numpy()]
-            shingles = list(shingle_sets(batch.column(1), n))
-            keys = np.array([np.add.reduce(mix(s)) for s in shingles], np.uint64).astype(np.int64)
-            columns = [keys, is_paired, is_pivot, pa.array([s.tobytes() for s in shingles], pa.binary())]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "paired", "is_pivot", "shingles"])
+            keys = np.array([np.add.reduce(mix(s)) for s in shingle_sets(batch.column(1), n)], np.uint64).astype(np.int64)
+            packed = pa.array([zlib.compress(t.as_py().encode(), 1) for t in batch.column(1)], pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(is_paired), pa.array(is_pivot), packed], ["key", "paired", "is_pivot", "packed"])
+
+    return written(docs.withColumn("slot", slot).mapInArrow(pack, "key long, paired boolean, is_pivot boolean, packed binary"), "texts")
+
+
+def _unpacked_sets(packed: pa.Array, n: int) -> Iterator[np.ndarray]:
+    """Shingles of compressed texts, a few texts at a time."""
+    for first in range(0, len(packed), 64):
+        texts = [zlib.decompress(t.as_buffer()) for t in packed.slice(first, 64)]
+        yield from shingle_sets(pa.array(texts, pa.large_binary()).cast(pa.large_string()), n)
 
-    return written(docs.withColumn("slot", slot).mapInArrow(sets, "key long, paired boolean, is_pivot boolean, shingles binary"), "shingles")
 
+def _differences(pairs: DataFrame, packed: DataFrame, n: int, percent: int) -> DataFrame:
+    """For each pair whether the two link, and how the text differs from its pivot.
 
-def _differences(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """For each pair the shingles in exactly one of the two sets, and whether the two link."""
+    ``added`` holds the text's shingles that the pivot lacks, ``gone`` a bit for each of the pivot's
+    sorted shingles, set where the text lacks it. Both stay empty where a pivot has one text only.
+    """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, apart, linked = [], [], []
-            for x, p in zip(batch.column(2), batch.column(3)):
-                x, p = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, p))
-                both = np.sort(np.concatenate([x, p]), kind="stable")
-                same = both[1:] == both[:-1]
-                alone = np.ones(len(both), bool)
-                alone[1:] &= ~same
-                alone[:-1] &= ~same
-                common = int(same.sum())
+            pivots = batch.column(1).to_numpy()
+            fresh = np.ones(len(pivots), bool)  # rows of one pivot follow each other
+            fresh[1:] = pivots[1:] != pivots[:-1]
+            of_pivots = _unpacked_sets(batch.column(4).filter(pa.array(fresh)), n)
+            sizes, added, gone, linked = [], [], [], []
+            for x, is_fresh, several in zip(_unpacked_sets(batch.column(3), n), fresh.tolist(), batch.column(2).to_pylist()):
+                if is_fresh:
+                    p = next(of_pivots)
+                at = np.minimum(np.searchsorted(p, x), len(p) - 1)
+                shared = p[at] == x
+                common = int(shared.sum())
                 sizes.append(len(x))
-                apart.append(both[alone].tobytes())
-                linked.append(100 * common >= percent * (len(both) - common))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(sizes, pa.int32()), pa.array(apart, pa.binary()), pa.array(linked, pa.bool_())],
-                ["key", "pivot", "size", "apart", "linked"],
-            )
-
+                linked.append(100 * common >= percent * (len(x) + len(p) - common))
+                missing = np.ones(len(p), bool)
+                missing[at[shared]] = False
+                added.append(x[~shared].tobytes() if several else b"")
+                gone.append(np.packbits(missing).tobytes() if several else b"")
+            columns = [pa.array(sizes, pa.int32()), pa.array(added, pa.binary()), pa.array(gone, pa.binary()), pa.array(linked, pa.bool_())]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], *columns], ["key", "pivot", "size", "added", "gone", "linked"])
+
+    several = pairs.groupBy("pivot").agg((F.count("*") > 1).alias("several"))
     # Only the texts that a side can use take part in its shuffle, as far as a small table of them tells.
-    both = pairs.join(sets.where("paired"), "key").join(sets.where("is_pivot").select(F.col("key").alias("pivot"), F.col("shingles").alias("of_pivot")), "pivot")
-    found = both.select("key", "pivot", "shingles", "of_pivot").mapInArrow(compare, "key long, pivot long, size int, apart binary, linked boolean")
-    return written(found, "differences")
+    of_pivot = packed.where("is_pivot").select(F.col("key").alias("pivot"), F.col("packed").alias("of_pivot"))
+    both = pairs.join(several, "pivot").join(packed.where("paired"), "key").join(of_pivot, "pivot")
+    schema = "key long, pivot long, size int, added binary, gone binary, linked boolean"
+    return written(both.select("key", "pivot", "several", "packed", "of_pivot").mapInArrow(compare, schema), "differences")
 
 
 def _links_in_cell(cell: pd.DataFrame, percent: int) -> np.ndarray:
     """Pairs of rows that link, as far as they are needed to connect the rows; rows linked to the pivot count as connected."""
     sizes = cell["size"].to_numpy(np.int64)
-    parts = [np.frombuffer(x, np.uint64) for x in cell["apart"]]
+    # A shingle of the pivot goes by its place, which is small; the others get their highest bit set.
+    parts = [
+        np.concatenate([np.frombuffer(a, np.uint64) | np.uint64(1 << 63), np.flatnonzero(np.unpackbits(np.frombuffer(g, np.uint8))).astype(np.uint64)])
+        for a, g in zip(cell["added"], cell["gone"])
+    ]
     lengths = np.array([len(p) for p in parts])
     owner = np.repeat(np.arange(len(parts)), lengths)
     values, where, counts = np.unique(np.concatenate(parts), return_inverse=True, return_counts=True)
@@ -231,7 +253,7 @@ def _links_around_pivots(found: DataFrame, percent: int) -> DataFrame:
     groups = groups.where("members > 1 and open > 0").select("pivot", F.ceil(F.col("members") / _CELL).cast("int").alias("blocks"))
     block = F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int")
     cells = found.join(groups, "pivot").withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    cells = cells.select("pivot", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "key", "size", "apart", "linked")
+    cells = cells.select("pivot", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "key", "size", "added", "gone", "linked")
 
     def link(cell: pd.DataFrame) -> pd.DataFrame:
         keys = cell["key"].to_numpy()
@@ -258,9 +280,9 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     rows, wide = written(rows.select("id", "size", "key"), "text-keys"), rows
     discard(wide)
     texts = rows.where("size > 0")
-    sets = _whole_sets(docs, texts, pairs, n)
-    found = _differences(pairs, sets, percent)
-    discard(sets)
+    packed = _whole_texts(docs, texts, pairs, n)
+    found = _differences(pairs, packed, n, percent)
+    discard(packed)
     links = found.where("linked").select(F.col("key").alias("a"), F.col("pivot").alias("b")).unionByName(_links_around_pivots(found, percent))
     links = written(links, "links")
     discard(found)
