@@ -35,7 +35,7 @@ from .tables import discard, plain_documents, written
 from .words import mix, shingle_sets
 
 _SLOTS = 1 << 18
-_BINS = 16
+_BINS = 64
 _CELL = 512
 _NO_ID = -(1 << 63)
 
@@ -76,7 +76,7 @@ def _prefixes(docs: DataFrame, n: int, percent: int) -> DataFrame:
             for s in shingle_sets(batch.column(1), n):
                 sizes.append(len(s))
                 sums.append(np.add.reduce(mix(s)))
-                bins.append(np.bincount((s >> np.uint64(60)).astype(np.int64), minlength=_BINS).astype(np.int32))
+                bins.append(np.bincount((s % np.uint64(_BINS)).astype(np.int64), minlength=_BINS).astype(np.int32))
                 length = len(s) + (-percent * len(s) // 100) + 1 if len(s) else 0
                 # The order's key stands for the shingle: two shingles with one key only add a comparison.
                 keys = (frequency[_slot(s)].astype(np.uint64) << np.uint64(39)) | (s >> np.uint64(25))
