@@ -54,9 +54,11 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     def joined(spans: Column) -> Column:
         return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))
 
-    counts = [F.size(F.filter("spans", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}") for kind in KINDS[:3]]
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
     base = joined(F.filter("spans", lambda s: s["kind"] != KINDS[3]))
-    return found.select("document.doc_id", *counts, F.sha2(base, 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))
+    return found.select("document.doc_id", *map(count, KINDS[:3]), F.sha2(base, 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))
 
 
 def common_line_removal(spark: SparkSession, folder: str) -> DataFrame:

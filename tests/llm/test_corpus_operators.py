@@ -1,6 +1,7 @@
 """Each corpus operator against a plain version of itself, on small texts made up for the test."""
 
 import collections
+import hashlib
 import math
 import random
 import re
@@ -18,6 +19,7 @@ from shelfstats.llm.main_text import extract_main_text, main_text
 from shelfstats.llm.ngram_join import one_per_group, similar_groups
 from shelfstats.llm.packing import pack_documents, plan_sequences
 from shelfstats.llm.quality import fit_quality, judge_quality
+from shelfstats.llm.queries import secret_spans
 from shelfstats.llm.secret_scan import learn_formats, scan_secrets
 from shelfstats.llm.subwords import Vocabulary, chunks
 from shelfstats.llm.token_counts import count_tokens
@@ -291,3 +293,13 @@ def test_lattice_scores(spark, docs, texts, monkeypatch):
         scores.append([rows[i].score for i in range(len(texts))])
     assert scores[0] == pytest.approx(scores[1])
     assert lattice_scores(_empty(spark), vocabulary).count() == 0
+
+
+def test_secret_report_counts_each_pattern(spark, tmp_path):
+    # Credentials made up for the test.
+    text = "password = hunter22 and AKIA" + "Q7" * 10 + " and " + "0a1b" * 8
+    spark.createDataFrame([(1, text), (2, None)], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    one, two = secret_spans(spark, str(tmp_path)).orderBy("doc_id").collect()
+    spans = "assign:0:19,access:24:48,hex:53:85"
+    assert tuple(one) == (1, 1, 1, 1, hashlib.sha256(spans.encode()).hexdigest(), spans)
+    assert tuple(two) == (2, 0, 0, 0, hashlib.sha256(b"").hexdigest(), "")
