@@ -8,6 +8,14 @@ from __future__ import annotations
 
 import math
 
+#: Share of every step that is spread evenly over all symbols, so that an unseen one costs the same after few examples as after many.
+_SPREAD = 0.01
+_SYMBOLS = 16
+
+
+def _step_bits(count: int, arrived: int) -> float:
+    return math.log2((1 - _SPREAD) * count / arrived + _SPREAD / _SYMBOLS if arrived else 1 / _SYMBOLS)
+
 
 def _kind(char: str) -> str:
     """Characters of one kind count as one symbol: digits, a-f, g-z, A-F, G-Z; others stand for themselves."""
@@ -99,6 +107,6 @@ class Automaton:
         at, total = 0, 0.0
         for char in map(_kind, text):
             step = self.next[at].get(char)
-            total += math.log2(((step[1] if step else 0) + 0.1) / (self.arrived[at] + 1))
+            total += _step_bits(step[1] if step else 0, self.arrived[at])
             at = step[0] if step else 0
-        return (total + math.log2((self.ended[at] + 0.1) / (self.arrived[at] + 1))) / (len(text) + 1)
+        return (total + _step_bits(self.ended[at], self.arrived[at])) / (len(text) + 1)

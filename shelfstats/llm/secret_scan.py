@@ -47,21 +47,52 @@ def pattern_spans(text: str) -> tuple[list[tuple[int, int, int, str]], list[tupl
 
 @dataclass
 class SecretFormats:
-    """Automata of credentials by kind and of ordinary words, and the least advantage that counts."""
+    """Automata of credentials by kind and of ordinary words, and the least advantage that counts for each kind."""
 
     credentials: dict[str, Automaton]
     words: Automaton
-    least: float
+    least: dict[str, float]
+
+    @classmethod
+    def learn(cls, credentials: dict[str, list[str]], words: list[str]) -> SecretFormats:
+        """Automata of all examples; what counts is told by one half of them under automata of the other half.
+
+        A kind's least advantage lies halfway between what 98 % of its own credentials reach and what 99 % of
+        the ordinary words stay below. It is never under the latter, nor under half a bit per character.
+        """
+        kinds = sorted(credentials)
+        half = cls({kind: Automaton(credentials[kind][::2]) for kind in kinds}, Automaton(words[::2]), {})
+        own = {kind: sorted(half.advantages(v)[kind] for v in credentials[kind][1::2] or credentials[kind]) for kind in kinds}
+        others = [half.advantages(w) for w in words[1::2]]
+        least = {}
+        for kind in kinds:
+            usual = sorted(a[kind] for a in others) or [0.5]
+            low, high = own[kind][len(own[kind]) // 50], usual[len(usual) * 99 // 100]
+            least[kind] = max(0.5, high, (low + high) / 2)
+        return cls({kind: Automaton(credentials[kind]) for kind in kinds}, Automaton(words), least)
+
+    def advantages(self, text: str) -> dict[str, float]:
+        """By kind, how much better the text fits credentials than ordinary words, in bits per character.
+
+        Both may be written in capitals: such a text counts as it fits best, in capitals or in small letters.
+        """
+        forms = [text, text.lower()] if text.isupper() else [text]
+        usual = max(map(self.words.score, forms))
+        return {kind: max(map(a.score, forms)) - usual for kind, a in self.credentials.items()}
 
     def advantage(self, text: str) -> float:
-        return max((a.score(text) for a in self.credentials.values()), default=-1e9) - self.words.score(text)
+        return max(self.advantages(text).values(), default=-1e9)
+
+    def fit(self, text: str) -> float | None:
+        """The highest advantage that counts, if any."""
+        return max((a for kind, a in self.advantages(text).items() if a >= self.least[kind]), default=None)
 
 
 def learn_formats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", max_docs: int = 20_000, max_examples: int = 1000) -> SecretFormats:
     """Learn from the values found in about ``max_docs`` documents, chosen by the hash of their id.
 
-    Each kind gives at most ``max_examples`` distinct values. The least advantage is one
-    that no ordinary long word among the examples exceeds, and half a bit per character at least.
+    Each kind gives at most ``max_examples`` distinct values. Ordinary are long words without digits or
+    without letters: others may be the very credentials that no pattern covers.
     """
     share = min(1.0, max_docs / max(1, docs.count()))
     chosen = F.pmod(F.xxhash64(F.col(f"`{id_col}`")), F.lit(1 << 30)) < int(share * (1 << 30)) + 1
@@ -73,7 +104,7 @@ def learn_formats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
             for text in batch.column(0):
                 found, others = pattern_spans(text.as_py() or "")
                 rows.update((KINDS[kind], value) for _, kind, _, value in found)
-                rows.update(("word", word) for _, word in others)
+                rows.update(("word", word) for _, word in others if not _MIXED.match(word))
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.string()) for c in (list(zip(*rows)) or [(), ()])], ["kind", "value"])
 
     rows = texts.mapInArrow(examples, "kind string, value string").distinct().withColumn("hash", F.xxhash64("value")).toArrow()
@@ -83,9 +114,7 @@ def learn_formats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         if len(values) < max_examples:
             values.append(value)
     words = found.pop("word", [])
-    formats = SecretFormats({kind: Automaton(values) for kind, values in sorted(found.items())}, Automaton(words), 0.5)
-    formats.least = max([0.5, *(formats.advantage(w) for w in words if _MIXED.match(w))])
-    return formats
+    return SecretFormats.learn(found, words)
 
 
 def scan_secrets(docs: DataFrame, formats: SecretFormats, text_col: str = "text") -> DataFrame:
@@ -101,7 +130,7 @@ def scan_secrets(docs: DataFrame, formats: SecretFormats, text_col: str = "text"
     kind_type = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("score", pa.float64())]))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[str, float] = {}
+        known: dict[str, float | None] = {}
         for batch in batches:
             spans = []
             for text in batch.column(0).flatten()[place]:
@@ -113,8 +142,8 @@ def scan_secrets(docs: DataFrame, formats: SecretFormats, text_col: str = "text"
                     if word not in known:
                         if len(known) > 100_000:
                             known.clear()
-                        known[word] = formats.advantage(word)
-                    if known[word] > formats.least:
+                        known[word] = formats.fit(word)
+                    if known[word] is not None:
                         rows.append((start, len(KINDS) - 1, start + len(word), known[word]))
                 spans.append([{"kind": KINDS[kind], "start": start, "end": end, "score": score} for start, kind, end, score in sorted(rows)])
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(spans, kind_type)], ["document", "spans"])

@@ -229,9 +229,24 @@ def test_secrets_by_pattern_and_format(spark):
     assert all(found[i] == [("assign", 19, 68), ("hex", 28, 68)] for i in range(60))
     assert found[100] == [] and found[101] == []
     assert found[102] == [("access", 0, 20), ("assign", 21, 36)]
+    assert found[103] == [("format", 2, 26)]
     assert scan_secrets(docs.limit(0), learn_formats(docs.limit(0))).count() == 0
 
 
+def test_secrets_without_a_keyword_are_found_by_format(spark):
+    rng = random.Random(4)
+    # Credentials made up for the test.
+    known, bare = (["".join(rng.choices("0123456789abcdef", k=20)) for _ in range(n)] for n in (150, 40))
+    long_words = ["".join(rng.choice("bcdfghklmnprstvwz") + rng.choice("aeiou") for _ in range(10)) for _ in range(150)]
+    rows = [(i, f"api_key={k} {w}") for i, (k, w) in enumerate(zip(known, long_words))]
+    rows += [(1000 + i, f"Seen {k} here") for i, k in enumerate(bare)]
+    rows += [(2000, "mail3.example.com"), (2001, "covid-19-pandemic-response"), (2002, "THE-SECOND-PART-OF-2024")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.document.doc_id: [(s.kind, s.start, s.end) for s in r.spans] for r in scan_secrets(docs, learn_formats(docs)).collect()}
+    assert all(found[1000 + i] == [("format", 5, 25)] for i in range(40))
+    assert found[2000] == found[2001] == found[2002] == []
+
+
 def test_main_text_leaves_out_everything_else(spark):
     page = """<html><body class="has-sidebar"><header><h1>Site</h1></header><div class="menu"><a href=1>x</a></div><div class="story">
     <h2>Title &amp; more</h2><p>First   paragraph with plenty of plain words, <a href=2>one link</a> in it.<p>Second paragraph,<br>with <b>many plain words
