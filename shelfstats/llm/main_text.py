@@ -3,8 +3,9 @@
 Article text has many characters per tag and few of them in links. Each element gets
 such a density, and the element whose children's densities have the largest sum holds
 the article. The lowest density on the way from it to the body is the least that other
-parts need to belong to it as well. Elements that name themselves as menus, adverts
-and the like never take part.
+parts need to belong to it as well. Where the page marks its article, or else its main
+part, around that element, the rest of it counts too, except lists of links: titles and short
+paragraphs are not dense. Elements that name themselves as menus, adverts and the like never take part.
 """
 
 from __future__ import annotations
@@ -143,12 +144,19 @@ def main_text(html: str) -> str:
         i = parent[i]
         path.add(i)
         least = min(least, density[i])
+    marked = min((i for i in path if page.tag[i] == "article"), default=0) or min((i for i in path if page.tag[i] == "main"), default=0)
     chosen, i = [], 0
     while i < size:  # whole elements, from the outside in
-        if i == best or i and i not in path and density[i] >= least and total[i] > 0:
+        if marked and marked <= i < end[marked]:
+            belongs = 2 * link_chars[i] <= chars[i]
+        else:  # beside a marked article, a single paragraph is not enough
+            belongs = density[i] >= least and (total[i] > 0 or not marked)
+        if i == best or i and i not in path and belongs:
             chosen.append((i, end[i]))
             i = end[i]
         else:
+            if marked and i in path and i >= marked:  # text between the parts
+                chosen.append((i, i + 1))
             i += 1
     blocks: dict[int, list[str]] = {}
     inside: set[int] = set()

@@ -258,6 +258,21 @@ def test_main_text_leaves_out_everything_else(spark):
     assert main_text("<div>" * 3000 + "deep") == "deep" and main_text("plain") == "plain"
 
 
+def test_main_text_keeps_what_stands_around_its_densest_part():
+    part = "A sentence with plain words that goes on for a while. " * 6
+    body = f'<div class="body"><p>{part}</p><p>{part}</p><p>{part}</p></div>'
+    links = '<ul><li><a href="1">More of this</a></li><li><a href="2">More of that</a></li></ul>'
+    whole = ["Title", "A short lead.", *[part.strip()] * 3, "The end."]
+    for tag in ("article", "main"):
+        page = f"<body><p>Our shop is open.</p><{tag}><h1>Title</h1><p>A short lead.</p>{body}<p>The end.</p>{links}</{tag}></body>"
+        assert main_text(page).split("\n") == whole
+    items = [f"Item {k} of a long list, which has many more entries than the text has paragraphs." for k in range(50)]
+    paragraphs = [f"{k} {part}{part}".strip() for k in range(5)]
+    inner = "".join(f"<p>{p}</p>" for p in paragraphs) + "<ul>" + "".join(f"<li>{x}</li>" for x in items) + "</ul>"
+    for tag in ("article", "main", "div"):
+        assert main_text(f"<body><{tag}>{inner}</{tag}></body>").split("\n") == paragraphs + items
+
+
 def test_token_counts_equal_the_library(spark, docs, texts, tmp_path):
     import sentencepiece
     from sentencepiece import sentencepiece_model_pb2
