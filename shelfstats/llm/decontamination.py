@@ -4,8 +4,8 @@ The items form a BM25 index whose scores are shares of an item's score against i
 Every passage of every document queries it. Items lie in blocks, and the index knows
 each word's best score in each block. Most passages cannot reach the threshold in any block
 even with all these best scores, which numpy tells for thousands of passages at
-once; the rest are searched with block-max WAND. What it finds counts once the
-wording of both question and answer is there.
+once; the rest are searched with block-max WAND. What it finds counts once words and
+wording of both question and answer stand within twice the item's own length.
 """
 
 from __future__ import annotations
@@ -48,6 +48,16 @@ def split_item(text: str) -> tuple[str, str]:
     return (" ".join(parts[:at]), " ".join(parts[at:])) if at > 0 else (text, text)
 
 
+def _window_sums(values: np.ndarray, wanted: np.ndarray, weights: np.ndarray, step: int) -> np.ndarray:
+    """Weights of the distinct ``wanted`` values in each window of two steps, each starting in the middle of the last."""
+    count = -(-len(values) // step)
+    k = np.minimum(np.searchsorted(wanted, values), len(wanted) - 1)
+    places = np.flatnonzero(wanted[k] == values)
+    windows = places // step
+    pairs = np.unique(np.concatenate([windows, np.maximum(windows - 1, 0)]) * len(wanted) + np.tile(k[places], 2))
+    return np.bincount(pairs // len(wanted), weights[pairs % len(wanted)], count)
+
+
 @dataclass
 class ItemIndex:
     """BM25 postings of benchmark items, with each word's highest score per block of ``block`` items."""
@@ -57,7 +67,9 @@ class ItemIndex:
     best: np.ndarray  # words x blocks; a last row of zeros stands for unknown words
     block: int
     postings: list[tuple[list[int], list[float]]]
+    terms: list[tuple[np.ndarray, np.ndarray]]  # each item's words and their scores
     wording: list[tuple[tuple[int, np.ndarray], tuple[int, np.ndarray]]]
+    lengths: list[int]
     longest: int
 
     @classmethod
@@ -68,10 +80,12 @@ class ItemIndex:
         words, holders = np.unique(np.concatenate([t for t, _ in terms] or [np.zeros(0, np.uint64)]), return_counts=True)
         idf = np.log(1 + (len(kept) - holders + 0.5) / (holders + 0.5))
         lists: list[list[tuple[int, float]]] = [[] for _ in words]
+        own = []
         for k, (t, n) in enumerate(terms):
             at = np.searchsorted(words, t)
             scores = idf[at] * n * (k1 + 1) / (n + k1 * (1 - b + b * lengths[k] / lengths.mean()))
-            for j, score in zip(at.tolist(), (scores / scores.sum()).tolist()):
+            own.append((at, scores / scores.sum()))
+            for j, score in zip(at.tolist(), own[k][1].tolist()):
                 lists[j].append((k, score))
         block = max(_BLOCK, -(-len(kept) // _MOST_BLOCKS))
         best = np.zeros((len(words) + 1, -(-len(kept) // block) or 1), np.float32)
@@ -80,7 +94,7 @@ class ItemIndex:
                 best[j, k // block] = max(best[j, k // block], score)
         postings = [([k for k, _ in found], [score for _, score in found]) for found in lists]
         wording = [tuple(_grams(_hashes(part)) for part in split_item(text)) for _, text, _ in kept]
-        return cls([i for i, _, _ in kept], words, best, block, postings, wording, int(lengths.max(initial=0)))
+        return cls([i for i, _, _ in kept], words, best, block, postings, own, wording, [len(w) for _, _, w in kept], int(lengths.max(initial=0)))
 
     def search(self, terms: np.ndarray, least: float) -> list[tuple[int, float]]:
         """Items that score ``least`` or more for a passage with these words, by block-max WAND."""
@@ -115,6 +129,22 @@ class ItemIndex:
                 lists = [c for c in lists if c[3] < len(c[0]) and c[0][c[3]] < end]
         return found
 
+    def fit(self, item: int, terms: np.ndarray, grams: dict[int, np.ndarray], least_score: float, least_overlap: float) -> tuple[float, float, float] | None:
+        """Score, and question and answer overlap, in the best window of twice the item's length, if one reaches both limits."""
+        step = self.lengths[item]
+        count = -(-len(terms) // step)
+        enough = np.ones(count, bool)
+        shares = []
+        for n, wanted in self.wording[item]:
+            found = _window_sums(grams[n], wanted, np.full(len(wanted), 1 / len(wanted)), step)
+            shares.append(np.pad(found, (0, count - len(found))))
+            enough &= shares[-1] >= least_overlap - 1e-9
+            if not enough.any():
+                return None
+        scores = _window_sums(terms, *self.terms[item], step)
+        enough &= scores >= least_score - 1e-9
+        return max(((float(scores[w]), float(shares[0][w]), float(shares[1][w])) for w in np.flatnonzero(enough)), default=None)
+
     def matches(self, column: pa.Array, least_score: float, least_overlap: float) -> Iterator[tuple[int, int, float, float, float]]:
         """Row, item, score, and question and answer overlap of each item found in each text, at its best passage."""
         for first_row, _, data, offsets in text_slices(column):
@@ -135,16 +165,14 @@ class ItemIndex:
                 hi = min(lo + 2 * self.longest, int(bounds[texts[k] + 1]))
                 terms = np.unique(at[lo:hi])
                 terms = terms[terms < len(self.words)]
-                windows: dict[int, np.ndarray] = {}
-                for item, score in self.search(terms, least_score):
-                    shares = []
-                    for n, grams in self.wording[item]:
-                        if n not in windows:
-                            windows[n] = window_hashes(words[lo:hi], n)
-                        shares.append(float(np.isin(grams, windows[n]).mean()) if len(grams) else 1.0)
-                    if min(shares) >= least_overlap:
+                grams: dict[int, np.ndarray] = {}
+                for item, _ in self.search(terms, least_score):
+                    for n, _ in self.wording[item]:
+                        if n not in grams:
+                            grams[n] = window_hashes(words[lo:hi], n)
+                    if found := self.fit(item, at[lo:hi], grams, least_score, least_overlap):
                         key = (first_row + int(texts[k]), item)
-                        best[key] = max(best.get(key, (0.0, 0.0, 0.0)), (score, *shares))
+                        best[key] = max(best.get(key, found), found)
             for (row, item), found in sorted(best.items()):
                 yield row, item, *found
 
@@ -167,7 +195,7 @@ def benchmark_matches(
 
     Returns ``doc_id``, ``item_id``, ``score`` (share of the item's own BM25 score),
     ``question_overlap`` and ``answer_overlap`` (shares of their 3-word sequences), of
-    the passage that fits best. Upper and lower case and white space make no difference.
+    the passage of twice the item's length that fits best. Upper and lower case and white space make no difference.
     Missing and empty texts match nothing. Repeated rows each get their matches, and missing
     ids stay missing. A benchmark of more than about 16 million characters is searched
     in several indexes, one after the other.

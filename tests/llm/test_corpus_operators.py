@@ -189,6 +189,24 @@ def test_benchmark_items_are_found(spark, docs, texts):
     assert without_benchmark(docs, benchmark.limit(0)).count() == docs.count()
 
 
+def test_short_items_are_sought_in_short_passages_beside_long_ones(spark):
+    rng = random.Random(6)
+    filler = [f"word{k}" for k in range(3000)]
+    question = "what is one of the most common things in the world that is good for all of us to have"
+    tokens = question.split()
+    clean = []
+    for k in range(len(tokens) - 2):  # every phrase of the question, far from the next one
+        clean += tokens[k : k + 3] + rng.choices(filler, k=60)
+    long_item = " ".join(rng.choices(filler, k=3000))
+    benchmark = spark.createDataFrame([(1, question), (2, long_item)], "item_id long, text string")
+    rows = [(1, " ".join(clean)), (2, " ".join([*clean, question, *clean])), (3, " ".join([*clean, long_item]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {(r.doc_id, r.item_id): r for r in benchmark_matches(docs, benchmark).collect()}
+    assert set(found) == {(2, 1), (3, 2)}
+    assert all(tuple(r)[2:] == pytest.approx((1, 1, 1)) for r in found.values())
+    assert [r.doc_id for r in without_benchmark(docs, benchmark).collect()] == [1]
+
+
 def test_quality_statistics_and_learning(spark, docs, texts):
     labels = [(i, 0 if i % 2 else 1) for i in range(2000, 2300)]
     rng = random.Random(1)
