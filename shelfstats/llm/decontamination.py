@@ -58,6 +58,42 @@ def _window_sums(values: np.ndarray, wanted: np.ndarray, weights: np.ndarray, st
     return np.bincount(pairs // len(wanted), weights[pairs % len(wanted)], count)
 
 
+@dataclass
+class WordStatistics:
+    """Over all items: their number and mean length in words, and in how many of them each word stands."""
+
+    items: int
+    mean_length: float
+    words: np.ndarray  # sorted
+    holders: np.ndarray
+
+    @classmethod
+    def of(cls, items: DataFrame) -> WordStatistics:
+        """Counted by Spark over the column ``text``."""
+
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                found = [_hashes(text.as_py()) for text in batch.column(0)]
+                words = np.concatenate([np.unique(w) for w in found] or [np.zeros(0, np.uint64)])
+                words, holders = np.unique(words, return_counts=True)
+                # A row without a word has the number of items and of all their words.
+                columns = (
+                    [*words.view(np.int64).tolist(), None],
+                    [*holders.tolist(), sum(len(w) > 0 for w in found)],
+                    [*[0] * len(words), sum(map(len, found))],
+                )
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["word", "holders", "length"])
+
+        rows = items.select("text").mapInArrow(count, "word long, holders long, length long")
+        rows = rows.groupBy("word").agg(F.sum("holders").alias("holders"), F.sum("length").alias("length")).toArrow()
+        known = rows.filter(rows["word"].is_valid())
+        total = rows.filter(rows["word"].is_null()).to_pylist()
+        words, holders = known["word"].to_numpy().view(np.uint64), known["holders"].to_numpy()
+        order = np.argsort(words)
+        n, length = (total[0]["holders"], total[0]["length"]) if total else (0, 0)
+        return cls(n, length / max(1, n), words[order], holders[order])
+
+
 @dataclass
 class ItemIndex:
     """BM25 postings of benchmark items, with each word's highest score per block of ``block`` items."""
@@ -73,17 +109,18 @@ class ItemIndex:
     longest: int
 
     @classmethod
-    def build(cls, items: list[tuple[int | None, str]], k1: float = 1.2, b: float = 0.75) -> ItemIndex:
+    def build(cls, items: list[tuple[int | None, str]], overall: WordStatistics, k1: float = 1.2, b: float = 0.75) -> ItemIndex:
         kept = [(i, text, w) for i, text in items if len(w := _hashes(text))]
         lengths = np.array([len(w) for _, _, w in kept], float)
         terms = [np.unique(w, return_counts=True) for _, _, w in kept]
-        words, holders = np.unique(np.concatenate([t for t, _ in terms] or [np.zeros(0, np.uint64)]), return_counts=True)
-        idf = np.log(1 + (len(kept) - holders + 0.5) / (holders + 0.5))
+        words = np.unique(np.concatenate([t for t, _ in terms] or [np.zeros(0, np.uint64)]))
+        holders = overall.holders[np.searchsorted(overall.words, words)]
+        idf = np.log(1 + (overall.items - holders + 0.5) / (holders + 0.5))
         lists: list[list[tuple[int, float]]] = [[] for _ in words]
         own = []
         for k, (t, n) in enumerate(terms):
             at = np.searchsorted(words, t)
-            scores = idf[at] * n * (k1 + 1) / (n + k1 * (1 - b + b * lengths[k] / lengths.mean()))
+            scores = idf[at] * n * (k1 + 1) / (n + k1 * (1 - b + b * lengths[k] / overall.mean_length))
             own.append((at, scores / scores.sum()))
             for j, score in zip(at.tolist(), own[k][1].tolist()):
                 lists[j].append((k, score))
@@ -178,13 +215,14 @@ class ItemIndex:
 
 
 def _indexes(benchmark: DataFrame, id_col: str, text_col: str) -> Iterator[ItemIndex]:
-    """Indexes of bounded size that together hold all items."""
+    """Indexes of bounded size that together hold all items, with scores as in a single one."""
     items = benchmark.select(F.col(f"`{id_col}`").cast("long").alias("id"), F.col(f"`{text_col}`").alias("text")).where("text is not null")
     chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
     shards = -(-chars // _SHARD_CHARS)
+    overall = WordStatistics.of(items) if shards else None
     for k in range(shards):
         rows = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(shards)) == k).orderBy("id", "text").toArrow()
-        yield ItemIndex.build(list(zip(rows["id"].to_pylist(), rows["text"].to_pylist())))
+        yield ItemIndex.build(list(zip(rows["id"].to_pylist(), rows["text"].to_pylist())), overall)
 
 
 def benchmark_matches(

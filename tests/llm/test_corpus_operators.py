@@ -207,6 +207,21 @@ def test_short_items_are_sought_in_short_passages_beside_long_ones(spark):
     assert [r.doc_id for r in without_benchmark(docs, benchmark).collect()] == [1]
 
 
+def test_benchmark_scores_do_not_depend_on_the_number_of_indexes(spark, monkeypatch):
+    from shelfstats.llm import decontamination
+
+    rng = random.Random(8)
+    items = [(k, " ".join(f"w{int(rng.paretovariate(0.5)) % 500}" for _ in range(rng.randint(10, 40)))) for k in range(40)]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    docs = spark.createDataFrame([(k, " ".join(t.split()[: 6 + k % 20])) for k, t in items], "doc_id long, text string")
+    found = []
+    for size in (1 << 24, 1500):
+        monkeypatch.setattr(decontamination, "_SHARD_CHARS", size)
+        rows = benchmark_matches(docs, benchmark, least_score=0.3, least_overlap=0.2).collect()
+        found.append({(r.doc_id, r.item_id): r.score for r in rows})
+    assert len(found[0]) > 10 and found[0] == pytest.approx(found[1])
+
+
 def test_quality_statistics_and_learning(spark, docs, texts):
     labels = [(i, 0 if i % 2 else 1) for i in range(2000, 2300)]
     rng = random.Random(1)
