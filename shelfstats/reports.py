@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfstats.operators import aggregates as agg
-from shelfstats.operators import cleaning, periods, profiling
+from shelfstats.operators import cleaning, ordering, periods, profiling
 from shelfstats.plans import quality, sales, snapshots, weekly
 from shelfstats.plans import workbook_jobs
 from shelfstats.schema import CATEGORY, NUMERIC_MEASURES, SKU, WEEK_END, WEEK_START
@@ -487,13 +487,14 @@ def csv_sink(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_csv(spark, out, lines.schema)
 
 
-def product_sales_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+def product_sales_summary(spark: SparkSession, base_dir: str, single_file: bool = False) -> DataFrame:
     """Revenue and units sold per product, highest revenue first, exported as CSV.
 
-    The summary is written as a single CSV file with a header (it has one
-    row per product, so it is small) and returned as read back from that file.
+    The summary is written as CSV part files with a header, or on request as a
+    single file by a single task, and returned as read back from there. Files
+    are read in any order, so the rows are sorted again.
     """
     summary = sales.product_sales_summary(_lines(spark, base_dir))
     out = job_dir(spark, "product_sales_summary")
-    write_csv(summary, out, single_file=True)
-    return read_csv(spark, out, summary.schema)
+    write_csv(summary, out, single_file=single_file)
+    return ordering.sort_desc(read_csv(spark, out, summary.schema), "Revenue", ["product"])

@@ -153,6 +153,23 @@ def test_product_summary_matches_example(spark):
     assert got == [("Table", 300, 2), ("Chair", 200, 4), ("Lamp", 150, 5)]
 
 
+def test_product_summary_is_written_in_parts_unless_asked(spark, scratch_dir):
+    from shelfstats.reports import product_sales_summary
+
+    # A sales file made up for the test.
+    body = "product,price,quantity\n" + "\n".join(f"P{k:03},{k},1" for k in range(200))
+    df = spark.createDataFrame([("landing/store=000001/sales/a.csv", body, dt.datetime(2024, 1, 1))], "path string, body string, modified_at timestamp_ntz")
+    df.write.parquet(os.path.join(scratch_dir, "landed_files.parquet"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        parts, single = product_sales_summary(spark, scratch_dir), product_sales_summary(spark, scratch_dir, single_file=True)
+        assert len(parts.inputFiles()) > 1 and len(single.inputFiles()) == 1
+        expected = [(f"P{k:03}", k, 1) for k in reversed(range(200))]
+        assert [tuple(r) for r in parts.collect()] == [tuple(r) for r in single.collect()] == expected
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
 def test_real_landed_files_match_brute_force(spark, data_root):
     from shelfstats.sources.tables import landed_files
 
