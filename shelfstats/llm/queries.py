@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..storage import job_dir
+from .byte_bpe import decode_ids, encode_texts
 from .decontamination import benchmark_matches
+from .filter_audit import TEXT_FILTERS, filter_interactions, text_failures
 from .lattice_model import lattice_scores
 from .line_dedup import line_dedup
 from .main_text import extract_main_text
@@ -88,3 +90,25 @@ def subword_counts(spark: SparkSession, folder: str) -> DataFrame:
 def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     """Probability of every document under word counts and under the subword model."""
     return lattice_scores(_table(spark, folder, "documents"), Vocabulary.load(tokenizer_path("piece_bpe_32k.model")))
+
+
+def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of tokens of every document, with digests of its ids and of the bytes that they stand for."""
+    ranks = tokenizer_path("byte_bpe_multi_50k.tiktoken")
+    rows = decode_ids(encode_texts(_table(spark, folder, "documents").select("doc_id", "text"), ranks), ranks)
+    return rows.select(
+        "document.doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def filter_interaction_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """What each text filter removes from each source, at every place in every order, and how much good text goes with it."""
+    failures = text_failures(_table(spark, folder, "documents"))
+    labels = _table(spark, folder, "labels").groupBy("doc_id").agg(
+        F.max((F.col("quality") == 1).cast("int")).alias("good"), F.max((F.col("toxic") == 1).cast("int")).alias("toxic")
+    )
+    rows = failures.select("document.doc_id", "document.source", *TEXT_FILTERS).join(labels, "doc_id", "left")
+    return filter_interactions(rows, list(TEXT_FILTERS), "source", ["good", "toxic"])
