@@ -64,6 +64,39 @@ def number_rows(
     return numbered.withColumn(name, F.col(_OFFSET) + F.col(_POS) + F.lit(1)).drop(_PART, _POS, _OFFSET)
 
 
+def running_totals(
+    df: DataFrame,
+    order: Sequence[Column],
+    values: dict[str, str],
+    row_no: str = "row_no",
+    total_suffix: str = "_total",
+) -> DataFrame:
+    """Add row numbers and running sums over the whole table in ``order``, without a task that sees all rows.
+
+    ``values`` maps columns to the names of their running sums, which include the row itself; the sum
+    over all rows is added under the same name with ``total_suffix``. Rows are ranged and written as in
+    ``number_rows``; each range is summed by itself and starts from the sums of all ranges before it.
+    ``order`` should tell rows apart. Decimal values give the same sums however rows are ranged.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = stored(df.repartitionByRange(n, *order).withColumn(_PART, F.spark_partition_id()), "running_totals")
+    parts = ranged.groupBy(_PART).agg(F.count(F.lit(1)).alias(_OFFSET), *[F.sum(c).alias(f"__{name}") for c, name in values.items()])
+    # One row per range: bounded by the partition count, so safe to sum in one task and to broadcast.
+    before, every = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1), Window.partitionBy()
+    sums = [_OFFSET, *(f"__{name}" for name in values.values())]
+    starts = parts.select(
+        _PART,
+        *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(c) for c in sums],
+        *[F.coalesce(F.sum(f"__{name}").over(every), F.lit(0)).alias(name + total_suffix) for name in values.values()],
+    )
+    within = Window.partitionBy(_PART).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    rows = ranged.withColumn(_POS, F.row_number().over(Window.partitionBy(_PART).orderBy(*order)))
+    rows = rows.withColumns({name: F.coalesce(F.sum(c).over(within), F.lit(0)) for c, name in values.items()})
+    rows = rows.join(F.broadcast(starts), _PART)
+    rows = rows.withColumns({row_no: F.col(_OFFSET) + F.col(_POS)} | {name: F.col(name) + F.col(f"__{name}") for name in values.values()})
+    return rows.drop(_PART, _POS, _OFFSET, *[f"__{name}" for name in values.values()])
+
+
 def sort_desc(df: DataFrame, measure: str | Column, ties: Sequence[str | Column] = ()) -> DataFrame:
     """Sort by ``measure`` descending with missing values last, ties by ``ties`` ascending."""
     m = F.col(measure) if isinstance(measure, str) else measure

@@ -8,7 +8,7 @@ which is a narrow, per-row operation.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfstats.functions.thresholds import RULE_SETS, label_text, named_band, seller_tier
@@ -84,3 +84,19 @@ def store_tier_counts(snapshots: DataFrame) -> DataFrame:
         .groupBy("store_id", "tier")
         .agg(F.count(F.lit(1)).alias("n_entries"), F.coalesce(F.sum("Sales"), F.lit(0).cast("long")).alias("total_sales"))
     )
+
+
+def tier_changes(snapshots: DataFrame) -> DataFrame:
+    """Entries whose seller tier differs from that of the same product in the store's snapshot before.
+
+    A store's snapshots follow each other by time, then id; those without the product are passed over. Names count as
+    written, case and edge spaces included. The first entry of a product in a store is no change.
+    """
+    entries = snapshot_entries(snapshots, keep=("store_id", "snapshot_id", "taken_at")).withColumn("tier", seller_tier("Sales"))
+    history = Window.partitionBy("store_id", "Product").orderBy("taken_at", "snapshot_id")
+    before = F.lag(F.struct("tier", "Sales")).over(history)
+    return entries.withColumn("before", before).where(F.col("tier") != F.col("before.tier")).select(
+        "store_id", "Product", "snapshot_id", "taken_at",
+        F.col("before.tier").alias("previous_tier"), "tier",
+        F.col("before.Sales").alias("previous_sales"), "Sales",
+    )

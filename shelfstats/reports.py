@@ -10,12 +10,14 @@ folder and return what they wrote, read back.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfstats.operators import aggregates as agg
 from shelfstats.operators import cleaning, ordering, periods, profiling
-from shelfstats.plans import quality, sales, snapshots, weekly
+from shelfstats.plans import channels, forecast, items, quality, sales, snapshots, weekly
 from shelfstats.plans import workbook_jobs
 from shelfstats.schema import CATEGORY, NUMERIC_MEASURES, SKU, WEEK_END, WEEK_START
 from shelfstats.sources import landed as landed_src
@@ -28,7 +30,7 @@ from shelfstats.sources.sinks import (
     write_parquet,
     write_text_lines,
 )
-from shelfstats.sources.workbooks import decode_workbooks
+from shelfstats.sources.workbooks import decode_workbooks, latest_versions
 from shelfstats.storage import is_folder, job_dir, source_run
 from shelfstats.streaming import landed_stream, weekly_stream
 
@@ -327,6 +329,43 @@ def text_scan(spark: SparkSession, base_dir: str) -> DataFrame:
     return landed_src.whole_text(tables.landed_files(spark, base_dir))
 
 
+def item_abc_classes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every SKU's rank by net sales and its class A, B or C, to tell which stock deserves attention."""
+    return items.abc_classes(_clean(spark, base_dir))
+
+
+def sku_sales_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Weeks in which an SKU is missing between weeks that hold it: suspected stock-outs."""
+    return items.sales_gaps(_clean(spark, base_dir))
+
+
+def item_movers(
+    spark: SparkSession,
+    base_dir: str,
+    now: items.Weeks = (dt.date(2025, 11, 29), dt.date(2025, 12, 27)),
+    before: items.Weeks = (dt.date(2025, 10, 25), dt.date(2025, 11, 22)),
+    k: int = 10,
+) -> DataFrame:
+    """The items whose net sales rose and fell most from one reporting period to another."""
+    return items.movers(_clean(spark, base_dir), now, before, k)
+
+
+def category_sales_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each category's net sales forecast for the next eight weeks, and for the last eight beside what was sold."""
+    return forecast.category_sales_forecast(_clean(spark, base_dir))
+
+
+def product_sales_by_channel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store revenue and online net sales per product, whatever the case and edge spaces of its name."""
+    return channels.product_sales_by_channel(_lines(spark, base_dir), _clean(spark, base_dir))
+
+
+def workbook_vs_extract_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Net sales per week and category in the delivered workbooks beside the extract's, to find restated weeks."""
+    delivered = decode_workbooks(latest_versions(tables.read_table(spark, base_dir, "extract_workbooks")), keep=("path",))
+    return channels.restated_weeks(cleaning.clean_weekly_facts(delivered), _clean(spark, base_dir))
+
+
 # Snapshots ------------------------------------------------------------------------
 
 
@@ -365,6 +404,11 @@ def store_tier_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return snapshots.store_tier_counts(tables.sales_snapshots(spark, base_dir))
 
 
+def seller_tier_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every move of a product to another seller tier, from one snapshot of a store to the next that holds it."""
+    return snapshots.tier_changes(tables.sales_snapshots(spark, base_dir))
+
+
 def quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Data-quality counts of the raw weekly facts (not stored)."""
     return quality.quality_counts(tables.weekly_facts(spark, base_dir))

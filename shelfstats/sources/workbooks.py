@@ -249,8 +249,12 @@ def _ship_to_workers() -> None:
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def decode_workbooks(files: DataFrame, content_col: str = "content", keep: tuple[str, ...] = ("path", "modified_at")) -> DataFrame:
-    """Rows of the first sheet of every workbook row, plus the ``keep`` columns."""
+def decode_workbooks(files: DataFrame, content_col: str = "content", keep: tuple[str, ...] = ("path", "modified_at"), spread: bool = True) -> DataFrame:
+    """Rows of the first sheet of every workbook row, plus the ``keep`` columns.
+
+    ``spread`` deals the workbooks over all cores first; without it, each is decoded in the task that reads
+    it, which suits files read by path and tables of many row groups.
+    """
     _ship_to_workers()
     keep_schema = T.StructType([files.schema[k] for k in keep])
     out_schema = _output_schema(keep_schema)
@@ -286,13 +290,15 @@ def decode_workbooks(files: DataFrame, content_col: str = "content", keep: tuple
                 if cols[fact_names[0]]:
                     yield flush(cols)
 
+    selected = files.select(content_col, *keep)
+    if not spread:
+        return selected.mapInArrow(decode, out_schema)
     # Decoding is CPU-bound and a workbook is never split, so spread the files
     # over all cores first.  Hashing the path keeps retries deterministic without
     # sorting file contents, and an explicit partition count is not coalesced by AQE.
     n = files.sparkSession.sparkContext.defaultParallelism
-    selected = files.select(content_col, *keep)
-    spread = selected.repartition(n, "path") if "path" in keep else selected.repartition(n)
-    return spread.mapInArrow(decode, out_schema)
+    dealt = selected.repartition(n, "path") if "path" in keep else selected.repartition(n)
+    return dealt.mapInArrow(decode, out_schema)
 
 
 def latest_versions(files: DataFrame, key: str = "path", version: str = "modified_at") -> DataFrame:

@@ -93,15 +93,21 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()
 
 
-def committed_children(spark: SparkSession, root: str, prefix: str) -> list[str]:
-    """Names of sub-folders of ``root`` starting with ``prefix`` that Spark committed."""
+def full_path(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system, as Spark's file sources spell it."""
+    fs, p = _fs(spark, path)
+    return fs.makeQualified(p).toString()
+
+
+def committed_children(spark: SparkSession, root: str, prefix: str, marker: str = "_SUCCESS") -> list[str]:
+    """Names of sub-folders of ``root`` starting with ``prefix`` that hold ``marker``, by default Spark's own on commit."""
     fs, base = _fs(spark, root)
     if not fs.exists(base):
         return []
     names = []
     for status in fs.listStatus(base):
         name = status.getPath().getName()
-        if name.startswith(prefix) and fs.exists(status.getPath().suffix("/_SUCCESS")):
+        if name.startswith(prefix) and fs.exists(status.getPath().suffix(f"/{marker}")):
             names.append(name)
     return sorted(names)
 
@@ -111,6 +117,6 @@ def new_version(root: str) -> str:
     return f"{root.rstrip('/')}/v={time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
 
 
-def latest_version(spark: SparkSession, root: str) -> str | None:
-    names = committed_children(spark, root, "v=")
+def latest_version(spark: SparkSession, root: str, marker: str = "_SUCCESS") -> str | None:
+    names = committed_children(spark, root, "v=", marker)
     return f"{root.rstrip('/')}/{names[-1]}" if names else None
