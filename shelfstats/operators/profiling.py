@@ -5,7 +5,9 @@ Each profile is a single aggregate over the table (or over a narrow
 Exact quartiles avoid ``percentile``, whose buffer holds every distinct
 value of a column in one task: values are counted per distinct value,
 range-sorted across the cluster, given rank ranges by running counts, and
-only the few ranks the interpolation needs are picked out.
+only the few ranks the interpolation needs are picked out.  In summaries, a
+sketch first tells which values lie near a quartile, and only these are
+ranked; all others are merely counted.
 """
 
 from __future__ import annotations
@@ -20,6 +22,8 @@ from shelfstats.functions.measures import nan_to_null, qcol
 from shelfstats.storage import stored
 
 QUARTILES = (0.25, 0.5, 0.75)
+_BRACKET = 0.001  # distance in rank, as a share, between a quantile and either end of its bracket
+_SMALL = 10_000  # up to so many values, brackets would not surely hold the ranks next to a quantile
 
 
 def table_shape(df: DataFrame) -> DataFrame:
@@ -59,6 +63,28 @@ def unpivot_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.select(F.inline(F.array(*entries))).where(F.col("value").isNotNull())
 
 
+def near_quantiles(probs: Sequence[float] = QUARTILES) -> Column:
+    """Aggregate: values a little below and a little above each quantile of ``value``, in order.
+
+    The sketch errs by a ten-thousandth of all ranks at most, a tenth of the distance kept from the quantile.
+    """
+    around = [F.lit(min(max(p + side * _BRACKET, 0.0), 1.0)) for p in sorted(probs) for side in (-1, 1)]
+    return F.percentile_approx("value", F.array(*around), round(10 / _BRACKET))
+
+
+def _values_near(long: DataFrame, counts: DataFrame, bounds: int) -> DataFrame:
+    """Counts of the values inside the brackets of ``near``, and of all values between two brackets together.
+
+    The latter stand under the least of them, so the order stays. Columns with few values keep them all.
+    """
+    # One row per column: bounded by the table's width.
+    rows = long.join(F.broadcast(counts.select("column", "count", "near")), "column")
+    below = sum(((F.col("near")[k] < F.col("value")).cast("int") for k in range(bounds)), F.lit(0))  # odd inside a bracket
+    inside = (F.col("count") < _SMALL) | (below % 2 == 1) | F.array_contains("near", F.col("value"))
+    rows = rows.select("column", "value", F.when(inside, F.col("value")).alias("own"), F.when(~inside, below).alias("between"))
+    return rows.groupBy("column", "own", "between").agg(F.min("value").alias("value"), F.count(F.lit(1)).alias("__cnt")).drop("own", "between")
+
+
 def exact_quantiles(long: DataFrame, counts: DataFrame, probs: Sequence[float] = QUARTILES,
                     names: Sequence[str] = ("q25", "q50", "q75")) -> DataFrame:
     """Exact quantiles by linear interpolation, one row per ``column`` of a long table.
@@ -67,9 +93,12 @@ def exact_quantiles(long: DataFrame, counts: DataFrame, probs: Sequence[float] =
     x[floor h] + (h - floor h) * (x[ceil h] - x[floor h]).  ``counts`` holds
     one row per column with its ``count``.
 
+    With ``near`` in ``counts`` (see ``near_quantiles``), only values close to a
+    quantile are told apart; those between two such brackets count as one.
+
     Values are first counted per ``(column, value)`` -- a partial aggregate,
     so a value repeated billions of times becomes one row and no task sees a
-    hot key.  The distinct values are range-partitioned, each value's rank
+    hot key.  What is left is range-partitioned, each value's rank
     range comes from a running count inside its partition plus the counts of
     earlier partitions, and only the values covering the two ranks each
     quantile needs are picked out (an equi-join on the column against a set
@@ -77,7 +106,7 @@ def exact_quantiles(long: DataFrame, counts: DataFrame, probs: Sequence[float] =
     """
     spark = long.sparkSession
     n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    distinct = long.groupBy("column", "value").agg(F.count(F.lit(1)).alias("__cnt"))
+    distinct = _values_near(long, counts, 2 * len(probs)) if "near" in counts.columns else long.groupBy("column", "value").agg(F.count(F.lit(1)).alias("__cnt"))
     ranged = distinct.repartitionByRange(n_parts, "column", "value").withColumn("__part", F.spark_partition_id())
     ranged = stored(ranged, "ranged_values")  # a second run might split the ranges elsewhere
     running = Window.partitionBy("__part", "column").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
@@ -141,8 +170,10 @@ def numeric_summary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         F.stddev_samp("value").alias("std"),
         F.min("value").alias("min"),
         F.max("value").alias("max"),
+        near_quantiles().alias("near"),
     )
-    quart = exact_quantiles(long, stats.select("column", "count"))
+    stats = stored(stats, "column_statistics")  # read several times below
+    quart = exact_quantiles(long, stats)
     named = _named_columns(df, columns).join(stats, "column", "left").fillna(0, ["count"])
     return named.join(quart, "column", "left").select(
         "column", "count", "mean", "std", "min", "q25", "q50", "q75", "max"

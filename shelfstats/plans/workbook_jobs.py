@@ -26,7 +26,6 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from shelfstats.operators.cleaning import clean_weekly_facts
 from shelfstats.operators.periods import reporting_weeks
@@ -34,7 +33,7 @@ from shelfstats.plans import weekly
 from shelfstats.schema import CATEGORY, WEEK_END, WEEKLY_FACTS_SCHEMA
 from shelfstats.sources.sinks import read_latest, read_parquet, write_parquet, write_version
 from shelfstats.sources.workbooks import decode_workbooks, latest_versions
-from shelfstats.storage import new_version
+from shelfstats.storage import is_folder, new_version
 
 _LOAD = "load_id"
 _FACT_NAMES = [f.name for f in WEEKLY_FACTS_SCHEMA.fields]
@@ -63,11 +62,13 @@ def read_landed_workbook_facts(spark: SparkSession, target: str) -> DataFrame:
     return read_latest(spark, target, _LANDED_SCHEMA).select(*_FACT_NAMES, "path")
 
 
+def _read_part(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A table of the store; a store that never loaded anything has none yet."""
+    return read_parquet(spark, path, schema) if is_folder(spark, path) else spark.createDataFrame([], schema)
+
+
 def _read_index(spark: SparkSession, store: str) -> DataFrame:
-    try:
-        return read_parquet(spark, f"{store}/versions", _INDEX_SCHEMA).select("path", "modified_at", _LOAD)
-    except AnalysisException:
-        return spark.createDataFrame([], _INDEX_SCHEMA)
+    return _read_part(spark, f"{store}/versions", _INDEX_SCHEMA).select("path", "modified_at", _LOAD)
 
 
 def apply_workbook_deliveries(spark: SparkSession, deliveries: DataFrame, store: str) -> None:
@@ -109,10 +110,7 @@ def current_workbook_facts(spark: SparkSession, store: str) -> DataFrame:
             T.StructField(_LOAD, T.StringType()),
         ]
     )
-    try:
-        facts = read_parquet(spark, f"{store}/facts", schema)
-    except AnalysisException:
-        facts = spark.createDataFrame([], schema)
+    facts = _read_part(spark, f"{store}/facts", schema)
     return facts.join(current, ["path", _LOAD], "left_semi").select(*_FACT_NAMES, "path", "modified_at")
 
 

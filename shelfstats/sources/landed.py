@@ -38,8 +38,7 @@ BYTE_ORDER_MARK = "\ufeff"
 
 # Text that stands for a missing number in the landed files.
 MISSING_TOKENS = ("NA", "N/A", "n/a", "null", "NULL", "NaN", "nan", "-nan", "-NaN", "#N/A", "#NA", "None", "<NA>")
-INTEGER_PATTERN = r"^-?[0-9]+$"
-
+INTEGER_PATTERN = r"^-?[0-9]+\z"
 
 
 def _unquote(field: Column) -> Column:

@@ -5,7 +5,7 @@ modified_at)`` is decoded inside ``mapInArrow``: the task that holds a
 workbook unzips it with the standard library, streams the first sheet's XML
 with ``iterparse`` (memory bounded by one row, not the sheet) and emits
 Arrow batches in the weekly fact schema.  Workbooks are spread over all cores (by path) before
-decoding; a workbook cannot be split, so parallelism is one task per file at
+decoding if few files hold them; a workbook cannot be split, so parallelism is one task per file at
 most.  Keep ``spark.sql.execution.arrow.maxRecordsPerBatch`` /
 ``maxBytesPerBatch`` small on clusters where workbooks are large, since a
 whole input batch of workbooks is held by one Python worker.
@@ -28,6 +28,7 @@ from decimal import Decimal, InvalidOperation
 from xml.etree import ElementTree as ET
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfstats.schema import SOURCE_LABELS, WEEKLY_FACTS_SCHEMA
@@ -35,6 +36,7 @@ from shelfstats.schema import SOURCE_LABELS, WEEKLY_FACTS_SCHEMA
 _MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 _REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
 _PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}"
+_SENT_PATHS = 200_000  # about 20 MB of paths and times
 _EPOCH = _dt.date(1899, 12, 30)
 # Built-in number formats that display dates or times.
 _DATE_FORMAT_IDS = frozenset([*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)])
@@ -202,7 +204,11 @@ def iter_sheet_records(content: bytes) -> Iterator[dict]:
     types = {f.name: f.dataType for f in WEEKLY_FACTS_SCHEMA.fields}
     header: dict[int, str] | None = None
     with zf.open(sheet) as fh:
-        for _, row in ET.iterparse(fh, events=("end",)):
+        rows = None
+        for event, row in ET.iterparse(fh, events=("start", "end")):
+            if event == "start":
+                rows = row if row.tag == f"{_MAIN}sheetData" else rows
+                continue
             if row.tag != f"{_MAIN}row":
                 continue
             cells = {}
@@ -221,7 +227,7 @@ def iter_sheet_records(content: bytes) -> Iterator[dict]:
                 else:
                     val = v.text if v is not None else None
                 cells[idx] = (kind, val, kind == "n", style in date_styles)
-            row.clear()
+            rows.clear()  # takes finished rows off the sheet as well
             if header is None:
                 header = {}
                 for idx, (_, val, _, _) in cells.items():
@@ -249,11 +255,11 @@ def _ship_to_workers() -> None:
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def decode_workbooks(files: DataFrame, content_col: str = "content", keep: tuple[str, ...] = ("path", "modified_at"), spread: bool = True) -> DataFrame:
+def decode_workbooks(files: DataFrame, content_col: str = "content", keep: tuple[str, ...] = ("path", "modified_at"), spread: bool | None = None) -> DataFrame:
     """Rows of the first sheet of every workbook row, plus the ``keep`` columns.
 
-    ``spread`` deals the workbooks over all cores first; without it, each is decoded in the task that reads
-    it, which suits files read by path and tables of many row groups.
+    Each workbook is decoded in the task that reads it, so contents are not shuffled. ``spread`` deals them over all
+    cores first; by default that happens only when they come from fewer files than there are cores.
     """
     _ship_to_workers()
     keep_schema = T.StructType([files.schema[k] for k in keep])
@@ -291,12 +297,14 @@ def decode_workbooks(files: DataFrame, content_col: str = "content", keep: tuple
                     yield flush(cols)
 
     selected = files.select(content_col, *keep)
+    n = files.sparkSession.sparkContext.defaultParallelism
+    if spread is None:
+        spread = len(files.inputFiles()) < n
     if not spread:
         return selected.mapInArrow(decode, out_schema)
     # Decoding is CPU-bound and a workbook is never split, so spread the files
     # over all cores first.  Hashing the path keeps retries deterministic without
     # sorting file contents, and an explicit partition count is not coalesced by AQE.
-    n = files.sparkSession.sparkContext.defaultParallelism
     dealt = selected.repartition(n, "path") if "path" in keep else selected.repartition(n)
     return dealt.mapInArrow(decode, out_schema)
 
@@ -306,8 +314,9 @@ def latest_versions(files: DataFrame, key: str = "path", version: str = "modifie
 
     The newest version per path is found on the small ``(path, version)``
     columns and applied as a semi join, so old versions are never decoded.
+    Up to ``_SENT_PATHS`` paths, the list goes to all machines and contents stay where they are.
     """
-    from pyspark.sql import functions as F
-
     newest = files.groupBy(key).agg(F.max(version).alias(version))
+    if newest.limit(_SENT_PATHS + 1).count() <= _SENT_PATHS:
+        newest = F.broadcast(newest)
     return files.join(newest, [key, version], "left_semi")

@@ -112,6 +112,22 @@ def committed_children(spark: SparkSession, root: str, prefix: str, marker: str
     return sorted(names)
 
 
+def batch_folders(spark: SparkSession, root: str) -> list[str]:
+    """One committed folder per micro-batch below ``root``, oldest batch first."""
+    first: dict[str, str] = {}
+    for name in committed_children(spark, root, "b="):
+        first.setdefault(name.split("-", 1)[0], f"{root}/{name}")
+    return list(first.values())
+
+
+def new_batch(spark: SparkSession, root: str, batch_id: int) -> str | None:
+    """Folder for a new attempt at a micro-batch, or None when one is committed; looks at no other batch."""
+    fs, attempts = _fs(spark, f"{root}/b={batch_id:012d}-*/_SUCCESS")
+    if fs.globStatus(attempts):
+        return None
+    return f"{root}/b={batch_id:012d}-{uuid.uuid4().hex[:12]}"
+
+
 def new_version(root: str) -> str:
     """Path of a fresh version folder under ``root``; later versions sort later."""
     return f"{root.rstrip('/')}/v={time.time_ns():020d}-{uuid.uuid4().hex[:12]}"

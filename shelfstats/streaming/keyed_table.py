@@ -1,75 +1,48 @@
 """A keyed result table maintained from streaming micro-batches.
 
-Each micro-batch's updated rows replace the rows with the same keys.  Every
-batch writes a complete new version ``v=<batch id>-<attempt>`` beside the
-old ones, so readers always see a whole version, and the updated rows alone
-go to a change feed ``changes/b=<batch id>-<attempt>`` for consumers that
-want only what a batch changed.  A version counts once
-Spark has committed it (its ``_SUCCESS`` marker exists); a batch replayed
-after a failure is skipped if one of its attempts was committed, and
-otherwise written as a new attempt, so nothing is applied twice and no
-file is ever overwritten.
+Each micro-batch appends only the rows it updated, in a folder ``b=<batch id>-<attempt>``, and readers take
+the newest row of every key. So a batch costs what it changes, however large the table is and however many
+batches came before. A folder counts once Spark has committed it (its ``_SUCCESS`` marker exists); a batch
+replayed after a failure is skipped if one of its attempts was committed, and otherwise written as a new
+attempt, so nothing is applied twice and no file is ever overwritten.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfstats.storage import committed_children
-
-
-def _batch_of(name: str) -> int:
-    return int(name[2:].split("-", 1)[0])
+from shelfstats.storage import batch_folders, new_batch
 
 
 class KeyedTable:
-    """Latest value per key, versioned by micro-batch id."""
+    """Latest value per key, appended to by micro-batch id."""
 
     def __init__(self, path: str, keys: Sequence[str]):
         self.path = path.rstrip("/")
         self.keys = list(keys)
 
-    def _committed(self, spark: SparkSession) -> dict[int, str]:
-        out: dict[int, str] = {}
-        for name in committed_children(spark, self.path, "v="):
-            out.setdefault(_batch_of(name), f"{self.path}/{name}")
-        return out
-
-    def latest(self, spark: SparkSession) -> DataFrame | None:
-        versions = self._committed(spark)
-        if not versions:
-            return None
-        return spark.read.parquet(versions[max(versions)])
-
     def changes(self, spark: SparkSession) -> DataFrame | None:
         """Rows updated by each committed batch, with its ``batch_id``."""
-        feed: dict[int, str] = {}
-        for name in committed_children(spark, f"{self.path}/changes", "b="):
-            feed.setdefault(_batch_of(name), f"{self.path}/changes/{name}")
-        if not feed:
+        folders = batch_folders(spark, self.path)
+        if not folders:
+            return None
+        rows = spark.read.option("basePath", self.path).parquet(*folders)
+        return rows.withColumn("batch_id", F.split("b", "-")[0].cast("long")).drop("b")
+
+    def latest(self, spark: SparkSession) -> DataFrame | None:
+        """The newest row of every key."""
+        changes = self.changes(spark)
+        if changes is None:
             return None
-        parts = [spark.read.parquet(path).withColumn("batch_id", F.lit(b)) for b, path in sorted(feed.items())]
-        out = parts[0]
-        for part in parts[1:]:
-            out = out.unionByName(part)
-        return out
+        values = [c for c in changes.columns if c not in (*self.keys, "batch_id")]
+        newest = changes.groupBy(*self.keys).agg(F.max_by(F.struct(*values), "batch_id").alias("newest"))
+        return newest.select(*self.keys, "newest.*")
 
     def upsert(self, updates: DataFrame, batch_id: int) -> None:
-        """``foreachBatch`` callback: replace the rows of updated keys."""
-        spark = updates.sparkSession
-        versions = self._committed(spark)
-        if batch_id in versions:
-            return  # replayed batch already committed
-        attempt = f"{batch_id:012d}-{uuid.uuid4().hex[:12]}"
-        updates.write.mode("errorifexists").parquet(f"{self.path}/changes/b={attempt}")
-        earlier = [b for b in versions if b < batch_id]
-        if earlier:
-            prev = spark.read.parquet(versions[max(earlier)])
-            merged = prev.join(updates.select(*self.keys), self.keys, "left_anti").unionByName(updates)
-        else:
-            merged = updates
-        merged.write.mode("errorifexists").parquet(f"{self.path}/v={attempt}")
+        """``foreachBatch`` callback: the rows replace those with the same keys."""
+        folder = new_batch(updates.sparkSession, self.path, batch_id)
+        if folder:
+            updates.write.mode("errorifexists").parquet(folder)

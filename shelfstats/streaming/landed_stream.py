@@ -4,23 +4,20 @@ The landing table ``(path, body, modified_at)`` is read as a stream: each
 trigger picks up the landing table's new Parquet files, oldest first (the
 file source orders new files by modification time), and the checkpoint
 records which were taken, so a restarted job neither loses nor repeats a
-file.  ``modified_at`` is kept on every line for consumers that order by it.
-Valid lines go to ``lines/``, and invalid lines, with path, line number,
-failing field and raw value, to ``quarantine/``.  Each trigger writes one
-folder ``b=<batch id>-<attempt>`` in each; readers take one committed
+file.  Within a trigger, files are taken by ``modified_at``, which every line keeps.
+They are parsed once: a trigger writes one folder
+``lines/b=<batch id>-<attempt>`` with valid and invalid lines apart.  Readers take one committed
 attempt per batch, and a replayed trigger whose attempt was committed is
 skipped, so no line is counted twice and no file is overwritten.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from shelfstats.sources.landed import parse_sales_lines, rejected_fields
-from shelfstats.storage import committed_children
+from shelfstats.storage import batch_folders, new_batch
 
 LANDED_SCHEMA = T.StructType(
     [
@@ -29,30 +26,18 @@ LANDED_SCHEMA = T.StructType(
         T.StructField("modified_at", T.TimestampNTZType()),
     ]
 )
-LINE_SCHEMA = "path string, line_no bigint, product string, price bigint, quantity bigint"
-
-
-def _batch_folders(spark: SparkSession, root: str) -> dict[int, str]:
-    out: dict[int, str] = {}
-    for name in committed_children(spark, root, "b="):
-        out.setdefault(int(name[2:].split("-", 1)[0]), f"{root}/{name}")
-    return out
+PARSED_SCHEMA = (
+    "path string, modified_at timestamp_ntz, line_no bigint, product string, price bigint, quantity bigint, raw_price string, "
+    "raw_quantity string, field_count_ok boolean, price_ok boolean, quantity_ok boolean, b string, valid boolean"
+)
 
 
 def ingest_batch(files: DataFrame, batch_id: int, out_dir: str) -> None:
-    """``foreachBatch`` callback: parse one trigger's files, write lines and rejects."""
-    spark = files.sparkSession
-    done_lines = _batch_folders(spark, f"{out_dir}/lines")
-    done_rejects = _batch_folders(spark, f"{out_dir}/quarantine")
-    if batch_id in done_lines and batch_id in done_rejects:
-        return  # replayed trigger already committed
-    attempt = f"b={batch_id:012d}-{uuid.uuid4().hex[:12]}"
-    parsed = parse_sales_lines(files, keep=("modified_at",))
-    if batch_id not in done_rejects:
-        rejected_fields(parsed).write.mode("errorifexists").parquet(f"{out_dir}/quarantine/{attempt}")
-    if batch_id not in done_lines:
-        valid = parsed.where("valid").select("path", "line_no", "product", "price", "quantity", "modified_at")
-        valid.write.mode("errorifexists").parquet(f"{out_dir}/lines/{attempt}")
+    """``foreachBatch`` callback: parse one trigger's files, earliest first, and write their lines."""
+    folder = new_batch(files.sparkSession, f"{out_dir}/lines", batch_id)
+    if folder:
+        ordered = files.repartitionByRange("modified_at", "path").sortWithinPartitions("modified_at", "path")
+        parse_sales_lines(ordered, keep=("modified_at",)).write.mode("errorifexists").partitionBy("valid").parquet(folder)
 
 
 def run_landed_ingest(spark: SparkSession, source: str, out_dir: str, file_filter: str | None = None,
@@ -74,21 +59,18 @@ def run_landed_ingest(spark: SparkSession, source: str, out_dir: str, file_filte
     return writer.start()
 
 
-def _read_batches(spark: SparkSession, root: str, columns: list[str], empty_schema: str) -> DataFrame:
-    folders = _batch_folders(spark, root)
+def _parsed_lines(spark: SparkSession, out_dir: str) -> DataFrame:
+    folders = batch_folders(spark, f"{out_dir}/lines")
     if not folders:
-        return spark.createDataFrame([], empty_schema)
-    return spark.read.parquet(*[folders[b] for b in sorted(folders)]).select(*columns)
+        return spark.createDataFrame([], PARSED_SCHEMA)
+    return spark.read.schema(PARSED_SCHEMA).option("basePath", f"{out_dir}/lines").parquet(*folders)
 
 
 def ingested_lines(spark: SparkSession, out_dir: str) -> DataFrame:
     """All valid lines ingested so far: path, line_no, product, price, quantity."""
-    return _read_batches(spark, f"{out_dir}/lines", ["path", "line_no", "product", "price", "quantity"], LINE_SCHEMA)
+    return _parsed_lines(spark, out_dir).where("valid").select("path", "line_no", "product", "price", "quantity")
 
 
 def quarantined_lines(spark: SparkSession, out_dir: str) -> DataFrame:
     """Every failing field of every invalid line ingested so far."""
-    return _read_batches(
-        spark, f"{out_dir}/quarantine", ["path", "line_no", "field", "value"],
-        "path string, line_no bigint, field string, value string",
-    )
+    return rejected_fields(_parsed_lines(spark, out_dir))

@@ -250,3 +250,10 @@ def test_duplicate_files_pick_the_earliest_original(spark):
     assert len(got) == len(header_rows) - 1 + 1
     assert all(got[p] == first for p, b, _ in header_rows if p != first)
     assert got["landing/store=000900/sales/s_copy.csv"] == "landing/store=000900/sales/s.csv"
+
+
+def test_numbers_end_where_the_field_does(spark):
+    # Made-up lines: a line break inside a quoted number is no digit.
+    body = 'product,price,quantity\nA,"12\n",1\nB,12,1\n'
+    files = spark.createDataFrame([("s/a.csv", body)], "path string, body string")
+    assert [r["valid"] for r in landed.parse_sales_lines(files).orderBy("line_no").collect()] == [False, True]

@@ -4,11 +4,12 @@ import os
 import random
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from shelfstats import reports
 from shelfstats.operators.ordering import number_rows
-from shelfstats.operators.profiling import exact_quantiles, unpivot_values
+from shelfstats.operators.profiling import exact_quantiles, numeric_summary, unpivot_values
 
 from .compare import diff
 
@@ -35,6 +36,21 @@ def test_exact_quantiles_linear_interpolation(spark):
     assert (row["q25"], row["q50"], row["q75"]) == (1.75, 3.0, 5.5)
 
 
+def test_summary_quartiles_equal_percentile_on_many_values(spark):
+    rows = spark.range(60_000).select(
+        F.exp(F.randn(3) * 5).alias("wide"),
+        (F.col("id") % 7).cast("double").alias("few"),
+        F.when(F.col("id") < 59_000, F.lit(1.5)).otherwise(-F.col("id").cast("double")).alias("mostly_one"),
+        F.when(F.col("id") % 7 == 0, F.rand(4)).alias("some"),
+        F.lit(None).cast("double").alias("none"),
+    ).cache()
+    names = rows.columns
+    found = {r["column"]: (r["q25"], r["q50"], r["q75"]) for r in numeric_summary(rows, names).collect()}
+    expected = rows.select(*[F.percentile(c, F.array(*map(F.lit, (0.25, 0.5, 0.75)))).alias(c) for c in names]).first()
+    for name in names:
+        assert found[name] == pytest.approx(expected[name] and tuple(expected[name]), rel=1e-12) if expected[name] else found[name] == (None,) * 3
+
+
 def test_results_do_not_depend_on_partitioning(spark, data_root):
     base = os.path.join(data_root, "sf0.01")
     before = [tuple(r) for r in reports.category_wow(spark, base).collect()]

@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 
+from pyspark.sql import functions as F
 
 from shelfstats.operators.cleaning import clean_weekly_facts
 from shelfstats.plans import weekly
@@ -16,6 +17,7 @@ from shelfstats.streaming.weekly_stream import (
     weekly_total_changes,
 )
 from shelfstats.sources.landed import sales_lines
+from shelfstats.storage import batch_folders
 from shelfstats.operators.aggregates import category_summary
 
 from .compare import diff
@@ -103,8 +105,6 @@ def test_stream_queries_on_sample_tables(spark, data_root):
 def test_landed_ingest_takes_files_oldest_first(spark, scratch_dir):
     import glob
 
-    from shelfstats.streaming.landed_stream import _batch_folders
-
     # Made-up drops written out of order; file times say which landed first.
     src, out = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "ingest")
     schema = "path string, body string, modified_at timestamp_ntz"
@@ -116,6 +116,17 @@ def test_landed_ingest_takes_files_oldest_first(spark, scratch_dir):
         for f in glob.glob(os.path.join(folder, "*.parquet")):
             os.utime(f, (1_700_000_000 + order * 100, 1_700_000_000 + order * 100))
     run_landed_ingest(spark, os.path.join(src, "*"), out, max_files_per_trigger=1)
-    folders = _batch_folders(spark, os.path.join(out, "lines"))
-    firsts = [spark.read.parquet(folders[b]).first()["product"] for b in sorted(folders)]
+    firsts = [spark.read.parquet(folder).first()["product"] for folder in batch_folders(spark, os.path.join(out, "lines"))]
     assert firsts == ["early", "middle", "late"]
+
+
+def test_landed_files_of_one_trigger_are_taken_by_time(spark, scratch_dir):
+    src, out = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "ingest")
+    schema = "path string, body string, modified_at timestamp_ntz"
+    rows = [(f"s/{k}.csv", f"product,price,quantity\nP{k},1,1\n", dt.datetime(2024, 1, 1 + k * 7 % 10)) for k in range(10)]
+    spark.createDataFrame(rows, schema).coalesce(1).write.parquet(src)
+    run_landed_ingest(spark, src, out)
+    (folder,) = batch_folders(spark, os.path.join(out, "lines"))
+    parts = spark.read.parquet(folder).select(F.input_file_name().alias("file"), F.monotonically_increasing_id().alias("n"), "modified_at").collect()
+    times = [r.modified_at for r in sorted(parts, key=lambda r: (r.file.rsplit("/", 1)[1], r.n))]
+    assert times == sorted(times) and len(times) == 10
