@@ -3,15 +3,17 @@
 Article text has many characters per tag and few of them in links. Each element gets
 such a density, and the element whose children's densities have the largest sum holds
 the article. The lowest density on the way from it to the body is the least that other
-parts need to belong to it as well. Where the page marks its article, or else its main
-part, around that element, the rest of it counts too, except lists of links: titles and short
-paragraphs are not dense. Elements that name themselves as menus, adverts and the like never take part.
+parts need to belong to it as well. Around that element, the page's article counts whole, except groups of links, as
+titles and short paragraphs are not dense. It is what the page marks as its article or else its main part; without
+a mark, the smallest element around the densest one that also holds a heading of the highest level.
+Elements that name themselves as menus, adverts and the like never take part.
 """
 
 from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -33,7 +35,15 @@ _ENDED_BY = {
     "li": frozenset(["li"]), "dt": frozenset(["dt", "dd"]), "dd": frozenset(["dt", "dd"]), "tr": frozenset(["tr"]),
     "td": frozenset(["td", "th", "tr"]), "th": frozenset(["td", "th", "tr"]), "option": frozenset(["option"]),
 }
-_SCOPES = frozenset("table ul ol dl article section div main body html blockquote".split())
+#: Words that only describe a container, so that ``related-posts`` still names an aside where ``related-work`` does not.
+_CONTAINER_WORDS = frozenset(
+    """area article bar block body bottom box button buttons container content form group inner item items left link links list
+    main module outer panel post posts right section sign signup slot top unit up wrap wrapper""".split()
+)
+_IN_HEAD = frozenset("base link meta noscript script style template title".split())
+_HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
+_LISTS = frozenset("ul ol dl table".split())
+_SINGLE = frozenset([*_HEADINGS, *"p blockquote pre figcaption address".split()])
 _NAMES = re.compile(r"[A-Za-z0-9]+")
 
 
@@ -42,74 +52,98 @@ class _Page(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, int]] = [("", 0)]  # tag and element number, -1 where nothing counts
+        self.open: list[tuple[str, int, bool]] = []  # tag, element number or -1 where nothing counts, in a link
+        self.depths: dict[str, list[int]] = {}  # by tag, where it stands among the open ones
+        self.block_depths: list[int] = []
+        self._push("", 0)
         self.parent, self.tag = [-1], [""]
         self.tags, self.chars, self.link_chars, self.links = [1], [0], [0], [0]
         self.texts: list[tuple[int, int, str]] = []  # element, block, text
         self.block = 0
 
+    def _push(self, tag: str, element: int) -> None:
+        self.depths.setdefault(tag, []).append(len(self.open))
+        if tag not in _INLINE:
+            self.block_depths.append(len(self.open))
+        self.open.append((tag, element, tag == "a" or tag in _INLINE and self.open[-1][2]))
+
+    def _close(self, depth: int) -> None:
+        """End the open element at ``depth`` and all within it."""
+        while len(self.open) > depth:
+            tag = self.open.pop()[0]
+            self.depths[tag].pop()
+            if tag not in _INLINE:
+                self.block_depths.pop()
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self.depths.get("head") and (tag == "body" or self.open[-1][0] == "head" and tag not in _IN_HEAD):
+            self._close(self.depths["head"][-1])
         if tag == "br":
             self.texts.append((self.open[-1][1], self.block, " "))
         if tag not in _INLINE:
             self.block += 1
-            for depth in range(len(self.open) - 1, 0, -1):
+            for depth in reversed(self.block_depths):
                 name = self.open[depth][0]
                 if name == "p" or tag in _ENDED_BY.get(name, ()):
-                    del self.open[depth:]
+                    self._close(depth)
                     break
-                if name in _SCOPES:
+                if name not in _ENDED_BY:
                     break
         if tag in _VOID:
             return
         above = self.open[-1][1]
         if above < 0 or self._aside(tag, attrs):
-            self.open.append((tag, -1))
+            self._push(tag, -1)
             return
         if tag in _INLINE:  # part of its block, which has one tag more
-            self.open.append((tag, above))
+            self._push(tag, above)
             self.tags[above] += 1
             self.links[above] += tag == "a"
             return
-        self.open.append((tag, len(self.tag)))
+        self._push(tag, len(self.tag))
         self.parent.append(above)
         self.tag.append(tag)
         for counts, first in ((self.tags, 1), (self.chars, 0), (self.link_chars, 0), (self.links, 0)):
             counts.append(first)
 
     def _aside(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
-        if tag in _NEVER or tag == "header" and not any(name in ("article", "main") for name, _ in self.open):
+        in_article = self.depths.get("article") or self.depths.get("main")
+        if tag in _NEVER or tag == "header" and not in_article:
             return True
         if tag in ("html", "body", "article", "main"):
             return False
         for name, value in attrs:
             if name == "hidden" or name == "aria-hidden" and value == "true":
                 return True
-            if name in ("class", "id", "role") and value and not _ASIDE_WORDS.isdisjoint(w.lower() for w in _NAMES.findall(value)):
+            if name in ("class", "id", "role") and value and any(_names_aside(v, bool(in_article)) for v in value.lower().split()):
                 return True
         return False
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in _INLINE:
             self.block += 1
-        for depth in range(len(self.open) - 1, 0, -1):
-            if self.open[depth][0] == tag:
-                del self.open[depth:]
-                break
-            if tag in _INLINE and self.open[depth][0] not in _INLINE:
-                break
+        depths = self.depths.get(tag)
+        if depths and (tag not in _INLINE or depths[-1] > self.block_depths[-1]):
+            self._close(depths[-1])
 
     def handle_data(self, data: str) -> None:
-        at = self.open[-1][1]
+        if self.open[-1][0] == "head" and data.strip():
+            self._close(len(self.open) - 1)
+        _, at, in_link = self.open[-1]
         if at >= 0:
             self.texts.append((at, self.block, data))
             n = len(data.strip())
             self.chars[at] += n
-            for name, _ in reversed(self.open):
-                if name == "a":
-                    self.link_chars[at] += n
-                if name not in _INLINE or name == "a":
-                    break
+            self.link_chars[at] += n * in_link
+
+
+def _names_aside(name: str, in_article: bool) -> bool:
+    """Whether a class, id or role names something beside the article; within it, no part may name a topic."""
+    words = _NAMES.findall(name)
+    if not in_article:
+        return not _ASIDE_WORDS.isdisjoint(words)
+    known = [w in _ASIDE_WORDS and w != "search" for w in words]
+    return any(known) and all(k or w in _CONTAINER_WORDS or w.isdigit() for k, w in zip(known, words))
 
 
 def main_text(html: str) -> str:
@@ -145,17 +179,28 @@ def main_text(html: str) -> str:
         path.add(i)
         least = min(least, density[i])
     marked = min((i for i in path if page.tag[i] == "article"), default=0) or min((i for i in path if page.tag[i] == "main"), default=0)
-    chosen, i = [], 0
+    whole = marked
+    if not marked:
+        top = min((t for t in page.tag if t in _HEADINGS), default=None)
+        headings = [i for i, t in enumerate(page.tag) if t == top]
+        whole = max((i for i in path if bisect_left(headings, i) < bisect_left(headings, end[i])), default=0)
+    chosen, i, group = [], 0, 0  # up to ``group`` lie parts of a group of links
     while i < size:  # whole elements, from the outside in
-        if marked and marked <= i < end[marked]:
-            belongs = 2 * link_chars[i] <= chars[i]
-        else:  # beside a marked article, a single paragraph is not enough
-            belongs = density[i] >= least and (total[i] > 0 or not marked)
+        if whole and whole <= i < end[whole]:
+            tag = page.tag[i]
+            belongs = 2 * link_chars[i] <= chars[i] or i >= group and (tag in _SINGLE or tag not in _LISTS and links[i] < 2)
+            if not belongs and i not in path:
+                group = max(group, end[i])
+        elif marked:  # beside a marked article, a single paragraph is not enough
+            belongs = density[i] >= least and total[i] > 0
+        else:
+            follower = end[i] if page.tag[i] in _HEADINGS and end[i] < size and parent[end[i]] == parent[i] else i
+            belongs = density[follower] >= least
         if i == best or i and i not in path and belongs:
             chosen.append((i, end[i]))
             i = end[i]
         else:
-            if marked and i in path and i >= marked:  # text between the parts
+            if whole and i in path and i >= whole:  # text between the parts
                 chosen.append((i, i + 1))
             i += 1
     blocks: dict[int, list[str]] = {}

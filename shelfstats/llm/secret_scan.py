@@ -35,12 +35,14 @@ def pattern_spans(text: str) -> tuple[list[tuple[int, int, int, str]], list[tupl
     lower = text.lower()
     if any(hint in lower for hint in _HINTS):
         found = [(m.start(), 0, m.end(), m[1]) for m in _ASSIGN.finditer(text) if len(m[1]) >= 6]
-    covered = [(start, end) for start, _, end, _ in found]
+    covered, k = [(start, end) for start, _, end, _ in found], 0
     for m in _LONG.finditer(text):  # holds every match of the two other patterns
         word, at = m[0], m.start()
         inner = [(at + k.start(), kind, at + k.end(), k[0]) for kind, p in ((1, _ACCESS), (2, _HEX)) for k in p.finditer(word)]
         found += inner
-        if not inner and not any(start < m.end() and at < end for start, end in covered):
+        while k < len(covered) and covered[k][1] <= at:  # both lie in the order of the text
+            k += 1
+        if not inner and not (k < len(covered) and covered[k][0] < m.end()):
             others.append((at, word))
     return sorted(found), others
 
