@@ -32,7 +32,7 @@ MENU = '<nav><a href="/a">Menu</a></nav><div><a href="/b">Home</a> <a href="/c">
             f'<section id="comments-on-method"><p>A remark.</p></section><div class="comment-list"><p>First!</p></div><div class="ad"><p>Buy.</p></div></article>',
             ["Title", LONG, "Before us.", "We searched.", "A remark."],
         ),
-        (f"<body><article><p>{LONG}</p><ul><li><a href='/1'>One</a></li><li><a href='/2'>Two</a></li></ul></article>", [LONG]),
+        (f"<body><article><div><p>{LONG}</p><p>{LONG}</p></div><ul><li><a href='/1'>One</a></li><li><a href='/2'>Two</a></li></ul></article>", [LONG, LONG]),
     ],
 )
 def test_pages_keep_their_whole_article(html, lines):
