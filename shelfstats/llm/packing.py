@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from .tables import plain_documents, written
 from .tokens import TextEncoder
 
-_SALTS = 64
+_RUN = 1_000_000  # pieces of one length that a task numbers, about
 _PIECES = "id long, piece int, start long, length long, ids_crc32 long"
 
 
@@ -179,8 +179,10 @@ def pack_documents(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text
     by one. Other columns are ignored.
     """
     pieces = written(token_pieces(plain_documents(docs, id_col, text_col), TextEncoder(tokenizer), capacity, end_id), "pieces")
-    salt = F.pmod(F.xxhash64("id", "piece", "ids_crc32"), F.lit(_SALTS)).cast("int")
-    pieces = pieces.withColumn("salt", salt)
+    # One row per length: bounded by the capacity.
+    runs = pieces.groupBy("length").agg(F.ceil(F.count("*") / _RUN).alias("runs"))
+    salt = F.pmod(F.xxhash64("id", "piece", "ids_crc32"), F.col("runs")).cast("int")
+    pieces = pieces.join(F.broadcast(runs), "length").select("id", "piece", "start", "length", "ids_crc32", salt.alias("salt"))
     counts = pieces.groupBy("length", "salt").count().orderBy("length", "salt").toArrow()
     lengths, salts, n = (counts[c].to_numpy().astype(np.int64) for c in ("length", "salt", "count"))
     before = np.cumsum(n) - n
@@ -188,15 +190,16 @@ def pack_documents(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text
     before -= before[firsts] if len(before) else 0
     totals = np.bincount(lengths, weights=n, minlength=1).astype(np.int64) if len(n) else np.zeros(1, np.int64)
     plan = plan_sequences({int(k): int(totals[k]) for k in np.flatnonzero(totals)}, capacity)
-    keys = lengths * _SALTS + salts
+    salted = int(salts.max(initial=0)) + 1
+    keys = lengths * salted + salts
     numbered = pieces.withColumn("number", F.row_number().over(Window.partitionBy("length", "salt").orderBy("id", "piece", "ids_crc32")))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         width = int(plan[:, 1].max(initial=0)) + 1
         starts = plan[:, 0] * width + plan[:, 1]
         for batch in batches:
-            length, salted, number = (batch.column(k).to_numpy().astype(np.int64) for k in (3, 5, 6))
-            number = number - 1 + before[np.searchsorted(keys, length * _SALTS + salted)]
+            length, run, number = (batch.column(k).to_numpy().astype(np.int64) for k in (3, 5, 6))
+            number = number - 1 + before[np.searchsorted(keys, length * salted + run)]
             row = plan[np.searchsorted(starts, length * width + np.minimum(number, width - 1), side="right") - 1]
             number -= row[:, 1]
             columns = [pa.array(row[:, 3] + number // row[:, 2]), pa.array(row[:, 4] + number % row[:, 2] * length)]

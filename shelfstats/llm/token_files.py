@@ -69,7 +69,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     rows = spark.read.schema(_SCHEMA).parquet(path)
     parts = rows.groupBy("part").agg(F.sum("n_tokens").alias("n"))
     before = F.sum("n").over(Window.orderBy("part")) - F.col("n")
-    rows = rows.join(parts.select("part", before.alias("before")), "part")
+    # One row per written part, so ids need no shuffle to find their part's start.
+    rows = rows.join(F.broadcast(parts.select("part", before.alias("before"))), "part")
     return rows.select("doc_id", (F.col("before") + F.col("start_in_part")).alias("start"), "n_tokens", "ids")
 
 

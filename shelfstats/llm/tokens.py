@@ -1,15 +1,18 @@
 """Token ids of whole texts by a BPE tokenizer of the ``tokenizers`` library.
 
-Words repeat far more often than they are new, so each distinct word is encoded
-once per worker and a text's ids are put together from its words'. Byte-level and
+Words repeat far more often than they are new, so a word is encoded
+when a worker first meets it, and a text's ids are put together from its words'. Byte-level and
 word-level BPE never merge across the point where white space follows other
-characters, so the ids equal those of the whole text.
+characters, so the ids equal those of the whole text. Most words are plain letters
+and perhaps some marks. These need no search for borders and go straight to the tokenizer's model.
 """
 
 from __future__ import annotations
 
 import os
 import re
+import string
+import struct
 import sys
 import types
 from collections.abc import Iterable, Iterator
@@ -18,9 +21,11 @@ import numpy as np
 
 _WHITE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"  # white space as Unicode defines it
 _WORDS = re.compile(f"[{_WHITE}]*[^{_WHITE}]+|[{_WHITE}]+")
-_NOT_SINGLE = re.compile(f"[{_WHITE}] | $")
+_PAIRS = [c + " " for c in map(chr, range(0x3001)) if re.fullmatch(f"[{_WHITE}]", c)]
+_LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
+_PLAIN = re.compile(f"( ?)([{_LETTERS}]+)([!-&(-/:-@[-`{{-~]*)")  # letters, then marks other than an apostrophe
 _KEPT = 400_000
-_SLICE = 4 << 20
+_LONGEST_KEPT = 200
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -29,7 +34,7 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 
 
 def _words(text: str) -> list[str]:
-    if _NOT_SINGLE.search(text):
+    if text.endswith((" ", " \n")) or any(pair in text for pair in _PAIRS):
         return _WORDS.findall(text)
     first, *rest = text.split(" ")
     return [first, *[" " + w for w in rest]]
@@ -41,6 +46,65 @@ def _worker_state(path: str) -> dict:
     return sys.modules.setdefault(name, types.ModuleType(name)).__dict__.setdefault(path, {})
 
 
+class _Words(dict):
+    """Ids of words, encoded when first asked for.
+
+    Words of plain letters are spelt as the tokenizer's own first steps would spell them.
+    """
+
+    def __init__(self, path: str):
+        from tokenizers import Tokenizer
+
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        tokenizer = Tokenizer.from_file(path)
+        tokenizer.encode_special_tokens = True
+
+        def spelt(text: str) -> list[str]:
+            normal = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+            return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
+
+        self.encode, self.model, self.marks = tokenizer.encode, tokenizer.model, {"": b""}
+        self.letters = {ord(c): "".join(spelt(c)) for c in map(chr, range(256)) if re.fullmatch(f"[{_LETTERS}]", c)}
+        self.space = spelt(" a")[0][: -len(self.letters[ord("a")])]
+        same, small = (all(self.letters[ord(c)] == change(c) for c in string.ascii_letters) for change in (str, str.lower))
+        self.ascii = str if same else str.lower if small else lambda letters: letters.translate(self.letters)
+        self.plain = spelt("aÉ.") == ["".join(self.letters[ord(c)] for c in "aÉ"), *spelt(".")]
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self._plain_ids(word) if self.plain else None
+        if ids is None:
+            lines = word.split("\n")
+            if len(lines) > 1 and all(lines[1:]) and not any(a[-1:].isspace() or b[0].isspace() for a, b in zip(lines, lines[1:])):
+                ids = self["\n"].join([self[line] for line in lines])  # a single line break stands by itself
+            else:
+                ids = self._whole_ids(word)
+        if len(word) <= _LONGEST_KEPT:
+            if len(self) >= _KEPT:
+                self.clear()
+            self[word] = ids
+        return ids
+
+    def _whole_ids(self, text: str) -> bytes:
+        return np.array(self.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def _plain_ids(self, word: str) -> bytes | None:
+        """The word's ids, or None where it is more than plain letters and marks."""
+        bare = word[1:] if word[:1] == " " else word
+        if bare.isascii() and bare.isalpha():
+            text, marks = self.ascii(bare), ""
+        elif match := _PLAIN.fullmatch(word):
+            _, letters, marks = match.groups()
+            text = letters.translate(self.letters)
+            if marks not in self.marks:
+                if len(self.marks) >= _KEPT // 100:
+                    self.marks = {"": b""}
+                self.marks[marks] = self._whole_ids(marks)
+        else:
+            return None
+        tokens = self.model.tokenize(text if bare is word else self.space + text)
+        return struct.pack(f"<{len(tokens)}I", *[t.id for t in tokens]) + self.marks[marks]
+
+
 class TextEncoder:
     """Encodes texts with one tokenizer file; strings of special tokens count as ordinary text."""
 
@@ -51,36 +115,7 @@ class TextEncoder:
         """Each text's ids as little-endian unsigned 32-bit integers."""
         state = _worker_state(self.path)
         if not state:
-            from tokenizers import Tokenizer
-
-            os.environ["TOKENIZERS_PARALLELISM"] = "false"
-            state["tokenizer"] = Tokenizer.from_file(self.path)
-            state["tokenizer"].encode_special_tokens = True
-            state["words"] = {}
-        known = state["words"]
-        held, size = [], 0
+            state["words"] = _Words(self.path)
+        ids = state["words"].__getitem__
         for text in texts:
-            held.append(_words(text))
-            size += len(text)
-            if size >= _SLICE:
-                yield from self._joined(held, state["tokenizer"], known)
-                held, size = [], 0
-        yield from self._joined(held, state["tokenizer"], known)
-
-    @staticmethod
-    def _joined(texts: list[list[str]], tokenizer, known: dict[str, bytes]) -> Iterator[bytes]:
-        new = set()
-        for words in texts:
-            new.update(words)
-        new = list(new.difference(known))
-        extra = {}
-        for k in range(0, len(new), 20_000):
-            part = new[k : k + 20_000]
-            ids = [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch_fast(part, add_special_tokens=False)]
-            (known if len(known) < _KEPT else extra).update(zip(part, ids))
-        if extra:
-            for words in texts:
-                yield b"".join([known.get(w) or extra.get(w, b"") for w in words])
-        else:
-            for words in texts:
-                yield b"".join(map(known.__getitem__, words))
+            yield b"".join(map(ids, _words(text)))
