@@ -4,7 +4,7 @@ Two documents link when their sets of n-word shingles overlap by at least a
 given share of their union. The join is exact:
 
 1. Shingles get one global order, rare ones first. A shingle's frequency comes
-   from a table of counts with a fixed number of slots, filled from all texts.
+   from a table of counts, filled from all texts, whose slots grow with the documents up to a limit.
    Only the speed depends on how well the table tells frequencies apart.
 2. A document's prefix holds so many of its first shingles that two linked
    documents must share one. Texts with the same shingles count once.
@@ -27,38 +27,72 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .components import connected_components
 from .tables import discard, plain_documents, written
 from .words import mix, shingle_sets
 
-_SLOTS = 1 << 18
+_SLOTS = (1 << 18, 1 << 26)  # least and most slots of the table of counts, a byte each
+_MARKS = (1 << 20, 1 << 27)  # the same for the table of documents to compare, a bit each
 _BINS = 64
 _CELL = 512
 _NO_ID = -(1 << 63)
 
 
-def _slot(shingles: np.ndarray) -> np.ndarray:
-    return (shingles & np.uint64(_SLOTS - 1)).astype(np.int64)
+def _slot(shingles: np.ndarray, slots: int) -> np.ndarray:
+    return (shingles & np.uint64(slots - 1)).astype(np.int64)
+
+
+def _table_size(docs: int, limits: tuple[int, int]) -> int:
+    """A power of two within ``limits``, about 32 slots a document."""
+    return min(max(1 << (32 * docs).bit_length(), limits[0]), limits[1])
 
 
 def shingle_frequencies(docs: DataFrame, n: int) -> np.ndarray:
-    """Number of documents per slot of shingles, over all documents; the size is fixed."""
+    """How common the shingles of each slot are, over all documents, in 256 steps.
+
+    Steps are single documents at first and eighths of a doubling from 128 on. Tasks send their counts as
+    compressed blocks, so the traffic is small beside the texts.
+    """
+    slots, width = _table_size(docs.count(), _SLOTS), 1 << 16
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(_SLOTS, np.int64)
+        total = np.zeros(slots, np.uint32)
         for batch in batches:
             for shingles in shingle_sets(batch.column(0), n):
-                np.add.at(total, _slot(shingles), 1)
-        used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(total[used])], ["slot", "n"])
+                np.add.at(total, _slot(shingles, slots), 1)
+        for k, block in enumerate(total.reshape(-1, width)):
+            if block.any():
+                packed = zlib.compress(block.astype(np.min_scalar_type(block.max())).tobytes(), 1)
+                yield pa.RecordBatch.from_arrays([pa.array([k], pa.int32()), pa.array([packed])], ["block", "counts"])
 
-    counts = docs.select("text").mapInArrow(count, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
-    total = np.zeros(_SLOTS, np.uint32)
-    total[counts["slot"].to_numpy()] = np.minimum(counts["n"].to_numpy(), (1 << 24) - 1)
-    return total
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, total = None, np.zeros(width, np.int64)
+
+        def steps() -> pa.RecordBatch:
+            doublings = np.log2(np.maximum(total, 128) / 128)
+            common = np.where(total < 128, total, 128 + np.minimum(8 * doublings, 127)).astype(np.uint8)
+            return pa.RecordBatch.from_arrays([pa.array([last], pa.int32()), pa.array([common.tobytes()])], ["block", "steps"])
+
+        for batch in batches:
+            for k, packed in zip(batch.column(0).to_pylist(), batch.column(1)):
+                if k != last:
+                    if last is not None:
+                        yield steps()
+                    last, total = k, np.zeros(width, np.int64)
+                raw = zlib.decompress(packed.as_buffer())
+                total += np.frombuffer(raw, f"u{len(raw) // width}")
+        if last is not None:
+            yield steps()
+
+    blocks = docs.select("text").mapInArrow(count, "block int, counts binary").repartition("block").sortWithinPartitions("block")
+    found = blocks.mapInArrow(add, "block int, steps binary").toArrow()
+    common = np.zeros((slots // width, width), np.uint8)
+    for k, steps in zip(found["block"].to_pylist(), found["steps"].to_pylist()):
+        common[k] = np.frombuffer(steps, np.uint8)
+    return common.reshape(-1)
 
 
 def _max_difference(size: float, other: float, percent: int) -> float:
@@ -79,7 +113,7 @@ def _prefixes(docs: DataFrame, n: int, percent: int) -> DataFrame:
                 bins.append(np.bincount((s % np.uint64(_BINS)).astype(np.int64), minlength=_BINS).astype(np.int32))
                 length = len(s) + (-percent * len(s) // 100) + 1 if len(s) else 0
                 # The order's key stands for the shingle: two shingles with one key only add a comparison.
-                keys = (frequency[_slot(s)].astype(np.uint64) << np.uint64(39)) | (s >> np.uint64(25))
+                keys = (frequency[_slot(s, len(frequency))].astype(np.uint64) << np.uint64(55)) | (s >> np.uint64(9))
                 if length < len(s):
                     keys = np.partition(keys, length)[:length]
                 kept.append(np.sort(keys).astype(np.int64))
@@ -131,26 +165,29 @@ def _whole_texts(docs: DataFrame, texts: DataFrame, pairs: DataFrame, n: int) ->
 
     ``paired`` and ``is_pivot`` tell on which side of a pair a text may stand.
 
-    One document stands for all with the same shingles. A bitmap of fixed size lets the
-    scan skip most other documents.
+    One document stands for all with the same shingles. A bitmap, whose size grows with the documents up to a
+    limit, lets the scan skip most others.
     """
-    slots = 1 << 20
+    slots = _table_size(docs.count(), _MARKS)
     slot = F.pmod(F.xxhash64("id"), F.lit(slots)).cast("int")
     first = texts.groupBy("key").agg(F.min("id").alias("id"))
 
     def bitmap(side: str) -> np.ndarray:
-        marks = np.zeros(slots, bool)
-        wanted = first.join(pairs.select(F.col(side).alias("key")).distinct(), "key").select(slot.alias("slot")).distinct()
-        marks[wanted.toArrow()["slot"].to_numpy()] = True
-        return np.packbits(marks)
+        wanted = first.join(pairs.select(F.col(side).alias("key")).distinct(), "key").select((slot + 1).alias("slot"))  # bitmaps count from 1
+        parts = wanted.groupBy(F.bitmap_bucket_number("slot").alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits")).toArrow()
+        marks = np.zeros((slots // 32768, 4096), np.uint8)
+        for part, bits in zip(parts["part"].to_pylist(), parts["bits"].to_pylist()):
+            marks[part - 1] = np.frombuffer(bits, np.uint8)
+        return marks.reshape(-1)
 
     paired, pivots = bitmap("key"), bitmap("pivot")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sides = np.stack([np.unpackbits(paired), np.unpackbits(pivots)]).astype(bool)
         for batch in batches:
-            batch = batch.filter(pa.array(sides[:, batch.column(2).to_numpy()].any(axis=0)))
-            is_paired, is_pivot = sides[:, batch.column(2).to_numpy()]
+            at = batch.column(2).to_numpy()
+            sides = np.stack([side[at >> 3] >> (at & 7) & 1 for side in (paired, pivots)]).astype(bool)
+            used = sides.any(axis=0)
+            batch, (is_paired, is_pivot) = batch.filter(pa.array(used)), sides[:, used]
             keys = np.array([np.add.reduce(mix(s)) for s in shingle_sets(batch.column(1), n)], np.uint64).astype(np.int64)
             packed = pa.array([zlib.compress(t.as_py().encode(), 1) for t in batch.column(1)], pa.binary())
             yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(is_paired), pa.array(is_pivot), packed], ["key", "paired", "is_pivot", "packed"])
@@ -247,13 +284,31 @@ def _links_in_cell(cell: pd.DataFrame, percent: int) -> np.ndarray:
 def _links_around_pivots(found: DataFrame, percent: int) -> DataFrame:
     """Links between documents of one pivot.
 
-    A large group is split into blocks, and every two blocks meet in a cell of their own.
+    Documents linked to the pivot are connected through it, so only the others, the open ones, look for links: among
+    themselves and with the linked ones. Both are split into blocks, and two blocks meet in a cell of their own.
     """
-    groups = found.groupBy("pivot").agg(F.count("*").alias("members"), F.count_if(~F.col("linked")).alias("open"))
-    groups = groups.where("members > 1 and open > 0").select("pivot", F.ceil(F.col("members") / _CELL).cast("int").alias("blocks"))
-    block = F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int")
-    cells = found.join(groups, "pivot").withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    cells = cells.select("pivot", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "key", "size", "added", "gone", "linked")
+    groups = found.groupBy("pivot").agg(F.count_if("linked").alias("n_linked"), F.count_if(~F.col("linked")).alias("n_open"))
+    groups = groups.where("n_linked + n_open > 1 and n_open > 0")
+    groups = groups.select("pivot", *[F.ceil(F.col(f"n_{side}") / _CELL).cast("int").alias(side) for side in ("linked", "open")])
+    rows = found.join(groups.withColumnRenamed("linked", "n_linked").withColumnRenamed("open", "n_open"), "pivot")
+    block = F.pmod(F.xxhash64("key"), F.when(F.col("linked"), F.col("n_linked")).otherwise(F.col("n_open"))).cast("int")
+
+    def numbers(n: str) -> Column:
+        return F.when(F.col(n) > 0, F.sequence(F.lit(0), F.col(n) - 1)).otherwise(F.array().cast("array<int>"))
+
+    def cell(i: Column, j: Column) -> Column:
+        return F.struct(i.alias("i"), j.alias("j"))
+
+    # Linked blocks count from -1 downwards.
+    own = F.col("block")
+    met = F.when(F.col("linked"), F.transform(numbers("n_open"), lambda k: cell(k, -1 - own))).otherwise(
+        F.concat(
+            F.transform(numbers("n_open"), lambda k: cell(F.least(own, k), F.greatest(own, k))),
+            F.transform(numbers("n_linked"), lambda k: cell(own, -1 - k)),
+        )
+    )
+    cells = rows.withColumn("block", block).withColumn("cell", F.explode(met))
+    cells = cells.select("pivot", "cell.i", "cell.j", "key", "size", "added", "gone", "linked")
 
     def link(cell: pd.DataFrame) -> pd.DataFrame:
         keys = cell["key"].to_numpy()
