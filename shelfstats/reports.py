@@ -4,8 +4,8 @@ These are the entry points a scheduler or notebook calls.  Each takes a
 ``SparkSession`` and the folder holding the Parquet tables
 (``item_week_facts``, ``landed_files``, ``workbook_files``,
 ``sales_snapshots``) and returns a lazy DataFrame, except jobs whose purpose
-is to write tables: those write under the session's shared checkpoint
-folder and return what they wrote, read back.
+is to write tables: those write to the folder ``target``, or else under the session's
+shared checkpoint folder, and return what they wrote, read back.
 """
 
 from __future__ import annotations
@@ -196,14 +196,14 @@ def category_weekly_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
     return weekly.category_weekly_rollup(_clean(spark, base_dir))
 
 
-def top_items_latest(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The ten best-selling items of the latest week."""
-    return weekly.top_items_latest(_clean(spark, base_dir))
+def top_items_latest(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` best-selling items of the latest week."""
+    return weekly.top_items_latest(_clean(spark, base_dir), k)
 
 
-def top_items_overall(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The ten best-selling items over all weeks."""
-    return weekly.top_items_overall(_clean(spark, base_dir))
+def top_items_overall(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` best-selling items over all weeks."""
+    return weekly.top_items_overall(_clean(spark, base_dir), k)
 
 
 def top_items_by_category_latest(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -303,9 +303,9 @@ def revenue_by_product(spark: SparkSession, base_dir: str) -> DataFrame:
     return sales.revenue_by_product(_lines(spark, base_dir))
 
 
-def top_k(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The ten products with the greatest revenue."""
-    return sales.top_products(_lines(spark, base_dir), 10)
+def top_k(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` products with the greatest revenue."""
+    return sales.top_products(_lines(spark, base_dir), k)
 
 
 def revenue_class_by_product(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -418,9 +418,9 @@ def quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
 # Jobs that write tables -------------------------------------------------------------
 
 
-def text_sink(spark: SparkSession, base_dir: str) -> DataFrame:
+def text_sink(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
     """Write every non-null item name as a text line, then read the folder back."""
-    out = job_dir(spark, "text_sink")
+    out = target or job_dir(spark, "text_sink")
     items = tables.weekly_facts(spark, base_dir).where(F.col("item").isNotNull()).select(F.col("item").alias("value"))
     write_text_lines(items, "value", out)
     return read_text_lines(spark, out)
@@ -433,14 +433,14 @@ def revenue_notes_copy(spark: SparkSession, base_dir: str) -> DataFrame:
     return lines
 
 
-def sales_file_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+def sales_file_totals(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
     """Revenue per product in key order; the grand total is written beside it.
 
     Files are parsed once: revenue per product, with lines that name no
     product kept as one NULL group, is landed first, and both the grand total
     and the per-product table are derived from that small table.
     """
-    out = job_dir(spark, "sales_file_totals")
+    out = target or job_dir(spark, "sales_file_totals")
     write_parquet(sales.revenue_per_product_and_unnamed(_lines(spark, base_dir)), f"{out}/per_product")
     per_product = read_parquet(spark, f"{out}/per_product")
     write_parquet(sales.grand_total(per_product), f"{out}/grand_total")
@@ -523,15 +523,15 @@ def landed_sales_incremental_ingest(spark: SparkSession, base_dir: str, target:
     return landed_stream.ingested_lines(spark, out)
 
 
-def csv_sink(spark: SparkSession, base_dir: str) -> DataFrame:
+def csv_sink(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
     """Write valid sales lines with revenue as CSV and read the folder back, typed."""
     lines = landed_src.with_line_revenue(_lines(spark, base_dir))
-    out = job_dir(spark, "csv_sink")
+    out = target or job_dir(spark, "csv_sink")
     write_csv(lines, out)
     return read_csv(spark, out, lines.schema)
 
 
-def product_sales_summary(spark: SparkSession, base_dir: str, single_file: bool = False) -> DataFrame:
+def product_sales_summary(spark: SparkSession, base_dir: str, single_file: bool = False, target: str | None = None) -> DataFrame:
     """Revenue and units sold per product, highest revenue first, exported as CSV.
 
     The summary is written as CSV part files with a header, or on request as a
@@ -539,6 +539,6 @@ def product_sales_summary(spark: SparkSession, base_dir: str, single_file: bool
     are read in any order, so the rows are sorted again.
     """
     summary = sales.product_sales_summary(_lines(spark, base_dir))
-    out = job_dir(spark, "product_sales_summary")
+    out = target or job_dir(spark, "product_sales_summary")
     write_csv(summary, out, single_file=single_file)
     return ordering.sort_desc(read_csv(spark, out, summary.schema), "Revenue", ["product"])

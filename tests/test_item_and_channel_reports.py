@@ -146,3 +146,12 @@ def test_restated_weeks_keep_absent_apart_from_zero(spark):
         (week(2), 1.0, None, None, None),
         (week(3), None, 0.0, None, None),
     ]
+
+
+def test_exports_go_where_the_caller_says(spark, data_root, scratch_dir):
+    tables, target = f"{data_root}/sf0.001", f"{scratch_dir}/summary"
+    rows = rows_of(reports.product_sales_summary(spark, tables, target=target))
+    assert rows == rows_of(reports.product_sales_summary(spark, tables)) and spark.read.option("header", True).csv(target).count() > 0
+    with pytest.raises(Exception, match="(?i)exists"):  # nothing is overwritten
+        reports.product_sales_summary(spark, tables, target=target)
+    assert reports.top_items_overall(spark, tables, k=3).count() == 3
