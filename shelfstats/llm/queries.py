@@ -82,7 +82,10 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def subword_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Number of subword pieces of every document."""
+    """Number of subword pieces of every document, with the file's pieces and scores read as a unigram vocabulary.
+
+    The file belongs to a BPE tokenizer, which cuts texts by merges instead; its own counts differ.
+    """
     vocabulary = Vocabulary.load(tokenizer_path("piece_bpe_32k.model"))
     return count_tokens(_table(spark, folder, "documents"), vocabulary).select("document.doc_id", "n_tokens")
 
