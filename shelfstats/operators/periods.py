@@ -45,6 +45,11 @@ def reporting_weeks(clean: DataFrame, week_col: str = WEEK_END) -> ReportingWeek
     return ReportingWeeks(weeks[0] if weeks else None, weeks[1] if len(weeks) > 1 else None)
 
 
+def latest_weeks(clean: DataFrame, n: int, week_col: str = WEEK_END) -> list:
+    """The ``n`` latest weeks present, newest first (all if there are fewer)."""
+    return [r["week"] for r in _top_weeks(clean, week_col, n).collect()]
+
+
 def week_literal(value, data_type: str = "date") -> Column:
     return F.lit(value).cast(data_type) if value is not None else F.lit(None).cast(data_type)
 

@@ -131,35 +131,27 @@ def category_wow(clean: DataFrame, weeks: ReportingWeeks | None = None) -> DataF
 def category_wow_history(clean: DataFrame) -> DataFrame:
     """For every week present: category net sales with YoY and WoW change.
 
-    ``prev(W)`` is the previous week present among cleaned rows.  The distinct
-    weeks are numbered with the distributed ``number_rows`` and each week is
-    matched to its predecessor by an equi-join on ``rn = prev.rn + 1``, so no
-    single task sees the whole calendar.  Category sums for ``prev(W)`` attach
-    by an equi-join on ``(category, week)`` between two category-week aggregates.
+    Facts are summed once per category and week. A category's previous row gives
+    the prior figure if it is of the previous week *present* among all rows. That
+    calendar has at most one row per date, so one task may order it and all get it.
     """
     dated = clean.where(F.col(WEEK_END).isNotNull())
-    weeks = number_rows(dated.select(WEEK_END).distinct(), [F.col(WEEK_END).asc()], name="__rn")
-    previous = weeks.select((F.col("__rn") + 1).alias("__rn"), F.col(WEEK_END).alias("__prev"))
-    calendar = weeks.join(previous, "__rn", "left").select(WEEK_END, "__prev")
+    calendar = dated.select(WEEK_END).distinct().withColumn("__prev", F.lag(WEEK_END).over(Window.orderBy(WEEK_END)))
     sums = keys_present(dated, CATEGORY).groupBy(WEEK_END, *CATEGORY).agg(
         sum_or_zero(nan_to_null(NET)).alias("dtc_netsales"),
         sum_or_zero(nan_to_null(NET_LY)).alias("dtc_netsales_ly"),
     )
-    prior = sums.select(
-        F.col(WEEK_END).alias("__prev"), *CATEGORY, F.col("dtc_netsales").alias("dtc_netsales_pw")
-    )
-    return (
-        sums.join(calendar, WEEK_END)
-        .join(prior, ["__prev", *CATEGORY], "left")
-        .select(
-            WEEK_END,
-            *CATEGORY,
-            "dtc_netsales",
-            "dtc_netsales_ly",
-            pct_change("dtc_netsales", "dtc_netsales_ly").alias("sales_yoy_pct"),
-            "dtc_netsales_pw",
-            pct_change("dtc_netsales", "dtc_netsales_pw").alias("wow_pct"),
-        )
+    before = F.lag(F.struct(F.col(WEEK_END).alias("week"), "dtc_netsales")).over(Window.partitionBy(*CATEGORY).orderBy(WEEK_END))
+    rows = sums.withColumn("__before", before).join(F.broadcast(calendar), WEEK_END)
+    rows = rows.withColumn("dtc_netsales_pw", F.when(F.col("__before.week") == F.col("__prev"), F.col("__before.dtc_netsales")))
+    return rows.select(
+        WEEK_END,
+        *CATEGORY,
+        "dtc_netsales",
+        "dtc_netsales_ly",
+        pct_change("dtc_netsales", "dtc_netsales_ly").alias("sales_yoy_pct"),
+        "dtc_netsales_pw",
+        pct_change("dtc_netsales", "dtc_netsales_pw").alias("wow_pct"),
     )
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from shelfstats.operators import aggregates as agg
 from shelfstats.operators import cleaning, ordering, periods, profiling
-from shelfstats.plans import channels, forecast, items, quality, sales, snapshots, weekly
+from shelfstats.plans import channels, demand, exports, families, forecast, history, items, quality, sales, snapshots, weekly
 from shelfstats.plans import workbook_jobs
 from shelfstats.schema import CATEGORY, NUMERIC_MEASURES, SKU, WEEK_END, WEEK_START
 from shelfstats.sources import landed as landed_src
@@ -366,6 +366,49 @@ def workbook_vs_extract_check(spark: SparkSession, base_dir: str) -> DataFrame:
     return channels.restated_weeks(cleaning.clean_weekly_facts(delivered), _clean(spark, base_dir))
 
 
+def item_reorder_points(spark: SparkSession, base_dir: str, history: int = 26, lead_weeks: float = 4, safety: float = 1.65) -> DataFrame:
+    """Stock level at which each item should be reordered, from the mean and the swings of its recent weekly demand."""
+    return demand.reorder_points(_clean(spark, base_dir), history, lead_weeks, safety)
+
+
+def category_demand_bridge(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each category's change in demand against the year before by new items, dropped items, units and price."""
+    return demand.demand_bridge(_clean(spark, base_dir))
+
+
+def launch_cohorts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How new items sell week by week after their launch, per quarter of launch."""
+    return demand.launch_cohorts(_clean(spark, base_dir))
+
+
+def item_families(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every SKU's product, recognised through changes of SKU and of name, with the product's net sales."""
+    return families.item_families(_clean(spark, base_dir))
+
+
+def implausible_sales_lines(spark: SparkSession, base_dir: str, factor: float = 10) -> DataFrame:
+    """Sales lines whose price or quantity is far above the product's usual one: likely typing errors."""
+    return sales.implausible_lines(_lines(spark, base_dir), factor)
+
+
+def reported_sales_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every net sales figure that workbooks reported for an item's week, with the time it was in force."""
+    files = tables.read_table(spark, base_dir, "extract_workbooks")
+    return history.reported_history(files, decode_workbooks(files))
+
+
+def weekly_report_export(
+    spark: SparkSession,
+    base_dir: str,
+    first: dt.date = dt.date(2025, 10, 4),
+    last: dt.date = dt.date(2025, 12, 27),
+    k: int = 10,
+    target: str | None = None,
+) -> DataFrame:
+    """Write the category and top-item reports of the chosen weeks as CSV; returns a list of what was written."""
+    return exports.export_weekly_reports(_clean(spark, base_dir), first, last, target or job_dir(spark, "weekly_report_export"), k)
+
+
 # Snapshots ------------------------------------------------------------------------
 
 

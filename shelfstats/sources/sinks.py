@@ -32,16 +32,18 @@ def read_parquet(spark: SparkSession, path: str, schema: T.StructType | None = N
     return reader.parquet(path)
 
 
-def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
+def write_csv(df: DataFrame, path: str, single_file: bool = False, partition_by: Sequence[str] = ()) -> None:
     """CSV with a header; quotes doubled, edge spaces kept.
 
     An empty string is written as ``""`` and NULL as nothing, so both read back apart.
 
     ``single_file`` coalesces to one part file and is meant for small reports only.
+    ``partition_by`` adds files to a folder per value, beside those that are there.
     """
     out = df.coalesce(1) if single_file else df
     (
-        out.write.mode(write_mode(path))
+        out.write.mode("append" if partition_by else write_mode(path))
+        .partitionBy(*partition_by)
         .option("header", True)
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
@@ -51,12 +53,16 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read CSV written by ``write_csv`` back with the given schema."""
+    """Read CSV written by ``write_csv`` back with the given schema.
+
+    Nothing between commas is NULL. It gets a mark that no text has, as Spark would take a written empty string for it too.
+    """
     return (
         spark.read.schema(schema)
         .option("header", True)
         .option("escape", '"')
         .option("multiLine", True)
+        .option("nullValue", "\0")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
