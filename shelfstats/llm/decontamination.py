@@ -24,6 +24,7 @@ from .words import shingle_set, text_slices, window_hashes, word_hashes
 
 _BLOCK = 4
 _MOST_BLOCKS = 64
+_WORDS_AT_ONCE = 1 << 14
 _GRAM = 3
 _SHARD_CHARS = 16 << 20
 _SENTENCE = re.compile(r"(?<=[.!?])\s+|\n+")
@@ -194,7 +195,10 @@ class ItemIndex:
             counts = -(-np.diff(bounds) // self.longest)
             texts = np.repeat(np.arange(len(counts)), counts)
             starts = bounds[texts] + self.longest * (np.arange(len(texts)) - np.repeat(np.cumsum(counts) - counts, counts))
-            bound = np.add.reduceat(self.best[at], starts, axis=0)
+            some = max(1, _WORDS_AT_ONCE // self.longest)  # a word's scores take far more room than the word
+            parts = np.split(starts, range(some, len(starts), some))
+            ends = [*(part[0] for part in parts[1:]), len(at)]
+            bound = np.concatenate([np.add.reduceat(self.best[at[part[0] : end]], part - part[0], axis=0) for part, end in zip(parts, ends)])
             bound[:-1] += np.where((texts[1:] == texts[:-1])[:, None], bound[1:], 0)
             best: dict[tuple[int, int], tuple[float, float, float]] = {}
             for k in np.flatnonzero(bound.max(axis=1) >= least_score - 1e-4).tolist():
