@@ -1,9 +1,12 @@
 """Probability of texts under a subword model that sums over all ways to cut each word.
 
-Every distinct word of the corpus is counted once and for all. Words cut by the
-vocabulary's own scores give the pieces' probabilities; a forward recursion then adds up
-all cuts of each word. Texts look up their frequent words in a table of bounded size and
-meet the rare ones in a join.
+A word is one whole piece, if training has it, or is spelled from the vocabulary's pieces; its
+probability is the sum over all these cuts. Whole words take their training counts less a
+discount, and what the discounts free is the share of spelled words. Distinct training words,
+cut by the vocabulary's own scores, give the probabilities of the pieces, since new words
+resemble the many rare words rather than the few frequent ones; a forward recursion then adds
+up all cuts. Texts look up their frequent words in a table of bounded size and meet the rare
+ones in a join.
 """
 
 from __future__ import annotations
@@ -59,35 +62,45 @@ def _word_counts(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _piece_logs(words: DataFrame, vocabulary: Vocabulary, documents: int) -> tuple[list[float], float]:
-    """Log-probability of each piece, and of the end of a text, from all training words."""
+def _piece_logs(words: DataFrame, vocabulary: Vocabulary, distinct: int) -> tuple[list[float], float]:
+    """Log-probability of each piece, and of the end of a word, from the ``distinct`` training words.
+
+    Pieces that start words share one distribution, the others share one with the end of a word.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(vocabulary.size, np.int64)
         for batch in batches:
-            for word, n in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            for word in batch.column(0).to_pylist():
                 for k in vocabulary.best_pieces(SPACE + word):
-                    totals[k] += n
+                    totals[k] += 1
         used = np.flatnonzero(totals)
         yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(totals[used])], ["piece", "n"])
 
     rows = words.where("n > 0").mapInArrow(count, "piece int, n long").groupBy("piece").agg(F.sum("n").alias("n")).toArrow()
     counts = np.full(vocabulary.size + 1, 0.1)
     counts[rows["piece"].to_numpy()] += rows["n"].to_numpy()
-    counts[-1] += documents
-    logs = np.log(counts / counts.sum())
+    counts[-1] += distinct
+    starts = np.zeros(len(counts), bool)
+    starts[[k for piece, (k, _) in vocabulary.pieces.items() if piece.startswith(SPACE)]] = True
+    logs = np.log(counts / np.where(starts, counts[starts].sum(), counts[~starts].sum()))
     return logs[:-1].tolist(), float(logs[-1])
 
 
-def _scored_words(words: DataFrame, vocabulary: Vocabulary, logs: list[float]) -> DataFrame:
-    """``hash`` of each word with its training count and log10-probability."""
+def _scored_words(words: DataFrame, vocabulary: Vocabulary, logs: list[float], spelled: float, discount: float, total: float) -> DataFrame:
+    """``hash`` of each word with its training count and log10-probability.
+
+    ``spelled``: what the log-probability of a spelled word has besides its pieces' ``logs``.
+    """
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores = [vocabulary.log_likelihood(SPACE + w, logs) / math.log(10) for w in batch.column(0).to_pylist()]
+            pieces = np.array([vocabulary.log_likelihood(SPACE + w, logs) for w in batch.column(0).to_pylist()], float)
+            whole = np.maximum(batch.column(1).to_numpy() - discount, 0) / total
+            scores = np.logaddexp(np.log(whole, out=np.full(len(whole), -np.inf), where=whole > 0), pieces + spelled) / math.log(10)
             hashes = [word_hashes(data, offsets)[0] for _, _, data, offsets in text_slices(batch.column(0))]
             hashes = np.concatenate([*hashes, np.zeros(0, np.uint64)]).view(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(hashes), batch.column(1), pa.array(scores, pa.float64())], ["hash", "n", "log"])
+            yield pa.RecordBatch.from_arrays([pa.array(hashes), batch.column(1), pa.array(scores)], ["hash", "n", "log"])
 
     return words.mapInArrow(score, "hash long, n long, log double")
 
@@ -103,18 +116,24 @@ def lattice_scores(docs: DataFrame, vocabulary: Vocabulary, id_col: str = "doc_i
     """
     docs = plain_documents(docs, id_col, text_col)
     words = written(_word_counts(docs), "word-counts")
-    train_words, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
+    n = F.col("n")
+    train_words, distinct, once, twice = words.agg(F.coalesce(F.sum(n), F.lit(0)), F.count_if(n > 0), F.count_if(n == 1), F.count_if(n == 2)).first()
 
     def count_ends(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield pa.RecordBatch.from_arrays([pa.array([sum(not held_out(i) for i in batch.column(0).to_pylist())], pa.int64())], ["n"])
 
     ends = docs.select("id").mapInArrow(count_ends, "n long").agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    tokens, distinct = train_words + ends, distinct + (ends > 0)
-    whole = math.log10(tokens + 0.1 * (distinct + 1))
-    logs, end_log = _piece_logs(words, vocabulary, ends)
-    end_log /= math.log(10)
-    scored = written(_scored_words(words, vocabulary, logs), "scored-words")
+    tokens = train_words + ends
+    whole = math.log10(tokens + 0.1 * (distinct + (ends > 0) + 1))
+
+    # Spelled words and ends of texts count 0.1 more each, so that both are possible whatever training has.
+    total = tokens + 0.2
+    end_log = math.log10((ends + 0.1) / total)
+    discount = once / max(once + 2 * twice, 1)
+    logs, word_end = _piece_logs(words, vocabulary, distinct)
+    spelled = word_end + math.log((discount * distinct + 0.1) / total)
+    scored = written(_scored_words(words, vocabulary, logs, spelled, discount, total), "scored-words")
 
     # The frequent words are those with a count over a power of two that at most _FREQUENT words exceed.
     sizes = dict(scored.where("n > 0").groupBy(F.floor(F.log2("n")).cast("int")).count().collect())

@@ -2,6 +2,7 @@
 
 import math
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -41,23 +42,48 @@ def test_a_text_scores_the_sum_of_its_words_and_its_end(spark):
     vocabulary = Vocabulary.load(tokenizer_path("piece_bpe_32k.model"))
     rng = random.Random(6)
     texts = [" ".join(rng.choices(["the", "cat", "catering", "Internation", "zzq"], k=k % 9)) for k in range(60)]
-    pieces = np.full(vocabulary.size + 1, 0.1)
+    texts[3] += " once"
+    texts[next(i for i in range(60) if held_out(i))] += " unseen"
+    counts, ends = Counter(), 0
     for i, text in enumerate(texts):
         if not held_out(i):
-            pieces[-1] += 1
-            for word in text.lower().split():
-                for piece in vocabulary.best_pieces(SPACE + word):
-                    pieces[piece] += 1
-    logs = np.log10(pieces / pieces.sum())
+            counts.update(text.lower().split())
+            ends += 1
+    pieces = Counter(piece for word in counts for piece in vocabulary.best_pieces(SPACE + word))
+    first = {k for piece, (k, _) in vocabulary.pieces.items() if piece[0] == SPACE}
+    of_first = sum(pieces[k] + 0.1 for k in first)
+    of_later = sum(pieces[k] + 0.1 for k in range(vocabulary.size) if k not in first) + len(counts) + 0.1
+    once, twice = (sum(n == k for n in counts.values()) for k in (1, 2))
+    discount, total = once / max(once + 2 * twice, 1), sum(counts.values()) + ends + 0.2
+    spelled = (discount * len(counts) + 0.1) / total * (len(counts) + 0.1) / of_later
 
     def all_cuts(word):
         ways = [1.0] + [0.0] * len(word)
         for end in range(1, len(word) + 1):
             for start in range(end):
                 if word[start:end] in vocabulary.pieces:
-                    ways[end] += ways[start] * 10 ** logs[vocabulary.pieces[word[start:end]][0]]
-        return math.log10(ways[-1])
+                    k = vocabulary.pieces[word[start:end]][0]
+                    ways[end] += ways[start] * (pieces[k] + 0.1) / (of_first if k in first else of_later)
+        return math.log10(max(counts[word[1:]] - discount, 0) / total + spelled * ways[-1])
 
     found = {r.doc_id: r.score for r in lattice_scores(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), vocabulary).collect()}
     for i, text in enumerate(texts):
-        assert math.isclose(found[i], logs[-1] + sum(all_cuts(SPACE + w) for w in text.lower().split()), rel_tol=1e-9)
+        assert math.isclose(found[i], math.log10((ends + 0.1) / total) + sum(all_cuts(SPACE + w) for w in text.lower().split()), rel_tol=1e-9)
+
+
+def test_new_texts_of_known_words_score_like_word_counts(spark):
+    vocabulary = Vocabulary.load(tokenizer_path("piece_bpe_32k.model"))
+    rng = random.Random(8)
+    words = ["".join(rng.choices(["th", "er", "on", "an", "re", "ou", "st"], k=rng.randint(1, 6))) for _ in range(300)]
+    texts = [" ".join(words[int(rng.paretovariate(0.7)) % 300] for _ in range(80)) for _ in range(200)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = [r for r in lattice_scores(docs, vocabulary).collect() if r.held_out]
+    assert rows and all(r.score > 1.05 * r.base_score for r in rows)
+
+
+def test_scores_are_finite_without_training_texts_and_for_endless_words(spark):
+    vocabulary = Vocabulary.load(tokenizer_path("piece_bpe_32k.model"))
+    new, old = ([i for i in range(90) if held_out(i) == kept][:3] for kept in (True, False))
+    for ids in (new, [*new, *old]):
+        docs = spark.createDataFrame(list(zip(ids, ["qx" * 5000, "", "\U0001F600 a", "a a a", "a", "b b b"])), "doc_id long, text string")
+        assert all(math.isfinite(r.score) and r.score < 0 for r in lattice_scores(docs, vocabulary).collect())
