@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfstats.functions.measures import qcol
+from shelfstats.operators.aggregates import dealt_by
 from shelfstats.schema import DEPT, FLOAT_MEASURES, ITEM, SKU, WEEK_END, WEEK_START
 
 CHECKS = (
@@ -29,7 +30,7 @@ CHECKS = (
 
 def quality_counts(raw: DataFrame) -> DataFrame:
     """Counts per check: missing keys, dropped rows, week mismatches, NaN measures, repeats."""
-    distinct = raw.groupBy(*[qcol(c) for c in raw.columns]).agg(F.count(F.lit(1)).alias("__n"))
+    distinct = dealt_by(raw, raw.columns).groupBy(*[qcol(c) for c in raw.columns]).agg(F.count(F.lit(1)).alias("__n"))
     n = F.col("__n")
     dept, sku, item = F.col(DEPT).isNull(), F.col(SKU).isNull(), F.col(ITEM).isNull()
     start, end = F.col(WEEK_START), F.col(WEEK_END)

@@ -1,10 +1,15 @@
-"""Data-quality counts on hand-built fact rows, checked against plain Python counting."""
+"""Data-quality counts on hand-built fact rows, checked against plain Python counting, and how groupings of facts are dealt out."""
 
 import datetime as dt
 import math
+import re
 
+import pytest
+from pyspark.sql import functions as F
+
+from shelfstats.operators.aggregates import dealt_by
 from shelfstats.plans.quality import quality_counts
-from shelfstats.schema import WEEKLY_FACTS_SCHEMA
+from shelfstats.schema import NET, SKU, WEEK_END, WEEKLY_FACTS_SCHEMA
 
 D = dt.date
 NAN = float("nan")
@@ -45,3 +50,26 @@ def test_quality_counts_match_python(spark):
     }
     assert got == expected
     assert expected["repeat"] == 3 and expected["week_start_mismatch"] == 2
+
+
+def _facts(spark, rows):
+    """Invented facts in which nearly every row differs from all others."""
+    made = {SKU: F.col("id").cast("string"), WEEK_END: F.lit("2024-01-06").cast("date"), NET: F.col("id") * 0.5}
+    return spark.range(rows).select(*[made.get(f.name, F.lit("x" if f.dataType.typeName() == "string" else None)).cast(f.dataType).alias(f.name) for f in WEEKLY_FACTS_SCHEMA])
+
+
+@pytest.mark.parametrize("report", [quality_counts])
+def test_groups_of_a_task_stay_few_as_facts_grow(spark, capsys, report):
+    parts = []
+    for rows in (150_000, 450_000):
+        report(_facts(spark, rows)).explain()
+        parts.append(max(int(n) for n in re.findall(r"hashpartitioning\(.*, (\d+)\), REPARTITION_BY_NUM", capsys.readouterr().out)))
+    assert parts == [2, 5]
+
+
+def test_equal_keys_share_a_partition(spark):
+    keys = spark.range(1000).selectExpr("id % 50 AS k", "if(id % 7 = 0, NULL, id % 3) AS part")
+    dealt = dealt_by(keys, ["k", "part"], part_rows=100)
+    places = dealt.select("k", "part", F.spark_partition_id().alias("p"))
+    assert dealt.count() == 1000 and places.select("p").distinct().count() > 5
+    assert places.distinct().count() == keys.distinct().count()
