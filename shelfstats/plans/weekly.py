@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfstats.functions.measures import format_whole, nan_to_null, pct_change, sum_or_zero, zero_to_null
-from shelfstats.operators.aggregates import category_summary, group_multi_sum, keys_present, sum_when
+from shelfstats.operators.aggregates import category_summary, dealt_by, group_multi_sum, keys_present, sum_when
 from shelfstats.operators.ordering import number_rows, top_k, top_k_per_group
 from shelfstats.operators.periods import (
     ReportingWeeks,
@@ -293,8 +293,9 @@ def sku_rename_audit(clean: DataFrame) -> DataFrame:
 def conflicting_restatements(clean: DataFrame) -> DataFrame:
     """Item-weeks reported with two or more different net sales values."""
     net = nan_to_null(NET)
+    dated = clean.where(F.col(WEEK_END).isNotNull()).select(SKU, WEEK_END, NET)
     return (
-        clean.where(F.col(WEEK_END).isNotNull())
+        dealt_by(dated, [SKU, WEEK_END])
         .groupBy(SKU, WEEK_END)
         .agg(
             F.count(F.lit(1)).alias("n_rows"),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfstats.operators.aggregates import dealt_by
 from shelfstats.plans.quality import quality_counts
+from shelfstats.plans.weekly import conflicting_restatements
 from shelfstats.schema import NET, SKU, WEEK_END, WEEKLY_FACTS_SCHEMA
 
 D = dt.date
@@ -58,7 +59,7 @@ def _facts(spark, rows):
     return spark.range(rows).select(*[made.get(f.name, F.lit("x" if f.dataType.typeName() == "string" else None)).cast(f.dataType).alias(f.name) for f in WEEKLY_FACTS_SCHEMA])
 
 
-@pytest.mark.parametrize("report", [quality_counts])
+@pytest.mark.parametrize("report", [quality_counts, conflicting_restatements])
 def test_groups_of_a_task_stay_few_as_facts_grow(spark, capsys, report):
     parts = []
     for rows in (150_000, 450_000):
