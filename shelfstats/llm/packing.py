@@ -153,7 +153,7 @@ def token_pieces(docs: DataFrame, encoder: TextEncoder, capacity: int, end_id: i
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for id_, ids in zip(batch.column(0).to_pylist(), encoder(t.as_py() for t in batch.column(1))):
+            for id_, ids in zip(batch.column(0).to_pylist(), encoder(batch.column(1))):
                 ids += end
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at : at + 4 * capacity]

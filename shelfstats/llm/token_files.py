@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -36,9 +37,10 @@ def write_token_files(
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         start = 0
         for batch in batches:
+            encoded = encoder(batch.column(1))
             for first in range(0, len(batch), 500):
                 part = batch.slice(first, 500)
-                ids = [x + end for x in encoder(t.as_py() for t in part.column(1))]
+                ids = [x + end for x in islice(encoded, 500)]
                 lengths = np.array([len(x) // 4 for x in ids], np.int64)
                 ends = np.cumsum(lengths)
                 values = pa.Array.from_buffers(pa.int32(), int(ends[-1]), [None, pa.py_buffer(b"".join(ids))])

@@ -3,6 +3,8 @@
 import glob
 import os
 import random
+import shutil
+import string
 import tempfile
 
 import numpy as np
@@ -14,7 +16,7 @@ from shelfstats.llm.packing import pack_documents
 from shelfstats.llm.token_files import read_token_files, write_token_files
 from shelfstats.llm.tokens import TextEncoder, tokenizer_path
 
-PARTS = ["word", "Éa", "straße", "it's", "...", "$$$", "'", "-", "_", "1", "²", "ª", "\n", " ", "  ", "\t", "\x1c", "\x85", "　", "日本", "á", "İ", "<|endoftext|>", "ſ", "."]
+PARTS = ["word", "Éa", "straße", "it's", "...", "$$$", "'", "-", "_", "1", "²", "ª", "\n", " ", "  ", "\t", "\x1c", "\x85", "　", "日本", "á", "İ", "<|endoftext|>", "ſ", ".", "×", "÷", "\u0338", "\u2028", "12"]
 
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
@@ -30,6 +32,19 @@ def test_ids_equal_those_of_whole_texts(name, monkeypatch):
     assert list(TextEncoder(tokenizer_path(name))(texts)) == expected
 
 
+def test_a_word_is_encoded_once_whatever_marks_surround_it(tmp_path):
+    path = shutil.copy(tokenizer_path("byte_bpe_50k.json"), tmp_path)  # a file of its own, so that nothing is known yet
+    words = [a + b + "en" for a in string.ascii_lowercase for b in "aeiou"]
+    marks = [a + b for a in ".,;:!?)" for b in ".,;:!?)"]
+    list(TextEncoder(path)(f"so {word}{mark} {word}\n{word}{mark}" for word in words for mark in marks))
+    (known,) = tokens._worker_state(path).values()
+    assert len(known) <= 2 * len(words) + len(marks) + 2  # a word with and without the space before it
+
+
+def test_texts_without_characters_have_no_ids():
+    assert list(TextEncoder(tokenizer_path("byte_bpe_50k.json"))(["", ""])) == [b"", b""]
+
+
 def test_pieces_of_one_length_are_numbered_in_many_tasks(spark, monkeypatch):
     monkeypatch.setattr(packing, "_RUN", 50)
     docs = spark.createDataFrame([(i, "same words here" if i % 3 else f"other {i}") for i in range(2000)], "doc_id long, text string")
